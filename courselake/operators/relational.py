@@ -1,0 +1,82 @@
+"""Projection, filter and join operators.
+
+These are thin, declarative compositions of DataFrame calls: Catalyst pushes
+the filters into the Parquet scan, prunes columns, and the adaptive planner
+picks broadcast or shuffle joins from runtime sizes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def project_columns(df: DataFrame, mapping: Mapping[str, str] | Sequence[str]) -> DataFrame:
+    """Allow-list and rename columns; anything not listed is dropped.
+
+    ``mapping`` maps output name to input column, or lists names kept as is.
+    """
+    if isinstance(mapping, Mapping):
+        return df.select([F.col(src).alias(out) for out, src in mapping.items()])
+    return df.select(*mapping)
+
+
+def filter_states(df: DataFrame, allowed: Mapping[str, str | Iterable[str]]) -> DataFrame:
+    """Keep rows whose columns equal a value or fall in a set, all conditions ANDed."""
+    cond = F.lit(True)
+    for column, values in allowed.items():
+        if isinstance(values, str):
+            cond = cond & (F.col(column) == values)
+        else:
+            cond = cond & F.col(column).isin(list(values))
+    return df.filter(cond)
+
+
+def filter_not_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.filter(cond)
+
+
+def like_filter(column: str | Column, include: str, exclude: Iterable[str] = ()) -> Column:
+    c = F.col(column) if isinstance(column, str) else column
+    cond = c.isNotNull() & c.like(include)
+    for pattern in exclude:
+        cond = cond & ~c.like(pattern)
+    return cond
+
+
+def filter_like(df: DataFrame, column: str, include: str, exclude: Iterable[str] = ()) -> DataFrame:
+    """One SQL ``LIKE`` and any number of ``NOT LIKE`` patterns; null never matches."""
+    return df.filter(like_filter(column, include, exclude))
+
+
+def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, Column | str | list[str]]]) -> DataFrame:
+    """Inner-join a fact table to several dimensions on single or composite keys."""
+    out = fact
+    for dim, on in dims:
+        out = out.join(dim, on, "inner")
+    return out
+
+
+def lookup_join(df: DataFrame, dim: DataFrame, on: Column | str | list[str]) -> DataFrame:
+    """Optional enrichment: a left join that keeps every input row."""
+    return df.join(dim, on, "left")
+
+
+def filtered_left_join(left: DataFrame, right: DataFrame, on: Column | str | list[str], cond: Column) -> DataFrame:
+    """Left join where a right-side condition sits inside ``ON``: unmatched left rows survive."""
+    return left.join(right.filter(cond), on, "left")
+
+
+def anti_join(left: DataFrame, right: DataFrame, on: Column | str | list[str]) -> DataFrame:
+    """Rows of ``left`` with no match in ``right``."""
+    return left.join(right, on, "left_anti")
+
+
+def scope_join(child: DataFrame, parent: DataFrame, on: Column | str | list[str]) -> DataFrame:
+    """Rows of ``child`` whose parent is in scope; parent duplicates never multiply rows."""
+    return child.join(parent, on, "left_semi")
