@@ -24,7 +24,7 @@ from courselake.operators.relational import (
     scope_join,
     star_join,
 )
-from courselake.operators.windows import group_zscore, sessionize, top_n_per_group
+from courselake.operators.windows import group_zscore, session_summaries, top_n_per_group
 
 __all__ = [
     "anti_join",
@@ -48,7 +48,7 @@ __all__ = [
     "page_view_counts",
     "project_columns",
     "scope_join",
-    "sessionize",
+    "session_summaries",
     "star_join",
     "student_population",
     "top_n_per_group",

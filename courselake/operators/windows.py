@@ -6,8 +6,9 @@ buffered whole in a single task:
 
 * ``group_zscore`` aggregates with mergeable partial aggregates and joins the
   per-group statistics back, instead of a whole-partition window.
-* ``sessionize`` orders events inside (key, time bucket) partitions and
-  stitches bucket borders through a small per-bucket summary.
+* ``session_summaries`` orders events inside (key, time bucket) partitions
+  and stitches sessions that cross bucket borders from small per-bucket
+  pieces.
 * ``top_n_per_group`` uses a rank filter that Spark turns into a map-side
   group limit before the shuffle.
 """
@@ -39,57 +40,78 @@ def group_zscore(df: DataFrame, keys: list[str], value: str, exact_mean: bool =
     return joined.withColumn("zscore", z)
 
 
-def sessionize(
+def session_summaries(
     events: DataFrame,
     key: str,
     ts: str,
     gap_seconds: int = 1800,
+    distinct: tuple[str, ...] = (),
     bucket_seconds: int = 86400,
 ) -> DataFrame:
-    """Assign each event a session number within its key.
+    """Cut each key's events into sessions and summarise each session.
 
-    Events of one key are ordered by time; a session starts at the first event
+    Events of a key are ordered by time; a session starts at the first event
     and at every event more than ``gap_seconds`` after the previous one (a gap
-    of exactly ``gap_seconds`` stays in the session). Rows with equal times
-    stay together.
-
-    The ordering work is partitioned by (key, time bucket), so a single hot key
-    is spread over many tasks. The previous event of a bucket's first row is
-    the last event of the key's nearest earlier non-empty bucket, found from a
-    per-bucket summary that is tiny compared with the events. Session numbers
-    are the running count of session starts: an offset per bucket from that
-    summary plus the running count inside the bucket.
-
-    Returns the input columns plus ``session_no`` (long, 1-based per key).
+    of exactly ``gap_seconds`` stays in the session). Returns one row per
+    session: ``key, session_start, session_end, n_events`` and, for each
+    column ``c`` in ``distinct``, ``n_distinct_c`` (distinct non-null values).
+
+    One pass over the events, partitioned by (key, time bucket) so a hot key
+    is spread over many tasks:
+
+    1. Events in the last ``gap_seconds`` of a bucket are also copied, as
+       ghosts, into the next bucket, so every event's predecessor within the
+       gap is in its own partition (about gap/bucket extra rows).
+    2. Inside each (key, bucket), a window marks session starts and gives each
+       event the start time of its session so far in the bucket (null for
+       events continuing a session from an earlier bucket).
+    3. Events are reduced to one piece per (key, bucket, local start).
+    4. Pieces, a few per session, are stitched per key: a continuing piece
+       takes the latest start of the key's earlier pieces.
     """
+    if not 0 < gap_seconds < bucket_seconds:
+        raise ValueError("gap_seconds must be positive and shorter than bucket_seconds")
     gap_us = gap_seconds * 1_000_000
     bucket_us = bucket_seconds * 1_000_000
-    t_us = F.unix_micros(F.col(ts).cast("timestamp"))
-    rows = events.withColumn("_t", t_us).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_us)).cast("long"))
-
-    in_bucket = Window.partitionBy(key, "_b").orderBy("_t")
-    rows = rows.withColumn("_prev", F.lag("_t").over(in_bucket))
-
-    summary = rows.groupBy(key, "_b").agg(F.min("_t").alias("_bmin"), F.max("_t").alias("_bmax"))
-    by_bucket = Window.partitionBy(key).orderBy("_b")
-    summary = summary.withColumn("_prev_bmax", F.lag("_bmax").over(by_bucket))
-
-    rows = rows.join(summary.select(key, "_b", "_prev_bmax"), [key, "_b"], "inner")
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_bmax"))
-    rows = rows.withColumn("_start", F.when(prev.isNull() | (F.col("_t") - prev > F.lit(gap_us)), 1).otherwise(0))
-
-    starts = rows.groupBy(key, "_b").agg(F.sum("_start").alias("_n_starts"))
-    before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = starts.withColumn("_offset", F.coalesce(F.sum("_n_starts").over(before), F.lit(0)))
-
-    # A RANGE frame sums over all peers with the same time, so rows with equal
-    # times get the same session whatever order a sort leaves them in.
-    running = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_run", F.sum("_start").over(running))
-    rows = rows.join(offsets.select(key, "_b", "_offset"), [key, "_b"], "inner")
-    return rows.withColumn("session_no", (F.col("_offset") + F.col("_run")).cast("long")).drop(
-        "_t", "_b", "_prev", "_prev_bmax", "_start", "_run", "_offset"
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    t_us = F.timestamp_diff("MICROSECOND", epoch, F.col(ts).cast("timestamp_ntz"))
+    rows = events.select(key, ts, *distinct).withColumn("_t", t_us).withColumn(
+        "_b", F.floor(F.col("_t") / F.lit(bucket_us)).cast("long")
+    )
+    near_end = F.col("_t") >= (F.col("_b") + 1) * F.lit(bucket_us) - F.lit(gap_us)
+    copies = F.when(near_end, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    rows = rows.withColumn("_ghost", F.explode(copies)).withColumn("_b", F.col("_b") + F.col("_ghost").cast("long"))
+
+    order = Window.partitionBy(key, "_b").orderBy("_t")
+    prev = F.lag("_t").over(order)
+    rows = rows.withColumn("_start", ~F.col("_ghost") & (prev.isNull() | (F.col("_t") - prev > F.lit(gap_us))))
+    # Starts only grow with time, so the running maximum over a RANGE frame
+    # (all peers with the same time included) is the latest start so far.
+    so_far = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_local", F.max(F.when(F.col("_start"), F.col("_t"))).over(so_far))
+
+    pieces = (
+        rows.filter(~F.col("_ghost"))
+        .groupBy(key, "_b", "_local")
+        .agg(
+            F.min("_t").alias("_first"),
+            F.max("_t").alias("_last"),
+            F.min(ts).alias("_first_ts"),
+            F.max(ts).alias("_last_ts"),
+            F.count(F.lit(1)).alias("_n"),
+            *[F.collect_set(c).alias(f"_set_{c}") for c in distinct],
+        )
+    )
+    earlier = Window.partitionBy(key).orderBy(F.col("_b"), F.col("_local").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1
     )
+    pieces = pieces.withColumn("_session", F.coalesce(F.col("_local"), F.last("_local", ignorenulls=True).over(earlier)))
+    return pieces.groupBy(key, "_session").agg(
+        F.min("_first_ts").alias("session_start"),
+        F.max("_last_ts").alias("session_end"),
+        F.sum("_n").cast("long").alias("n_events"),
+        *[F.size(F.array_distinct(F.flatten(F.collect_list(f"_set_{c}")))).cast("long").alias(f"n_distinct_{c}") for c in distinct],
+    ).drop("_session")
 
 
 def top_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: int, rank_col: str = "rank") -> DataFrame:

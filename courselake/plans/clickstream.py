@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselake.functions import empty_to_null, epoch_to_timestamp
-from courselake.operators import sessionize
+from courselake.operators import session_summaries
 
 SESSION_GAP_SECONDS = 30 * 60
 FLAT_COLUMNS = [
@@ -115,21 +115,22 @@ def approx_daily_clickstream_users(raw: DataFrame, rsd: float = 0.01) -> DataFra
 def clickstream_sessions(raw: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each tool user's events cut into sessions at gaps longer than ``gap_seconds``.
 
-    The shared demo account carries a large share of all lines; the
-    sessionizer orders it in per-day pieces rather than in one task.
+    The shared demo account carries a large share of all lines; it is
+    ordered in per-day pieces rather than in one task.
     """
     rows = (
         parse_clickstream(raw)
         .filter(F.col("usable") & F.col("distinct_id").isNotNull() & F.col("created_at").isNotNull())
         .select("distinct_id", "created_at", "event")
     )
-    s = sessionize(rows, "distinct_id", "created_at", gap_seconds)
-    return s.groupBy("distinct_id", "session_no").agg(
-        F.min("created_at").alias("session_start"),
-        F.max("created_at").alias("session_end"),
-        F.count(F.lit(1)).alias("n_events"),
-        F.count_distinct("event").alias("n_event_names"),
-    ).select("distinct_id", "session_start", "session_end", "n_events", "n_event_names")
+    s = session_summaries(rows, "distinct_id", "created_at", gap_seconds, distinct=("event",))
+    return s.select(
+        "distinct_id",
+        "session_start",
+        "session_end",
+        "n_events",
+        F.col("n_distinct_event").alias("n_event_names"),
+    )
 
 
 # ------------------------------------------------------------------ reference SQL

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselake.functions import is_page_view, pseudonymize
-from courselake.operators import sessionize, top_n_per_group
+from courselake.operators import session_summaries, top_n_per_group
 from courselake.schemas import REQUEST_COLUMNS
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -67,16 +67,15 @@ def top_course_pages(requests: DataFrame, n: int = 10) -> DataFrame:
 
 def request_sessions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each user's requests cut into sessions at gaps longer than ``gap_seconds``."""
-    rows = requests.filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()).select(
-        "user_id", "timestamp", "course_id"
+    rows = requests.filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+    s = session_summaries(rows, "user_id", "timestamp", gap_seconds, distinct=("course_id",))
+    return s.select(
+        "user_id",
+        "session_start",
+        "session_end",
+        F.col("n_events").alias("n_requests"),
+        F.col("n_distinct_course_id").alias("n_courses"),
     )
-    s = sessionize(rows, "user_id", "timestamp", gap_seconds)
-    return s.groupBy("user_id", "session_no").agg(
-        F.min("timestamp").alias("session_start"),
-        F.max("timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("n_requests"),
-        F.count_distinct("course_id").alias("n_courses"),
-    ).select("user_id", "session_start", "session_end", "n_requests", "n_courses")
 
 
 def pseudonymize_requests(requests: DataFrame, user_dim: DataFrame, course_dim: DataFrame, salt: str | None = None) -> DataFrame:
