@@ -130,8 +130,15 @@ def clean_requests(requests: DataFrame) -> DataFrame:
 
 
 def dedupe_requests(requests: DataFrame) -> DataFrame:
-    """One row per request id; rows sharing an id are exact copies, so any one is kept."""
-    return requests.dropDuplicates(["id"]).select(*REQUEST_COLUMNS)
+    """One row per request id.
+
+    Repeated deliveries of a request are exact copies of one another, so a
+    whole-row ``distinct`` keeps exactly one row per id. It runs as a hash
+    aggregate with a map-side partial, where de-duplicating on ``id`` alone
+    keeps the other 26 columns through ``first()`` buffers that force a
+    sort-based aggregate.
+    """
+    return requests.select(*REQUEST_COLUMNS).distinct()
 
 
 # ------------------------------------------------------------------ reference SQL

@@ -7,13 +7,16 @@ through the driver or a single task unless a caller asks for one file.
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.operators import union_header
+from courselake.sources.catalog import repoint_snapshot
 from courselake.session import checkpoint_root, lake_path
 
 DEFAULT_DATABASE = "analytics"
@@ -28,24 +31,21 @@ def materialize(
     table: str,
     database: str = DEFAULT_DATABASE,
     path: str | None = None,
-    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Create the database if needed and replace ``database.table`` with ``df``.
 
-    The table is external, stored as Parquet at ``path`` (by default under the
-    lake root), so replacing it works across sessions and catalogs. Returns the
-    stored table, read back.
+    Each run writes a new version folder under ``path`` (by default under the
+    lake root) and then points the catalog table at it, so the switch is one
+    catalog change and DataFrames still reading the previous version keep
+    working. Older versions are left for a storage lifecycle rule to expire.
+    Returns the stored table, read back.
     """
     spark = df.sparkSession
-    path = path or lake_path(spark, database, table)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
-    name = f"{_quote(database)}.{_quote(table)}"
-    writer = df.write.mode("overwrite").format("parquet").option("path", path)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(f"{database}.{table}")
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    base = path or lake_path(spark, database, table)
+    version = posixpath.join(base, f"v={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+    df.write.mode("errorifexists").parquet(version)
+    repoint_snapshot(spark, database, {table: version})
+    return spark.table(f"{_quote(database)}.{_quote(table)}")
 
 
 def sorted_layout(df: DataFrame, keys: Sequence[str], num_partitions: int | None = None) -> DataFrame:
