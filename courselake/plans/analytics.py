@@ -444,12 +444,21 @@ def student_course_engagement(lms: Tables, as_of: str = DEFAULT_AS_OF) -> DataFr
 # ---------------------------------------------------------------- enrollment structure
 
 
-def co_enrollment_pairs(enrollment_dim: DataFrame) -> DataFrame:
+PAIR_CHUNK = 256
+
+
+def co_enrollment_pairs(enrollment_dim: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
     """Pairs of courses (course_a < course_b) sharing enrolled students, with the count.
 
-    Work is the sum over students of their distinct-course count squared,
-    which a student's course load bounds; counts are combined map-side, and the
-    adaptive planner splits a skewed student key across tasks.
+    Each student contributes every pair of their courses, which is also what
+    the result holds, so the work is that of the result. To keep a student
+    with a very large course load (a test or shared account) from enumerating
+    all of their pairs in one task, each student's courses are hashed into
+    ``ceil(n / chunk)`` parts, and the pairs are enumerated per cell of the
+    parts-by-parts grid: every pair lands in exactly one cell, and no cell
+    holds more than about ``chunk`` courses per side. A student with at most
+    ``chunk`` courses has a single cell and no copies. Pair counts are
+    combined map-side before the final shuffle.
     """
     sc = (
         enrollment_dim.filter(
@@ -461,10 +470,13 @@ def co_enrollment_pairs(enrollment_dim: DataFrame) -> DataFrame:
         .select("user_id", "course_id")
         .distinct()
     )
-    a = sc.select("user_id", F.col("course_id").alias("course_a"))
-    b = sc.select("user_id", F.col("course_id").alias("course_b"))
+    load = sc.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk)).cast("int").alias("_parts"))
+    sc = sc.join(load, "user_id").withColumn("_part", F.pmod(F.xxhash64("course_id"), F.col("_parts")).cast("int"))
+    cells = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+    a = sc.select("user_id", F.col("_part").alias("_pa"), cells.alias("_pb"), F.col("course_id").alias("course_a"))
+    b = sc.select("user_id", cells.alias("_pa"), F.col("_part").alias("_pb"), F.col("course_id").alias("course_b"))
     return (
-        a.join(b, "user_id", "inner")
+        a.join(b, ["user_id", "_pa", "_pb"], "inner")
         .filter(F.col("course_a") < F.col("course_b"))
         .groupBy("course_a", "course_b")
         .agg(F.count(F.lit(1)).alias("shared_students"))
