@@ -190,7 +190,15 @@ def weekly_page_views_zscore(enrollment_dim: DataFrame, requests: DataFrame) ->
         .agg(F.count(F.lit(1)).alias("n"))
         .join(pop, ["user_id", "course_id"], "inner")
     )
-    course_weeks = weekly.select("course_id", "week_start").distinct()
+    # Course-weeks with at least one view. Summing ``n`` (rather than taking
+    # distinct keys) keeps this branch's input identical to the one joined
+    # below, so the request scan and its aggregation run once and are reused.
+    course_weeks = (
+        weekly.groupBy("course_id", "week_start")
+        .agg(F.sum("n").alias("_views"))
+        .filter(F.col("_views") > 0)
+        .select("course_id", "week_start")
+    )
     grid = pop.join(course_weeks, "course_id", "inner")
     views = grid.join(weekly, ["course_id", "week_start", "user_id"], "left").select(
         "course_id", "week_start", "user_id", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("views")
