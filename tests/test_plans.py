@@ -1,7 +1,9 @@
 """Plan checks: built-in operators only, filters in the scans, no repeated scans."""
 
+import collections
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -48,15 +50,28 @@ def test_no_python_or_cartesian(spark, name):
         assert bad not in text, bad
 
 
+def scans_by_table(text):
+    """Number of file scans of each table in the executed (final) plan."""
+    tree = text.split("== Initial Plan ==")[0]
+    counts = collections.Counter()
+    for node in re.findall(r"Scan parquet\s+\((\d+)\)", tree):
+        m = re.search(r"\(" + node + r"\) Scan parquet.*?Location: [^\[]*\[([^\]]*)\]", text, re.S)
+        counts[m.group(1).rsplit("/", 1)[-1]] += 1
+    return counts
+
+
 def test_page_views_zscore_reads_requests_once_with_pushdown(spark):
     lms = read_tables(spark, data_root("sf0.01"), SNAPSHOT_TABLES)
-    df = A.page_views_zscore(lms)
-    df.collect()
-    text = plan_text(df)
+    text = plan_text(A.page_views_zscore(lms), executed=True)
     assert "PushedFilters: [IsNotNull(url), StringStartsWith(url,/courses/), IsNotNull(user_id), IsNotNull(course_id)]" in text
     assert "ReadSchema: struct<user_id:bigint,course_id:bigint,url:string>" in text
-    final = text.split("== Final Plan ==")[1].split("== Initial Plan ==")[0] if "== Final Plan ==" in text else text
-    assert final.count("requests.parquet") <= 1 or "ReusedExchange" in final
+    assert scans_by_table(text)["requests.parquet"] == 1
+
+
+@pytest.mark.parametrize("name", ["weekly_page_views_zscore", "student_course_engagement", "course_activity_ranking"])
+def test_request_log_is_scanned_once(spark, name):
+    text = plan_text(getattr(jobs, name)(spark, data_root("sf0.01")), executed=True)
+    assert scans_by_table(text)["requests.parquet"] == 1
 
 
 def test_top_pages_limits_groups_before_the_shuffle(spark):
