@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.schemas import ALL_TABLES, columns
+from courselake.sources.text import APP_NULL, write_tsv
 
 # Columns of the collaboration tool's database that hold secrets.
 DEFAULT_SECRETS: dict[str, tuple[str, ...]] = {
@@ -63,15 +64,6 @@ def null_secrets(df: DataFrame, secret_columns: Sequence[str]) -> DataFrame:
     return out
 
 
-def dump_text(value: F.Column) -> F.Column:
-    r"""A value in the dump's text form: backslash, tab, LF and CR as two-character
-    sequences (``\\``, ``\t``, ``\n``, ``\r``), and null as empty text."""
-    text = F.regexp_replace(value.cast("string"), r"\\", r"\\\\")
-    for char, letter in (("\t", "t"), ("\n", "n"), ("\r", "r")):
-        text = F.regexp_replace(text, char, "\\\\" + letter)
-    return F.coalesce(text, F.lit(""))
-
-
 def key_bounds(spark: SparkSession, url: str, table: str, column: str, properties: Mapping[str, str]) -> tuple[int, int] | None:
     """Smallest and largest value of ``column`` in ``table``, read with one small query; None when empty."""
     query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
@@ -126,8 +118,7 @@ def copy_tables(
         if fmt == "parquet":
             clean.write.mode("overwrite").parquet(folder)
         elif fmt == "text":
-            line = F.concat_ws("\t", *[dump_text(F.col(c)) for c in clean.columns])
-            clean.select(line.alias("value")).write.mode("overwrite").option("compression", "gzip").text(folder)
+            write_tsv(clean, folder, APP_NULL)
         else:
             raise ValueError(f"unknown format {fmt!r}")
         written[table] = folder

@@ -12,33 +12,80 @@ a gzip file cannot be split, so a scan runs at most one task per file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import posixpath
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.schemas import columns
 
 LMS_NULL = "\\N"
 APP_NULL = ""
+_HOLD = "\u0000"
+
+
+def escape_field(value: Column) -> Column:
+    r"""Text of a value with backslash, tab, LF and CR written as ``\\``, ``\t``, ``\n``, ``\r``."""
+    text = F.regexp_replace(value.cast("string"), r"\\", r"\\\\")
+    for char, letter in (("\t", "t"), ("\n", "n"), ("\r", "r")):
+        text = F.regexp_replace(text, char, "\\\\" + letter)
+    return text
 
 
-def typed_fields(lines: DataFrame, table: str, null_token: str = LMS_NULL, line_col: str = "value") -> DataFrame:
+def unescape_field(text: Column) -> Column:
+    r"""Undo ``escape_field``: ``\\``, ``\t``, ``\n`` and ``\r`` back to the characters.
+
+    An escaped backslash is set aside first, so ``\\t`` decodes to a
+    backslash and a ``t``, not to a tab.
+    """
+    out = F.regexp_replace(text, r"\\\\", _HOLD)
+    for letter, char in (("t", "\t"), ("n", "\n"), ("r", "\r")):
+        out = F.regexp_replace(out, r"\\" + letter, char)
+    return F.regexp_replace(out, _HOLD, r"\\")
+
+
+def dump_lines(df: DataFrame, null_token: str = LMS_NULL) -> DataFrame:
+    """One tab-separated text line per row, in column order, as the column ``value``.
+
+    Nulls are written as ``null_token`` and text is escaped with
+    ``escape_field``; timestamps are written as ``yyyy-MM-dd HH:mm:ss`` with a
+    fraction when it is nonzero, and booleans as ``true``/``false``.
+    """
+    fields = [F.coalesce(escape_field(F.col(f"`{c}`")), F.lit(null_token)) for c in df.columns]
+    return df.select(F.concat_ws("\t", *fields).alias("value"))
+
+
+def write_tsv(df: DataFrame, dest: str, null_token: str = LMS_NULL) -> None:
+    """Write ``df`` as gzipped, headerless tab-separated text to ``dest``, replacing it."""
+    dump_lines(df, null_token).write.mode("overwrite").option("compression", "gzip").text(dest)
+
+
+def typed_fields(
+    lines: DataFrame, table: str, null_token: str = LMS_NULL, line_col: str = "value", decode_escapes: bool = False
+) -> DataFrame:
     """Split tab-separated ``lines`` into the typed columns of ``table``, by position.
 
     Short lines give nulls for the missing fields, and extra fields are
-    ignored. Backslash sequences in the text are left as written.
+    ignored. Backslash sequences are left as written unless
+    ``decode_escapes`` is set.
     """
     parts = F.split(F.col(line_col), "\t", -1)
     out = []
     for i, (name, dtype) in enumerate(columns(table)):
         raw = F.get(parts, i)
         value = F.when(raw != F.lit(null_token), raw)
+        if decode_escapes:
+            value = unescape_field(value)
         out.append((value if dtype == "string" else value.try_cast(dtype)).alias(name))
     return lines.select(*out)
 
 
-def scan_tsv(spark: SparkSession, path: str, table: str, null_token: str = LMS_NULL) -> DataFrame:
+def scan_tsv(
+    spark: SparkSession, path: str, table: str, null_token: str = LMS_NULL, decode_escapes: bool = False
+) -> DataFrame:
     """Read a folder of headerless, optionally gzipped, tab-separated files as ``table``."""
-    return typed_fields(spark.read.text(path), table, null_token)
+    return typed_fields(spark.read.text(path), table, null_token, decode_escapes=decode_escapes)
 
 
 def scan_access_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -54,3 +101,25 @@ def scan_access_csv(spark: SparkSession, path: str) -> DataFrame:
 def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read raw clickstream lines, one JSON event per line, into the text column ``event``."""
     return spark.read.text(path).select(F.col("value").alias("event"))
+
+
+def convert_snapshot(
+    spark: SparkSession,
+    src_root: str,
+    dest_root: str,
+    tables: Iterable[str],
+    null_token: str = LMS_NULL,
+    decode_escapes: bool = False,
+) -> dict[str, str]:
+    """Convert each table's text dump folder ``<src_root>/<table>`` to ``<dest_root>/<table>.parquet``.
+
+    Every row is kept and typed by the table's layout; an earlier Parquet copy
+    is replaced. Returns the written paths. Parquet output is columnar and
+    splittable, so later scans read only the columns and row groups they need.
+    """
+    written = {}
+    for table in tables:
+        dest = posixpath.join(dest_root, f"{table}.parquet")
+        scan_tsv(spark, posixpath.join(src_root, table), table, null_token, decode_escapes).write.mode("overwrite").parquet(dest)
+        written[table] = dest
+    return written

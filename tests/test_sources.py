@@ -150,3 +150,38 @@ def test_refresh_lands_new_files_once_and_lists_obsolete_ones(spark):
 def test_daily_folder_is_md5_of_the_date():
     assert I.daily_folder("2026-03-01").endswith("-2026-03-01")
     assert len(I.daily_folder("2026-03-01")) == 32 + 1 + 10
+
+
+SNAPSHOT_LMS = ["course_dim", "user_dim", "pseudonym_dim", "enrollment_dim", "course_score_fact", "assignment_dim",
+                "submission_dim", "submission_fact", "assignment_override_dim", "assignment_override_user_rollup_fact", "requests"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_text_dumps_convert_back_to_the_same_tables_and_answers(spark, scale):
+    from courselake.plans.analytics import page_views_zscore
+    from courselake.sources.tables import read_tables
+    from courselake.sources.text import convert_snapshot, write_tsv
+    from tests.conftest import data_root
+
+    src = data_root(scale)
+    text_root, lake_root = os.path.join(_fresh(), "text"), os.path.join(_fresh(), "lake")
+    original = read_tables(spark, src, SNAPSHOT_LMS)
+    for name, df in original.items():
+        write_tsv(df, os.path.join(text_root, name))
+    convert_snapshot(spark, text_root, lake_root, SNAPSHOT_LMS, decode_escapes=True)
+    converted = read_tables(spark, lake_root, SNAPSHOT_LMS)
+    for name in SNAPSHOT_LMS:
+        a, b = original[name], converted[name]
+        assert a.schema.simpleString() == b.schema.simpleString(), name
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
+    before, after = page_views_zscore(original), page_views_zscore(converted)
+    assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
+
+
+def test_escapes_round_trip(spark):
+    from courselake.sources.text import escape_field, unescape_field
+
+    values = ["plain", "tab\there", "line\nbreak\r", "back\\slash", "\\t literal", "\\N", "", None]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r.back for r in df.select(unescape_field(escape_field(F.col("v"))).alias("back")).collect()]
+    assert got == values
