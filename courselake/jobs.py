@@ -26,11 +26,12 @@ from courselake.plans import analytics as A
 from courselake.plans import clickstream as C
 from courselake.plans import models as M
 from courselake.plans import requests as R
+from courselake.plans import research as RS
 from courselake.schemas import REQUEST_COLUMNS, schema
-from courselake.session import lake_path, work_path
+from courselake.session import checkpoint_root, lake_path, work_path
 from courselake.sources import catalog as catalog_ops
 from courselake.sources.sinks import export_table as _export_table
-from courselake.sources.sinks import interleaved_layout, materialize, partition_by_day, sorted_layout, write_text
+from courselake.sources.sinks import export_bundle, interleaved_layout, materialize, partition_by_day, sorted_layout, write_text
 from courselake.sources.tables import SNAPSHOT_TABLES, read_table, read_tables, table_path
 from courselake import streaming as S
 
@@ -319,6 +320,37 @@ def export_table(spark: SparkSession, root: str) -> DataFrame:
     return lines.select(F.split_part(F.col("value"), F.lit("\t"), F.lit(1)).cast("int").alias("ordinal"), F.col("value").alias("line"))
 
 
+def research_export(
+    spark: SparkSession,
+    app_root: str,
+    lms_root: str,
+    group: str,
+    dest_root: str,
+    date: str,
+    folder: str | None = None,
+    base_url: str = RS.DEFAULT_BOARD_BASE_URL,
+    include_identified: bool = False,
+    salt: str | None = None,
+) -> list[str]:
+    """Export one research group's bundle as tab-separated text, one folder per table.
+
+    Reads the collaboration tool's tables under ``app_root`` and the LMS
+    tables under ``lms_root`` (``<name>.parquet`` each). ``group`` is the SQL
+    ``LIKE`` pattern of the research group; the bundle goes to
+    ``<dest_root>/<folder>/<date>/<table>``, with ``folder`` defaulting to the
+    pattern without wildcards. The scoped parents are checkpointed to the
+    session's checkpoint folder, so each is computed once and a lost executor
+    does not recompute the scoping. Tables are exported in order, and the
+    first failure stops the export.
+    """
+    checkpoint_root(spark)
+    app = read_tables(spark, app_root, RS.APP_INPUTS)
+    lms = read_tables(spark, lms_root, RS.LMS_INPUTS)
+    extracts = RS.research_extracts(app, lms, group, base_url, include_identified, salt, stage=lambda df: df.checkpoint())
+    name = folder or group.replace("%", "").replace("_", "").strip("-") or "all"
+    return export_bundle(extracts, dest_root, name, date)
+
+
 def register_snapshot_tables(spark: SparkSession, root: str) -> DataFrame:
     """Declare (or repoint) the snapshot database's tables over ``root``; return each table's row count."""
     locations = {name: table_path(root, name) for name in SNAPSHOT_TABLES}

@@ -23,7 +23,7 @@ shuffles both sides on the join key.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -395,6 +395,17 @@ def research_canvas_conversations(lms: Mapping[str, DataFrame], access: DataFram
 
 # ------------------------------------------------------------------ the whole extract
 
+# Tables the extracts read.
+APP_INPUTS = (
+    "data_access_dict", "courses", "users", "mixpanel_events", "activities", "activity_types", "assets",
+    "whiteboard_elements", "asset_users", "assets_categories", "categories", "comments", "asset_whiteboard_elements",
+    "whiteboards", "whiteboard_members", "chats", "events",
+)
+LMS_INPUTS = (
+    "course_dim", "user_dim", "discussion_entry_fact", "discussion_entry_dim", "discussion_topic_fact",
+    "discussion_topic_dim", "conversation_dim", "conversation_message_dim", "conversation_message_participant_fact",
+)
+
 
 def research_extracts(
     app: Mapping[str, DataFrame],
@@ -403,22 +414,25 @@ def research_extracts(
     base_url: str = DEFAULT_BOARD_BASE_URL,
     include_identified: bool = False,
     salt: str | None = None,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
     """Every extract of one research group, as one graph of DataFrames, in export order.
 
     ``app`` maps the collaboration tool's table names (``data_access_dict``,
     ``courses``, ``users``, ``activities``, ...) to DataFrames and ``lms`` the
-    LMS tables. The small scoped parents (granted courses, members, assets,
-    boards) are each used by several extracts; callers that run the whole
-    bundle should persist or checkpoint them first. With
-    ``include_identified`` the roster with identities (``user_enrollments``)
-    is exported in place of the roster without them.
+    LMS tables. The scoped parents (granted courses, members, assets, boards)
+    are each read by several extracts; ``stage``, when given, is applied to
+    each of them once (for example ``DataFrame.checkpoint``), so an export of
+    the whole bundle computes them once. With ``include_identified`` the
+    roster with identities (``user_enrollments``) is exported in place of the
+    roster without them.
     """
+    keep = stage or (lambda df: df)
     access = research_data_access_dict(app["data_access_dict"], group)
-    courses = research_courses(app["courses"], access)
-    members = research_user_enrollments(app["users"], courses, salt)
-    assets = research_assets(app["assets"], app["whiteboard_elements"], courses)
-    boards = research_whiteboards(app["whiteboards"], app["whiteboard_elements"], courses, base_url)
+    courses = keep(research_courses(app["courses"], access))
+    members = keep(research_user_enrollments(app["users"], courses, salt))
+    assets = keep(research_assets(app["assets"], app["whiteboard_elements"], courses))
+    boards = keep(research_whiteboards(app["whiteboards"], app["whiteboard_elements"], courses, base_url))
     out = {
         "courses": courses,
         "mixpanel_events": research_mixpanel_events(app["mixpanel_events"], members),
@@ -445,7 +459,9 @@ def research_extracts(
 
 
 __all__ = [
+    "APP_INPUTS",
     "BUNDLE_TABLES",
+    "LMS_INPUTS",
     "granted_course_ids",
     "granted_lms_courses",
     "research_activities",

@@ -214,3 +214,25 @@ def test_salt_changes_every_pseudonym(tables):
     plain = {r.hashed_user_id for r in R.research_extracts(app, lms, GROUP)["tool_users"].collect()}
     salted = {r.hashed_user_id for r in R.research_extracts(app, lms, GROUP, salt="secret")["tool_users"].collect()}
     assert plain.isdisjoint(salted) and len(salted) == 2
+
+
+def test_research_export_writes_every_table_with_a_header(spark, tables, bundle):
+    import os
+    import tempfile
+
+    from courselake import jobs
+
+    app, lms = tables
+    base = tempfile.mkdtemp(prefix="research-")
+    for name, df in {**app, **lms}.items():
+        df.write.parquet(os.path.join(base, "in", f"{name}.parquet"))
+    written = jobs.research_export(spark, os.path.join(base, "in"), os.path.join(base, "in"), GROUP, os.path.join(base, "out"), "2026-03-01")
+    assert [os.path.basename(p) for p in written] == list(R.BUNDLE_TABLES)
+    assert all(p.startswith(os.path.join(base, "out", "lab-a", "2026-03-01")) for p in written)
+    for path, name in zip(written, R.BUNDLE_TABLES):
+        lines = [r.value for r in spark.read.text(path).collect()]
+        headers = [line for line in lines if line.startswith("1\t")]
+        assert len(headers) == 1, name
+        assert len(lines) - 1 == len(bundle[name]), name
+    header = [line for line in spark.read.text(written[0]).collect() if line.value.startswith("1\t")][0].value
+    assert header.split("\t")[1:4] == ["id", "canvas_course_id", "canvas_course_name"]
