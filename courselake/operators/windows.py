@@ -6,9 +6,9 @@ buffered whole in a single task:
 
 * ``group_zscore`` aggregates with mergeable partial aggregates and joins the
   per-group statistics back, instead of a whole-partition window.
-* ``session_summaries`` orders events inside (key, time bucket) partitions
-  and stitches sessions that cross bucket borders from small per-bucket
-  pieces.
+* ``session_summaries`` orders events inside (key, time bucket) partitions,
+  with finer buckets for very busy keys, and stitches sessions that cross
+  bucket borders from one summary row per (key, bucket).
 * ``top_n_per_group`` uses a rank filter that Spark turns into a map-side
   group limit before the shuffle.
 """
@@ -40,6 +40,9 @@ def group_zscore(df: DataFrame, keys: list[str], value: str, exact_mean: bool =
     return joined.withColumn("zscore", z)
 
 
+HOT_KEY_EVENTS = 2_000_000
+
+
 def session_summaries(
     events: DataFrame,
     key: str,
@@ -47,70 +50,97 @@ def session_summaries(
     gap_seconds: int = 1800,
     distinct: tuple[str, ...] = (),
     bucket_seconds: int = 86400,
+    hot_key_events: int | None = HOT_KEY_EVENTS,
+    hot_bucket_seconds: int | None = None,
 ) -> DataFrame:
     """Cut each key's events into sessions and summarise each session.
 
     Events of a key are ordered by time; a session starts at the first event
     and at every event more than ``gap_seconds`` after the previous one (a gap
-    of exactly ``gap_seconds`` stays in the session). Returns one row per
-    session: ``key, session_start, session_end, n_events`` and, for each
-    column ``c`` in ``distinct``, ``n_distinct_c`` (distinct non-null values).
-
-    One pass over the events, partitioned by (key, time bucket) so a hot key
-    is spread over many tasks:
-
-    1. Events in the last ``gap_seconds`` of a bucket are also copied, as
+    of exactly ``gap_seconds`` stays in the session). Events with a null key
+    or time are skipped. Returns one row per session: ``key, session_start,
+    session_end, n_events`` and, for each column ``c`` in ``distinct``,
+    ``n_distinct_c`` (distinct non-null values).
+
+    Events are ordered inside (key, time bucket) partitions, so a key with
+    years of events is spread over many tasks:
+
+    1. Buckets are ``bucket_seconds`` long. A key with more than
+       ``hot_key_events`` events (a shared or automated account) gets buckets
+       of ``hot_bucket_seconds`` (by default four gaps) instead. The hot keys
+       are found by one count per key and broadcast: there are at most
+       (rows / ``hot_key_events``) of them.
+    2. Events in the last ``gap_seconds`` of a bucket are also copied, as
        ghosts, into the next bucket, so every event's predecessor within the
-       gap is in its own partition (about gap/bucket extra rows).
-    2. Inside each (key, bucket), a window marks session starts and gives each
+       gap is in its own partition.
+    3. Inside each (key, bucket), a window marks session starts and gives each
        event the start time of its session so far in the bucket (null for
        events continuing a session from an earlier bucket).
-    3. Events are reduced to one piece per (key, bucket, local start).
-    4. Pieces, a few per session, are stitched per key: a continuing piece
-       takes the latest start of the key's earlier pieces.
+    4. Events are reduced to one piece per (key, bucket, local start).
+    5. A continuing piece belongs to the latest session started in an earlier
+       bucket of its key. That is found by a window over one row per (key,
+       bucket), each holding that bucket's few pieces.
+
+    After step 4 a key has at most one row per bucket and (time span / gap)
+    sessions however many events it has, so the per-key steps are bounded by
+    the time the data covers, not by its volume.
     """
-    if not 0 < gap_seconds < bucket_seconds:
-        raise ValueError("gap_seconds must be positive and shorter than bucket_seconds")
-    gap_us = gap_seconds * 1_000_000
-    bucket_us = bucket_seconds * 1_000_000
+    hot_seconds = hot_bucket_seconds or 4 * gap_seconds
+    if not (0 < gap_seconds < bucket_seconds and gap_seconds < hot_seconds):
+        raise ValueError("gap_seconds must be positive and shorter than every bucket")
+    gap_us = F.lit(gap_seconds * 1_000_000)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     t_us = F.timestamp_diff("MICROSECOND", epoch, F.col(ts).cast("timestamp_ntz"))
-    rows = events.select(key, ts, *distinct).withColumn("_t", t_us).withColumn(
-        "_b", F.floor(F.col("_t") / F.lit(bucket_us)).cast("long")
-    )
-    near_end = F.col("_t") >= (F.col("_b") + 1) * F.lit(bucket_us) - F.lit(gap_us)
+    known = events.filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
+    rows = known.select(key, ts, *distinct).withColumn("_t", t_us)
+
+    width = F.lit(bucket_seconds * 1_000_000)
+    if hot_key_events is not None:
+        hot = (
+            known.groupBy(key)
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .filter(F.col("_n") > F.lit(hot_key_events))
+            .select(key, F.lit(True).alias("_hot"))
+        )
+        rows = rows.join(F.broadcast(hot), key, "left")
+        width = F.when(F.col("_hot"), F.lit(hot_seconds * 1_000_000)).otherwise(width)
+    rows = rows.withColumn("_w", width.cast("long")).withColumn("_b", F.floor(F.col("_t") / F.col("_w")).cast("long"))
+    near_end = F.col("_t") >= (F.col("_b") + 1) * F.col("_w") - gap_us
     copies = F.when(near_end, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
     rows = rows.withColumn("_ghost", F.explode(copies)).withColumn("_b", F.col("_b") + F.col("_ghost").cast("long"))
 
     order = Window.partitionBy(key, "_b").orderBy("_t")
     prev = F.lag("_t").over(order)
-    rows = rows.withColumn("_start", ~F.col("_ghost") & (prev.isNull() | (F.col("_t") - prev > F.lit(gap_us))))
+    rows = rows.withColumn("_start", ~F.col("_ghost") & (prev.isNull() | (F.col("_t") - prev > gap_us)))
     # Starts only grow with time, so the running maximum over a RANGE frame
     # (all peers with the same time included) is the latest start so far.
     so_far = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_local", F.max(F.when(F.col("_start"), F.col("_t"))).over(so_far))
 
-    pieces = (
-        rows.filter(~F.col("_ghost"))
-        .groupBy(key, "_b", "_local")
-        .agg(
-            F.min("_t").alias("_first"),
-            F.max("_t").alias("_last"),
-            F.min(ts).alias("_first_ts"),
-            F.max(ts).alias("_last_ts"),
-            F.count(F.lit(1)).alias("_n"),
-            *[F.collect_set(c).alias(f"_set_{c}") for c in distinct],
-        )
+    piece = F.struct(
+        F.col("_local"),
+        F.min(ts).alias("first_ts"),
+        F.max(ts).alias("last_ts"),
+        F.count(F.lit(1)).alias("n"),
+        *[F.collect_set(c).alias(f"set_{c}") for c in distinct],
+    )
+    pieces = rows.filter(~F.col("_ghost")).groupBy(key, "_b", "_local").agg(piece.alias("_piece"))
+    # One row per (key, bucket) holding its few pieces (a bucket of width W
+    # has at most W / gap + 1 session starts), so the carry window per key
+    # runs over buckets, and the grouping reuses the (key, bucket) partitioning.
+    buckets = pieces.groupBy(key, "_b").agg(
+        F.collect_list("_piece").alias("_pieces"), F.max("_local").alias("_last_start")
     )
-    earlier = Window.partitionBy(key).orderBy(F.col("_b"), F.col("_local").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1
+    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.withColumn("_carry", F.last("_last_start", ignorenulls=True).over(earlier))
+    flat = buckets.select(key, "_carry", F.explode("_pieces").alias("_p")).select(
+        key, F.coalesce(F.col("_p._local"), F.col("_carry")).alias("_session"), "_p.*"
     )
-    pieces = pieces.withColumn("_session", F.coalesce(F.col("_local"), F.last("_local", ignorenulls=True).over(earlier)))
-    return pieces.groupBy(key, "_session").agg(
-        F.min("_first_ts").alias("session_start"),
-        F.max("_last_ts").alias("session_end"),
-        F.sum("_n").cast("long").alias("n_events"),
-        *[F.size(F.array_distinct(F.flatten(F.collect_list(f"_set_{c}")))).cast("long").alias(f"n_distinct_{c}") for c in distinct],
+    return flat.groupBy(key, "_session").agg(
+        F.min("first_ts").alias("session_start"),
+        F.max("last_ts").alias("session_end"),
+        F.sum("n").cast("long").alias("n_events"),
+        *[F.size(F.array_distinct(F.flatten(F.collect_list(f"set_{c}")))).cast("long").alias(f"n_distinct_{c}") for c in distinct],
     ).drop("_session")
 
 

@@ -58,3 +58,25 @@ def test_small_buckets_give_the_same_sessions(spark):
     b = {tuple(r) for r in session_summaries(df, "k", "t", 1800).collect()}
     assert a == b
     assert {(r[1], r[3]) for r in a} == {(base, 4), (base + dt.timedelta(minutes=200), 3), (base + dt.timedelta(minutes=500), 1)}
+
+
+def test_hot_keys_with_fine_buckets_give_the_same_sessions(spark):
+    rng = random.Random(3)
+    base = dt.datetime(2026, 2, 1)
+    rows = []
+    t = base
+    # A busy shared account, and a few ordinary users.
+    for _ in range(400):
+        t = t + dt.timedelta(seconds=rng.choice([1, 60, 1799, 1800, 1801, 4000]))
+        rows.append((4242, t, rng.choice([None, 1, 2])))
+    for key in range(5):
+        t = base
+        for _ in range(20):
+            t = t + dt.timedelta(seconds=rng.choice([30, 1801, 50000]))
+            rows.append((key, t, 1))
+    df = spark.createDataFrame(rows, "k long, t timestamp_ntz, c long")
+    expected = brute_force(rows, 1800)
+    for hot_bucket in (3601, 7200, 86000):
+        got = session_summaries(df, "k", "t", 1800, distinct=("c",), hot_key_events=100, hot_bucket_seconds=hot_bucket).collect()
+        assert {tuple(r) for r in got} == expected
+        assert len(got) == len(expected)
