@@ -31,7 +31,15 @@ from courselake.schemas import REQUEST_COLUMNS, schema
 from courselake.session import checkpoint_root, lake_path, work_path
 from courselake.sources import catalog as catalog_ops
 from courselake.sources.sinks import export_table as _export_table
-from courselake.sources.sinks import export_bundle, interleaved_layout, materialize, partition_by_day, sorted_layout, write_text
+from courselake.sources.sinks import (
+    export_bundle,
+    interleaved_layout,
+    materialize,
+    materialize_split,
+    partition_by_day,
+    sorted_layout,
+    write_text,
+)
 from courselake.sources.tables import SNAPSHOT_TABLES, read_table, read_tables, table_path
 from courselake import streaming as S
 
@@ -212,10 +220,18 @@ def dedupe_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Store the clean request log and the quarantined rows; return the quarantine."""
+    """Store the clean request log and the quarantined rows; return the quarantine.
+
+    The log is read and checked once: rows are written together, split by
+    outcome, and the two tables point at the two halves.
+    """
     requests = read_table(spark, root, "requests")
-    materialize(R.clean_requests(requests), "requests_clean")
-    return materialize(R.quarantined_requests(requests), "requests_quarantine")
+    stored = materialize_split(
+        R.checked_requests(requests),
+        "check",
+        {"clean": ("requests_clean", requests.columns), "quarantine": ("requests_quarantine", R.QUARANTINE_COLUMNS)},
+    )
+    return stored["requests_quarantine"]
 
 
 def convert_request_archive(spark: SparkSession, root: str) -> DataFrame:

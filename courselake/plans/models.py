@@ -3,7 +3,10 @@
 Both build one feature row per student and course from the analytics tables
 (page views and z-score, submission status counts, course scores) with
 DataFrame joins, then fit a Spark ML model, so training and scoring run as
-distributed jobs.
+distributed jobs. Fitting reads the features several times (scaling,
+iterations, scoring), so the feature table, one row per student and course,
+is checkpointed to the session's checkpoint folder first: the request log is
+aggregated once, and a lost executor does not send the fit back to it.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselake.plans.analytics import DEFAULT_AS_OF, assignment_submissions_scores, page_view_zscores, user_course_scores
+from courselake.session import checkpoint_root
 
 Tables = Mapping[str, DataFrame]
 
@@ -95,6 +99,12 @@ def student_features(lms: Tables, as_of: str = DEFAULT_AS_OF, states: tuple[str,
     )
 
 
+def _staged(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the session's checkpoint folder, lineage cut."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def _holdout(user_col: str = "user_id", course_col: str = "course_id") -> F.Column:
     """Deterministic one-in-five holdout by a hash of the (student, course) key."""
     return F.pmod(F.xxhash64(user_col, course_col), F.lit(HOLDOUT_BUCKETS)) == 0
@@ -109,9 +119,11 @@ def predict_at_risk_students(lms: Tables, as_of: str = DEFAULT_AS_OF, threshold:
     training, so accuracy can be measured on them.
     """
     feats = student_features(lms, as_of, states=("active",))
-    feats = feats.withColumn(
-        "low_final", F.when(F.col("final_score").isNotNull(), (F.col("final_score") < threshold).cast("double"))
-    ).withColumn("is_holdout", _holdout())
+    feats = _staged(
+        feats.withColumn(
+            "low_final", F.when(F.col("final_score").isNotNull(), (F.col("final_score") < threshold).cast("double"))
+        ).withColumn("is_holdout", _holdout())
+    )
     assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="raw_features", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="low_final", maxIter=50, regParam=0.01)
@@ -141,7 +153,7 @@ def student_activity_clusters(lms: Tables, as_of: str = DEFAULT_AS_OF, k: int =
     and the current score with a has-score flag, standardized. Lloyd
     iterations run as distributed aggregations over the feature rows.
     """
-    feats = student_features(lms, as_of)
+    feats = _staged(student_features(lms, as_of))
     assembler = VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="raw_features", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     km = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=30)

@@ -115,12 +115,22 @@ def request_check_reason() -> F.Column:
     )
 
 
+QUARANTINE_COLUMNS = ["id", "timestamp", "timestamp_day", "url", "http_status", "reason"]
+
+
+def checked_requests(requests: DataFrame) -> DataFrame:
+    """Every row with its first failing ``reason`` (null when it passes) and ``check``: 'clean' or 'quarantine'."""
+    return requests.withColumn("reason", request_check_reason()).withColumn(
+        "check", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    )
+
+
 def quarantined_requests(requests: DataFrame) -> DataFrame:
     """Rows failing a check, with the first failing reason."""
     return (
         requests.withColumn("reason", request_check_reason())
         .filter(F.col("reason").isNotNull())
-        .select("id", "timestamp", "timestamp_day", "url", "http_status", "reason")
+        .select(*QUARANTINE_COLUMNS)
     )
 
 

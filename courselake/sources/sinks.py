@@ -12,8 +12,10 @@ import posixpath
 import uuid
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from courselake.operators import union_header
 from courselake.sources.catalog import repoint_snapshot
@@ -48,6 +50,41 @@ def materialize(
     return spark.table(f"{_quote(database)}.{_quote(table)}")
 
 
+def materialize_split(
+    df: DataFrame,
+    split_col: str,
+    tables: Mapping[str, tuple[str, Sequence[str]]],
+    database: str = DEFAULT_DATABASE,
+    path: str | None = None,
+) -> dict[str, DataFrame]:
+    """Store ``df`` as one catalog table per value of ``split_col``, in one pass over ``df``.
+
+    ``tables`` maps each value of ``split_col`` to ``(table, columns)``. The
+    rows are written once, partitioned by ``split_col``, into a new version
+    folder; each table is then pointed at its partition folder and declares
+    only its ``columns``. A value with no rows gets an empty folder. Returns
+    each stored table, read back, by table name.
+    """
+    spark = df.sparkSession
+    base = path or lake_path(spark, database, "__".join(t for t, _ in tables.values()))
+    version = posixpath.join(base, f"v={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+    df.write.mode("errorifexists").partitionBy(split_col).parquet(version)
+    stored = df.drop(split_col).schema
+    locations, schemas = {}, {}
+    for value, (table, cols) in tables.items():
+        folder = posixpath.join(version, f"{split_col}={value}")
+        schema = StructType([stored[c] for c in cols])
+        try:
+            spark.read.parquet(folder)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            spark.createDataFrame([], schema).write.parquet(folder)
+        locations[table], schemas[table] = folder, schema
+    repoint_snapshot(spark, database, locations, schemas=schemas)
+    return {table: spark.table(f"{_quote(database)}.{_quote(table)}") for table in locations}
+
+
 def sorted_layout(df: DataFrame, keys: Sequence[str], num_partitions: int | None = None) -> DataFrame:
     """Range-partition on ``keys`` and sort each partition, so files hold disjoint, ordered key ranges."""
     cols = [F.col(k) for k in keys]

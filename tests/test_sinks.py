@@ -136,3 +136,27 @@ def test_register_snapshot_tables_job(spark):
     out = {r.table_name: r.n_rows for r in jobs.register_snapshot_tables(spark, data_root("sf0.01")).collect()}
     assert out["requests"] == read_table(spark, data_root("sf0.01"), "requests").count()
     assert len(out) == 12
+
+
+def test_validate_requests_stores_both_halves_in_one_pass(spark):
+    from courselake import jobs
+    from courselake.plans import requests as R
+
+    root = data_root("odd")
+    quarantine = jobs.validate_requests(spark, root)
+    clean = spark.table("analytics.requests_clean")
+    requests = spark.read.parquet(os.path.join(root, "requests.parquet"))
+    assert clean.columns == requests.columns
+    assert quarantine.columns == R.QUARANTINE_COLUMNS
+    assert clean.count() + quarantine.count() == requests.count()
+    expected = R.clean_requests(requests)
+    assert clean.exceptAll(expected).isEmpty() and expected.exceptAll(clean).isEmpty()
+
+
+def test_split_store_gives_an_empty_table_for_a_missing_value(spark):
+    from courselake.sources.sinks import materialize_split
+
+    df = spark.createDataFrame([(1, "a", "keep"), (2, "b", "keep")], "id long, v string, part string")
+    out = materialize_split(df, "part", {"keep": ("split_keep", ["id", "v"]), "drop": ("split_drop", ["id"])})
+    assert sorted(tuple(r) for r in out["split_keep"].collect()) == [(1, "a"), (2, "b")]
+    assert out["split_drop"].columns == ["id"] and out["split_drop"].count() == 0
