@@ -11,6 +11,9 @@ import posixpath
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from courselake.schemas import REQUEST_COLUMNS, columns
 
 SNAPSHOT_TABLES = (
     "course_dim",
@@ -38,3 +41,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, root: str, names: Iterable[str] = SNAPSHOT_TABLES) -> dict[str, DataFrame]:
     return {n: read_table(spark, root, n) for n in names}
+
+
+def scan_request_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet request archive in the request log's column order and types.
+
+    Archives written with the request time as text in ``timestamp_full``
+    instead of a typed ``timestamp`` are read too: the text is parsed, and a
+    value that does not parse becomes null. Columns missing from an archive
+    are null; other columns are cast to the log's types.
+    """
+    df = spark.read.parquet(path)
+    present = set(df.columns)
+    out = []
+    for name, dtype in columns("requests"):
+        if name == "timestamp" and name not in present and "timestamp_full" in present:
+            value = F.col("timestamp_full").try_cast("timestamp_ntz")
+        elif name in present:
+            value = F.col(name).try_cast(dtype)
+        else:
+            value = F.lit(None).cast(dtype)
+        out.append(value.alias(name))
+    return df.select(*out).select(*REQUEST_COLUMNS)

@@ -185,3 +185,20 @@ def test_escapes_round_trip(spark):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r.back for r in df.select(unescape_field(escape_field(F.col("v"))).alias("back")).collect()]
     assert got == values
+
+
+def test_request_archive_reads_typed_and_text_times(spark):
+    from courselake.schemas import REQUEST_COLUMNS
+    from courselake.sources.tables import scan_request_archive
+
+    base = _fresh()
+    typed = spark.createDataFrame([("r1", dt.datetime(2026, 2, 3, 4, 5, 6), "/courses/1")], "id string, timestamp timestamp_ntz, url string")
+    typed.write.parquet(os.path.join(base, "typed"))
+    # An archive that stored the time as text, with one unparseable value.
+    text = spark.createDataFrame([("r2", "2026-02-03 04:05:06.5", 7), ("r3", "not a time", None)], "id string, timestamp_full string, user_id int")
+    text.write.parquet(os.path.join(base, "text"))
+    a = scan_request_archive(spark, os.path.join(base, "typed"))
+    b = scan_request_archive(spark, os.path.join(base, "text")).orderBy("id").collect()
+    assert a.columns == REQUEST_COLUMNS and a.first().timestamp == dt.datetime(2026, 2, 3, 4, 5, 6)
+    assert [(r.id, r.timestamp, r.user_id) for r in b] == [("r2", dt.datetime(2026, 2, 3, 4, 5, 6, 500000), 7), ("r3", None, None)]
+    assert scan_request_archive(spark, os.path.join(base, "text")).schema["user_id"].dataType.simpleString() == "bigint"
