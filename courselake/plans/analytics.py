@@ -503,7 +503,7 @@ def term_ids(course_dim: DataFrame) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same results as SQL
 # DuckDB SQL over the snapshot tables registered as views under their names.
 # Each states what its query returns in the join-then-aggregate form, so that
 # tests check the rewrites above against it.

@@ -133,7 +133,7 @@ def clickstream_sessions(raw: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     )
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same results as SQL
 # DuckDB: a line is usable when it is valid JSON whose top level is an object.
 
 _PARSED = """SELECT line, ok AS usable,

@@ -151,7 +151,7 @@ def dedupe_requests(requests: DataFrame) -> DataFrame:
     return requests.select(*REQUEST_COLUMNS).distinct()
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same results as SQL
 
 _PAGE_VIEW = """url IS NOT NULL AND url LIKE '/courses/%'
     AND url NOT LIKE '/courses/%/files/%module_item_id%'

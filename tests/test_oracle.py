@@ -1,4 +1,4 @@
-"""Each job against reference SQL run by DuckDB over the same tables.
+"""Each job against SQL stating its result, run by DuckDB over the same tables.
 
 Runs at sf0.01 and on the odd tables (nulls, repeated rows and keys).
 """
@@ -54,7 +54,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_its_sql(spark, name, scale):
     job, sql = CASES[name]
     root = data_root(scale)
     assert_same_rows(job(spark, root), duck(root), sql)
