@@ -160,3 +160,32 @@ def test_split_store_gives_an_empty_table_for_a_missing_value(spark):
     out = materialize_split(df, "part", {"keep": ("split_keep", ["id", "v"]), "drop": ("split_drop", ["id"])})
     assert sorted(tuple(r) for r in out["split_keep"].collect()) == [(1, "a"), (2, "b")]
     assert out["split_drop"].columns == ["id"] and out["split_drop"].count() == 0
+
+
+def test_student_analytics_refresh_runs_in_order_and_stops_at_the_first_failure(spark, scratch):
+    from courselake.plans import analytics as A
+    from courselake.sources.tables import SNAPSHOT_TABLES, read_tables
+
+    root = data_root("sf0.001")
+    out = jobs.student_analytics_refresh(spark, root).orderBy("step").collect()
+    assert [(r.step, r.table_name) for r in out] == [
+        (1, "assignment_submissions_scores"), (2, "user_course_scores"), (3, "page_views_zscore")]
+    lms = read_tables(spark, root, SNAPSHOT_TABLES)
+    assert out[0].n_rows == A.assignment_submissions_scores(lms).count()
+    assert out[1].n_rows == A.user_course_scores(lms).count()
+    assert out[2].n_rows == A.page_views_zscore(lms).count()
+
+    # A snapshot missing the course score table: step 2 fails, step 3 never runs.
+    partial = _fresh(scratch, "partial-snapshot")
+    for name in SNAPSHOT_TABLES:
+        if name != "course_score_fact":
+            read_table(spark, root, name).write.parquet(os.path.join(partial, f"{name}.parquet"))
+    before = {t: catalog.table_location(spark, "analytics", t) for t in ("assignment_submissions_scores", "page_views_zscore")}
+    try:
+        jobs.student_analytics_refresh(spark, partial)
+        raised = False
+    except Exception:
+        raised = True
+    assert raised
+    assert catalog.table_location(spark, "analytics", "assignment_submissions_scores") != before["assignment_submissions_scores"]
+    assert catalog.table_location(spark, "analytics", "page_views_zscore") == before["page_views_zscore"]
