@@ -21,22 +21,47 @@ from pyspark.sql import SparkSession
 LAKE_DIR_CONF = "spark.courselake.lake.dir"
 _OWN_CHECKPOINT_CONF = "spark.courselake.checkpoint.dir"
 
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "snappy",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
-def build_session(master: str | None = None, app_name: str = "courselake", conf: dict[str, str] | None = None) -> SparkSession:
-    """A session with adaptive execution, skew-join splitting and UTC times."""
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES, minimum: int = 200) -> int:
+    """Initial shuffle partition count for jobs reading about ``input_bytes``.
+
+    Adaptive execution merges small shuffle partitions after each stage but
+    never splits a large one (skewed joins aside), so the initial count must
+    let a shuffle as large as the input split into ``target_bytes`` pieces.
+    """
+    return max(minimum, -(-int(input_bytes) // int(target_bytes)))
+
+
+def build_session(
+    master: str | None = None,
+    app_name: str = "courselake",
+    conf: dict[str, str] | None = None,
+    input_bytes: int | None = None,
+) -> SparkSession:
+    """A session with adaptive execution, skew-join splitting and UTC times.
+
+    With ``input_bytes`` (the size of the tables the jobs read), the shuffle
+    partition count is sized by ``shuffle_partitions_for``; ``conf`` wins over
+    every default.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    sized = {"spark.sql.shuffle.partitions": str(shuffle_partitions_for(input_bytes))} if input_bytes else {}
+    for k, v in {**RECOMMENDED_CONF, **sized, **(conf or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 

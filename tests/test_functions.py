@@ -138,3 +138,12 @@ def test_links_ratios_and_text(spark):
     assert (rows[0].bt, rows[1].bt) == ("true", "false")
     assert (rows[0].tt, rows[1].tt) == ("2018-03-02 14:13:20.5", "2018-03-02 00:00:00")
     assert rows[0].it == "7"
+
+
+def test_shuffle_partitions_grow_with_the_input():
+    from courselake.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 200
+    assert shuffle_partitions_for(10 * 2**30) == 200
+    assert shuffle_partitions_for(100 * 2**40) == 100 * 2**40 // (128 * 2**20)
+    assert shuffle_partitions_for(128 * 2**20 * 1000 + 1) == 1001
