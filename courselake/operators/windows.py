@@ -6,9 +6,9 @@ buffered whole in a single task:
 
 * ``group_zscore`` aggregates with mergeable partial aggregates and joins the
   per-group statistics back, instead of a whole-partition window.
-* ``session_summaries`` orders events inside (key, time bucket) partitions,
-  with finer buckets for very busy keys, and stitches sessions that cross
-  bucket borders from one summary row per (key, bucket).
+* ``session_summaries`` orders events inside (key, few-hour bucket)
+  partitions and stitches sessions that cross bucket borders from one
+  summary row per (key, bucket).
 * ``top_n_per_group`` uses a rank filter that Spark turns into a map-side
   group limit before the shuffle.
 """
@@ -40,7 +40,7 @@ def group_zscore(df: DataFrame, keys: list[str], value: str, exact_mean: bool =
     return joined.withColumn("zscore", z)
 
 
-HOT_KEY_EVENTS = 2_000_000
+BUCKET_GAPS = 8
 
 
 def session_summaries(
@@ -49,8 +49,8 @@ def session_summaries(
     ts: str,
     gap_seconds: int = 1800,
     distinct: tuple[str, ...] = (),
-    bucket_seconds: int = 86400,
-    hot_key_events: int | None = HOT_KEY_EVENTS,
+    bucket_seconds: int | None = None,
+    hot_key_events: int | None = None,
     hot_bucket_seconds: int | None = None,
 ) -> DataFrame:
     """Cut each key's events into sessions and summarise each session.
@@ -65,14 +65,17 @@ def session_summaries(
     Events are ordered inside (key, time bucket) partitions, so a key with
     years of events is spread over many tasks:
 
-    1. Buckets are ``bucket_seconds`` long. A key with more than
-       ``hot_key_events`` events (a shared or automated account) gets buckets
-       of ``hot_bucket_seconds`` (by default four gaps) instead. The hot keys
-       are found by one count per key and broadcast: there are at most
+    1. Buckets are ``bucket_seconds`` long, by default eight gaps (four hours
+       for a 30-minute gap), so one task holds at most a few hours of one
+       key's events. With ``hot_key_events`` set, a key with more events than
+       that (a shared or automated account) gets buckets of
+       ``hot_bucket_seconds`` (by default two gaps) instead; the hot keys are
+       found by one extra count per key and broadcast, and there are at most
        (rows / ``hot_key_events``) of them.
     2. Events in the last ``gap_seconds`` of a bucket are also copied, as
        ghosts, into the next bucket, so every event's predecessor within the
-       gap is in its own partition.
+       gap is in its own partition. That copies about gap / bucket of the
+       rows (one in eight by default).
     3. Inside each (key, bucket), a window marks session starts and gives each
        event the start time of its session so far in the bucket (null for
        events continuing a session from an earlier bucket).
@@ -85,7 +88,8 @@ def session_summaries(
     sessions however many events it has, so the per-key steps are bounded by
     the time the data covers, not by its volume.
     """
-    hot_seconds = hot_bucket_seconds or 4 * gap_seconds
+    bucket_seconds = bucket_seconds or BUCKET_GAPS * gap_seconds
+    hot_seconds = hot_bucket_seconds or 2 * gap_seconds
     if not (0 < gap_seconds < bucket_seconds and gap_seconds < hot_seconds):
         raise ValueError("gap_seconds must be positive and shorter than every bucket")
     gap_us = F.lit(gap_seconds * 1_000_000)
