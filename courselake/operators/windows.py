@@ -81,12 +81,11 @@ def session_summaries(
        events continuing a session from an earlier bucket).
     4. Events are reduced to one piece per (key, bucket, local start).
     5. A continuing piece belongs to the latest session started in an earlier
-       bucket of its key. That is found by a window over one row per (key,
-       bucket), each holding that bucket's few pieces.
+       piece of its key, found by a running window over the key's pieces.
 
-    After step 4 a key has at most one row per bucket and (time span / gap)
-    sessions however many events it has, so the per-key steps are bounded by
-    the time the data covers, not by its volume.
+    After step 4 a key has at most (time span / gap) sessions plus one piece
+    per bucket however many events it has, so the per-key steps are bounded
+    by the time the data covers, not by its volume.
     """
     bucket_seconds = bucket_seconds or BUCKET_GAPS * gap_seconds
     hot_seconds = hot_bucket_seconds or 2 * gap_seconds
@@ -121,30 +120,35 @@ def session_summaries(
     so_far = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_local", F.max(F.when(F.col("_start"), F.col("_t"))).over(so_far))
 
-    piece = F.struct(
-        F.col("_local"),
-        F.min(ts).alias("first_ts"),
-        F.max(ts).alias("last_ts"),
-        F.count(F.lit(1)).alias("n"),
-        *[F.collect_set(c).alias(f"set_{c}") for c in distinct],
+    # Each event is counted once per ``distinct`` column, as (column, value)
+    # text, so every later step is a fixed-width hash aggregate.
+    names = list(distinct) or [None]
+    melt = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("_dn"), (F.col(c).cast("string") if c else F.lit(None).cast("string")).alias("_dv")) for c in names])
     )
-    pieces = rows.filter(~F.col("_ghost")).groupBy(key, "_b", "_local").agg(piece.alias("_piece"))
-    # One row per (key, bucket) holding its few pieces (a bucket of width W
-    # has at most W / gap + 1 session starts), so the carry window per key
-    # runs over buckets, and the grouping reuses the (key, bucket) partitioning.
-    buckets = pieces.groupBy(key, "_b").agg(
-        F.collect_list("_piece").alias("_pieces"), F.max("_local").alias("_last_start")
+    pieces = (
+        rows.filter(~F.col("_ghost"))
+        .select(key, ts, "_b", "_local", melt.alias("_d"))
+        .groupBy(key, "_b", "_local", F.col("_d._dn").alias("_dn"), F.col("_d._dv").alias("_dv"))
+        .agg(F.min(ts).alias("_first_ts"), F.max(ts).alias("_last_ts"), F.count(F.lit(1)).alias("_n"))
     )
-    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("_carry", F.last("_last_start", ignorenulls=True).over(earlier))
-    flat = buckets.select(key, "_carry", F.explode("_pieces").alias("_p")).select(
-        key, F.coalesce(F.col("_p._local"), F.col("_carry")).alias("_session"), "_p.*"
+    # A continuing piece (null local start) belongs to the latest session
+    # started in an earlier piece of its key. The window runs over a key's
+    # pieces: at most (span / gap) sessions plus one piece per bucket, each
+    # times its distinct values.
+    earlier = Window.partitionBy(key).orderBy(F.col("_b"), F.col("_local").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    return flat.groupBy(key, "_session").agg(
-        F.min("first_ts").alias("session_start"),
-        F.max("last_ts").alias("session_end"),
-        F.sum("n").cast("long").alias("n_events"),
-        *[F.size(F.array_distinct(F.flatten(F.collect_list(f"set_{c}")))).cast("long").alias(f"n_distinct_{c}") for c in distinct],
+    pieces = pieces.withColumn("_session", F.coalesce(F.col("_local"), F.last("_local", ignorenulls=True).over(earlier)))
+    values = pieces.groupBy(key, "_session", "_dn", "_dv").agg(
+        F.min("_first_ts").alias("_first_ts"), F.max("_last_ts").alias("_last_ts"), F.sum("_n").alias("_n")
+    )
+    first = F.col("_dn").eqNullSafe(F.lit(names[0]))
+    return values.groupBy(key, "_session").agg(
+        F.min("_first_ts").alias("session_start"),
+        F.max("_last_ts").alias("session_end"),
+        F.sum(F.when(first, F.col("_n"))).cast("long").alias("n_events"),
+        *[F.count(F.when(F.col("_dn") == F.lit(c), F.col("_dv"))).cast("long").alias(f"n_distinct_{c}") for c in distinct],
     ).drop("_session")
 
 
