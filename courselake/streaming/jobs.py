@@ -120,7 +120,8 @@ def hourly_course_activity_stream(
     the batch touched are recomputed from all partials of those days and
     replace those day partitions of ``result``. Late or out-of-order rows land
     in their own hour; no watermark drops anything, and state lives in files
-    that shrink the input by the per-user pre-aggregation.
+    that shrink the input by the per-user pre-aggregation. Each batch reads
+    only the partial folders of the days it touched.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -135,9 +136,13 @@ def hourly_course_activity_stream(
         )
         _overwrite_partitions(part, partials, ["event_date", "batch_id"])
         stored = spark.read.schema(HOURLY_PARTIAL_SCHEMA).parquet(partials)
-        touched = stored.filter(F.col("batch_id") == batch_id).select("event_date").distinct()
+        # The days this batch touched: one row per day, so few. Filtering the
+        # partition column by them lets the scan read only those day folders.
+        touched = [r.event_date for r in stored.filter(F.col("batch_id") == batch_id).select("event_date").distinct().collect()]
+        if not touched:
+            return
         recomputed = (
-            stored.join(touched, "event_date", "left_semi")
+            stored.filter(F.col("event_date").isin(touched))
             .groupBy("course_id", "hour_start", "event_date")
             .agg(F.sum("n").cast("long").alias("n_requests"), F.count_distinct("user_id").alias("n_users"))
         )
