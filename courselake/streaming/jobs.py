@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 from courselake.plans.clickstream import FLAT_COLUMNS, parse_clickstream, quarantine_reason
 from courselake.schemas import REQUEST_COLUMNS, ddl, schema
 
+# Files per micro-batch: a first run over a large folder becomes a series of
+# bounded, checkpointed batches instead of one batch over every file.
+MAX_FILES_PER_TRIGGER = 1000
+
 HOURLY_PARTIAL_SCHEMA = "course_id long, hour_start timestamp_ntz, user_id long, n long, event_date date, batch_id long"
 HOURLY_RESULT_SCHEMA = "course_id long, hour_start timestamp_ntz, n_requests long, n_users long, event_date date"
 FLAT_SCHEMA = (
@@ -61,7 +65,9 @@ def _file_stream(spark: SparkSession, ddl, src: str, file_glob: str | None, max_
     return reader.parquet(src)
 
 
-def request_stream(spark: SparkSession, src: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def request_stream(
+    spark: SparkSession, src: str, file_glob: str | None = None, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     return _file_stream(spark, schema("requests"), src, file_glob, max_files_per_trigger)
 
 
@@ -71,7 +77,7 @@ def stream_requests(
     dest: str,
     checkpoint: str,
     file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Append rows of request files not seen before to the Parquet table at ``dest``.
 
@@ -111,7 +117,7 @@ def hourly_course_activity_stream(
     result: str,
     checkpoint: str,
     file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Requests and distinct users per course and clock hour, kept exact under late rows.
 
@@ -171,7 +177,7 @@ def stream_clickstream(
     quarantine: str,
     checkpoint: str,
     file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Parse arriving raw clickstream lines into the flattened event table.
 
