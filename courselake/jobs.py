@@ -96,49 +96,59 @@ def student_analytics_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def active_identities(spark: SparkSession, root: str) -> DataFrame:
+    """One row per active login of each user: global and short user id, login name, student-system id."""
     t = _t(spark, root, "user_dim", "pseudonym_dim")
     return A.active_identities(t["user_dim"], t["pseudonym_dim"])
 
 
 def duplicate_logins(spark: SparkSession, root: str) -> DataFrame:
+    """Users holding more than one active login, whose analytics rows repeat once per login."""
     t = _t(spark, root, "user_dim", "pseudonym_dim")
     return A.duplicate_logins(t["user_dim"], t["pseudonym_dim"])
 
 
 def latest_override(spark: SparkSession, root: str) -> DataFrame:
+    """Latest active override due date for each assignment and student an override covers."""
     t = _t(spark, root, "assignment_override_user_rollup_fact", "assignment_override_dim")
     return _latest_override(t["assignment_override_user_rollup_fact"], t["assignment_override_dim"])
 
 
 def distinct_enrollments(spark: SparkSession, root: str) -> DataFrame:
+    """One row per student and course with an active or completed student enrollment, with its row count."""
     return _distinct_enrollments(read_table(spark, root, "enrollment_dim"))
 
 
 def page_view_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Page views of each enrolled student in each course, 0 for students who viewed nothing."""
     t = _t(spark, root, "enrollment_dim", "requests")
     return _page_view_counts(student_population(t["enrollment_dim"]), t["requests"])
 
 
 def course_view_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per course: enrolled students, truncated and exact mean page views, population sd in cents."""
     return _course_view_stats(page_view_counts(spark, root))
 
 
 def course_activity_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Courses ranked within their term by page views per enrolled student."""
     t = _t(spark, root, "enrollment_dim", "requests", "course_dim")
     return A.course_activity_ranking(t["enrollment_dim"], t["requests"], t["course_dim"])
 
 
 def inactive_students(spark: SparkSession, root: str) -> DataFrame:
+    """Active students with no page view of their course in the two weeks before the judging time."""
     t = _t(spark, root, "enrollment_dim", "requests")
     return A.inactive_students(t["enrollment_dim"], t["requests"])
 
 
 def weekly_page_views_zscore(spark: SparkSession, root: str) -> DataFrame:
+    """Each enrolled student's weekly page views against classmates, as z-scores per course and week."""
     t = _t(spark, root, "enrollment_dim", "requests")
     return A.weekly_page_views_zscore(t["enrollment_dim"], t["requests"])
 
 
 def term_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Each course tagged with its term's short id and term code."""
     return A.term_ids(read_table(spark, root, "course_dim"))
 
 
@@ -148,32 +158,39 @@ def _submission_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def assignment_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per assignment, counts of missing, unsubmitted, late, undated and on-time submissions."""
     return A.assignment_status_summary(A.assignment_submissions_scores(_submission_tables(spark, root)))
 
 
 def student_missing_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per student and course, the share of submissions that are missing or late."""
     return A.student_missing_rate(A.assignment_submissions_scores(_submission_tables(spark, root)))
 
 
 def effective_due_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Effective due date of every published assignment for every student with a submission, overrides applied."""
     return A.effective_due_dates(_t(spark, root, "submission_dim", "assignment_dim", "assignment_override_user_rollup_fact",
                                     "assignment_override_dim"))
 
 
 def submission_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Day-by-day status mix of all submissions over the term, each day judged at its end."""
     return A.submission_status_history(_submission_tables(spark, root))
 
 
 def course_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles of active students' final scores in each course."""
     lms = _t(spark, root, "enrollment_dim", "course_score_fact", "user_dim", "course_dim")
     return A.course_score_quantiles(A.user_course_scores(lms))
 
 
 def student_course_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """One advising row per enrolled student and course: page-view z-score, missing and late counts, scores."""
     return A.student_course_engagement(read_tables(spark, root, SNAPSHOT_TABLES))
 
 
 def co_enrollment_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of courses sharing enrolled students, with the number of shared students."""
     return A.co_enrollment_pairs(read_table(spark, root, "enrollment_dim"))
 
 
@@ -191,31 +208,38 @@ def student_activity_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def course_daily_page_views(spark: SparkSession, root: str) -> DataFrame:
+    """Page views and distinct viewers per course per day."""
     return R.course_daily_page_views(read_table(spark, root, "requests"))
 
 
 def approx_course_users(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate number of distinct users sending requests to each course."""
     return R.approx_course_users(read_table(spark, root, "requests"))
 
 
 def interaction_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of request handling time per controller."""
     return R.interaction_time_quantiles(read_table(spark, root, "requests"))
 
 
 def top_course_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most-viewed pages of each course."""
     return R.top_course_pages(read_table(spark, root, "requests"))
 
 
 def request_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's requests cut into sessions at gaps of more than 30 minutes."""
     return R.request_sessions(read_table(spark, root, "requests"))
 
 
 def pseudonymize_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Research copy of course requests: users as MD5 pseudonyms, network identifiers removed."""
     t = _t(spark, root, "requests", "user_dim", "course_dim")
     return R.pseudonymize_requests(t["requests"], t["user_dim"], t["course_dim"])
 
 
 def dedupe_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The request log with repeated deliveries removed: one row per request id."""
     return R.dedupe_requests(read_table(spark, root, "requests"))
 
 
@@ -283,6 +307,7 @@ def hourly_course_activity_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flatten_clickstream(spark: SparkSession, root: str) -> DataFrame:
+    """One typed row per usable raw clickstream line: event, user, time and object ids."""
     return C.flatten_clickstream(read_table(spark, root, "clickstream_raw"))
 
 
@@ -301,14 +326,17 @@ def extract_clickstream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clickstream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Daily event counts and distinct users per clickstream event name."""
     return C.clickstream_daily_counts(read_table(spark, root, "clickstream_raw"))
 
 
 def approx_daily_clickstream_users(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct clickstream users per day, for dashboards over large volumes."""
     return C.approx_daily_clickstream_users(read_table(spark, root, "clickstream_raw"))
 
 
 def clickstream_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each tool user's clickstream events cut into sessions at gaps of more than 30 minutes."""
     return C.clickstream_sessions(read_table(spark, root, "clickstream_raw"))
 
 
