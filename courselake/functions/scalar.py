@@ -66,6 +66,7 @@ def epoch_to_timestamp(seconds_text: ColumnOrName) -> Column:
 
 
 def empty_to_null(text: ColumnOrName) -> Column:
+    """Empty text to null; other values unchanged."""
     return F.nullif(_col(text), F.lit(""))
 
 

@@ -35,6 +35,7 @@ def filter_states(df: DataFrame, allowed: Mapping[str, str | Iterable[str]]) ->
 
 
 def filter_not_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Keep rows where every listed column is non-null."""
     cond = F.lit(True)
     for c in cols:
         cond = cond & F.col(c).isNotNull()
@@ -42,6 +43,7 @@ def filter_not_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 
 
 def like_filter(column: str | Column, include: str, exclude: Iterable[str] = ()) -> Column:
+    """Condition: non-null, ``LIKE include`` and ``NOT LIKE`` every exclude pattern."""
     c = F.col(column) if isinstance(column, str) else column
     cond = c.isNotNull() & c.like(include)
     for pattern in exclude:

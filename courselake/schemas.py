@@ -290,6 +290,7 @@ def ddl(table: str) -> str:
 
 
 def columns(table: str) -> list[tuple[str, str]]:
+    """``(name, type)`` pairs of a table's layout, in file order."""
     return [tuple(c.strip().split(" ", 1)) for c in ALL_TABLES[table].split(",")]
 
 
@@ -299,6 +300,7 @@ def schema(table: str) -> T.StructType:
 
 
 def column_names(table: str) -> list[str]:
+    """Column names of a table's layout, in file order."""
     return [n for n, _ in columns(table)]
 
 

@@ -75,6 +75,7 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 
 
 def warehouse_dir(spark: SparkSession) -> str:
+    """The session's warehouse folder."""
     return spark.conf.get("spark.sql.warehouse.dir")
 
 

@@ -25,6 +25,7 @@ def _norm(path: str) -> str:
 
 
 def table_location(spark: SparkSession, database: str, table: str) -> str | None:
+    """The folder a catalog table reads, or None when the catalog has none."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_q(database)}.{_q(table)}").collect()
     for r in rows:
         if r.col_name == "Location":

@@ -32,14 +32,17 @@ SNAPSHOT_TABLES = (
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` under ``root``: ``<root>/<name>.parquet``."""
     return posixpath.join(root, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Lazily read one Parquet table under ``root``."""
     return spark.read.parquet(table_path(root, name))
 
 
 def read_tables(spark: SparkSession, root: str, names: Iterable[str] = SNAPSHOT_TABLES) -> dict[str, DataFrame]:
+    """Lazily read several Parquet tables under ``root``, by name."""
     return {n: read_table(spark, root, n) for n in names}
 
 

@@ -68,6 +68,7 @@ def _file_stream(spark: SparkSession, ddl, src: str, file_glob: str | None, max_
 def request_stream(
     spark: SparkSession, src: str, file_glob: str | None = None, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
+    """Streaming read of the request files arriving in ``src``, with the request log's schema."""
     return _file_stream(spark, schema("requests"), src, file_glob, max_files_per_trigger)
 
 
@@ -98,6 +99,7 @@ def stream_requests(
 
 
 def read_request_table(spark: SparkSession, dest: str) -> DataFrame:
+    """The streamed request table at ``dest`` (empty before the first rows arrive)."""
     return _read_or_empty(spark, ddl("requests"), dest).select(*REQUEST_COLUMNS)
 
 
@@ -167,6 +169,7 @@ def hourly_course_activity_stream(
 
 
 def read_hourly_activity(spark: SparkSession, result: str) -> DataFrame:
+    """The hourly course activity table kept by ``hourly_course_activity_stream``."""
     return _read_or_empty(spark, HOURLY_RESULT_SCHEMA, result).select("course_id", "hour_start", "n_requests", "n_users")
 
 
@@ -210,10 +213,12 @@ def stream_clickstream(
 
 
 def read_flat_clickstream(spark: SparkSession, dest: str) -> DataFrame:
+    """The flattened event table kept by ``stream_clickstream``."""
     return _read_or_empty(spark, FLAT_SCHEMA, dest).select(*FLAT_COLUMNS)
 
 
 def read_clickstream_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    """The quarantined clickstream lines kept by ``stream_clickstream``, with reasons."""
     return _read_or_empty(spark, QUARANTINE_SCHEMA, quarantine).select("event", "reason")
 
 
