@@ -103,6 +103,31 @@ def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("event"))
 
 
+# Uncompressed text is about this many times its gzipped size.
+GZIP_RATIO = 4
+
+
+def spread_lines(spark: SparkSession, path: str, lines: DataFrame) -> DataFrame:
+    """``lines`` read from ``path``, spread over many tasks when one file is large.
+
+    A gzip file cannot be split, so each file is read by one task. When a
+    file is larger than one target partition, the lines are redistributed
+    round-robin, so typing and writing a very large file run in parallel;
+    otherwise the one-task-per-file reading is kept, with no extra shuffle.
+    """
+    from courselake.session import TARGET_PARTITION_BYTES
+
+    stats = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        .agg(F.max("length").alias("largest"), F.sum("length").alias("total"))
+        .first()
+    )
+    if stats is None or stats["largest"] is None or stats["largest"] <= TARGET_PARTITION_BYTES:
+        return lines
+    parts = max(2, -(-int(stats["total"]) * GZIP_RATIO // TARGET_PARTITION_BYTES))
+    return lines.repartition(parts)
+
+
 def convert_snapshot(
     spark: SparkSession,
     src_root: str,
@@ -116,10 +141,14 @@ def convert_snapshot(
     Every row is kept and typed by the table's layout; an earlier Parquet copy
     is replaced. Returns the written paths. Parquet output is columnar and
     splittable, so later scans read only the columns and row groups they need.
+    A table whose dump has one very large file is spread over many tasks
+    after reading (``spread_lines``).
     """
     written = {}
     for table in tables:
+        src = posixpath.join(src_root, table)
         dest = posixpath.join(dest_root, f"{table}.parquet")
-        scan_tsv(spark, posixpath.join(src_root, table), table, null_token, decode_escapes).write.mode("overwrite").parquet(dest)
+        lines = spread_lines(spark, src, spark.read.text(src))
+        typed_fields(lines, table, null_token, decode_escapes=decode_escapes).write.mode("overwrite").parquet(dest)
         written[table] = dest
     return written

@@ -202,3 +202,18 @@ def test_request_archive_reads_typed_and_text_times(spark):
     assert a.columns == REQUEST_COLUMNS and a.first().timestamp == dt.datetime(2026, 2, 3, 4, 5, 6)
     assert [(r.id, r.timestamp, r.user_id) for r in b] == [("r2", dt.datetime(2026, 2, 3, 4, 5, 6, 500000), 7), ("r3", None, None)]
     assert scan_request_archive(spark, os.path.join(base, "text")).schema["user_id"].dataType.simpleString() == "bigint"
+
+
+def test_a_large_dump_file_is_spread_before_typing(spark, monkeypatch):
+    from courselake import session
+    from courselake.sources.text import spread_lines
+
+    root = _fresh()
+    _write_gz(os.path.join(root, "t", "big.gz"), [f"{i}\tx" for i in range(2000)])
+    lines = spark.read.text(os.path.join(root, "t"))
+    assert spread_lines(spark, os.path.join(root, "t"), lines).rdd.getNumPartitions() == lines.rdd.getNumPartitions()
+    # With a tiny target partition the one file counts as large.
+    monkeypatch.setattr(session, "TARGET_PARTITION_BYTES", 1000)
+    spread = spread_lines(spark, os.path.join(root, "t"), lines)
+    assert spread.rdd.getNumPartitions() > 1
+    assert sorted(r.value for r in spread.collect()) == sorted(r.value for r in lines.collect())
