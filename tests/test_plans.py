@@ -77,3 +77,43 @@ def test_request_log_is_scanned_once(spark, name):
 def test_top_pages_limits_groups_before_the_shuffle(spark):
     text = plan_text(jobs.top_course_pages(spark, data_root("sf0.01")))
     assert "WindowGroupLimit" in text
+
+
+@pytest.fixture
+def small_partitions(spark):
+    """Tiny partition targets and no broadcasts, so a small table can show skew handling."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1024",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1024",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def test_a_hot_user_is_split_across_tasks_in_the_pseudonym_join(spark, small_partitions):
+    from courselake.plans.requests import pseudonymize_requests
+    from courselake.schemas import schema
+
+    cols = schema("requests").fieldNames()
+    # One busy user holds most rows; the rest are spread over many users.
+    rows = [dict(id=f"h{i}", user_id=1, course_id=10 + i % 3, url=f"/courses/{i % 3}/p{i}") for i in range(4000)]
+    rows += [dict(id=f"o{i}", user_id=100 + i, course_id=10, url="/courses/1") for i in range(400)]
+    requests = spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows], schema("requests"))
+    users = spark.createDataFrame([(u, 5000 + u) for u in [1] + list(range(100, 500))], "id long, canvas_id long")
+    courses = spark.createDataFrame([(c, 900 + c) for c in (10, 11, 12)], "id long, canvas_id long")
+    df = pseudonymize_requests(requests, users, courses)
+    assert df.count() == 4400
+    text = plan_text(df, executed=True)
+    assert "skew=true" in text
