@@ -118,39 +118,6 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return listing.filter(F.col("length") > 0).select(F.regexp_replace("path", "^file:", "").alias("path"))
 
 
-def _copy_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Copy each row's ``url`` to its ``target`` through a temporary name in the target folder."""
-    import shutil
-    import urllib.request
-
-    from pyarrow import fs as pafs
-
-    for batch in batches:
-        out = []
-        for row in batch.itertuples(index=False):
-            status, size, error = "landed", None, None
-            tmp = None
-            try:
-                filesystem, path = pafs.FileSystem.from_uri(row.target if "://" in row.target else "file://" + row.target)
-                parent = posixpath.dirname(path)
-                filesystem.create_dir(parent, recursive=True)
-                tmp = posixpath.join(parent, f".landing-{uuid.uuid4().hex}-{posixpath.basename(path)}")
-                with urllib.request.urlopen(row.url) as src, filesystem.open_output_stream(tmp, compression=None) as dst:
-                    shutil.copyfileobj(src, dst, 1 << 20)
-                size = filesystem.get_file_info(tmp).size
-                filesystem.move(tmp, path)
-                tmp = None
-            except Exception as exc:
-                status, error = "failed", f"{type(exc).__name__}: {exc}"
-                if tmp is not None:
-                    try:
-                        filesystem.delete_file(tmp)
-                    except Exception:
-                        pass
-            out.append((row.filename, row.table, row.target, status, size, error))
-        yield pd.DataFrame(out, columns=["filename", "table", "target", "status", "bytes", "error"])
-
-
 def ingest_new_files(routed: DataFrame, listing: DataFrame, num_tasks: int | None = None) -> DataFrame:
     """Land the routed files whose ``target`` is not in ``listing``; one status row per landed file.
 
@@ -160,6 +127,40 @@ def ingest_new_files(routed: DataFrame, listing: DataFrame, num_tasks: int | Non
     each lands under a temporary name that is renamed when complete, so a lost
     task leaves no partial file under a real name.
     """
+    # Defined here, not at module level, so the workers receive the function
+    # itself and need only the standard library, pandas and pyarrow.
+    def _copy_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Copy each row's ``url`` to its ``target`` through a temporary name in the target folder."""
+        import shutil
+        import urllib.request
+
+        from pyarrow import fs as pafs
+
+        for batch in batches:
+            out = []
+            for row in batch.itertuples(index=False):
+                status, size, error = "landed", None, None
+                tmp = None
+                try:
+                    filesystem, path = pafs.FileSystem.from_uri(row.target if "://" in row.target else "file://" + row.target)
+                    parent = posixpath.dirname(path)
+                    filesystem.create_dir(parent, recursive=True)
+                    tmp = posixpath.join(parent, f".landing-{uuid.uuid4().hex}-{posixpath.basename(path)}")
+                    with urllib.request.urlopen(row.url) as src, filesystem.open_output_stream(tmp, compression=None) as dst:
+                        shutil.copyfileobj(src, dst, 1 << 20)
+                    size = filesystem.get_file_info(tmp).size
+                    filesystem.move(tmp, path)
+                    tmp = None
+                except Exception as exc:
+                    status, error = "failed", f"{type(exc).__name__}: {exc}"
+                    if tmp is not None:
+                        try:
+                            filesystem.delete_file(tmp)
+                        except Exception:
+                            pass
+                out.append((row.filename, row.table, row.target, status, size, error))
+            yield pd.DataFrame(out, columns=["filename", "table", "target", "status", "bytes", "error"])
+
     todo = routed.join(listing.select(F.col("path").alias("target")), "target", "left_anti")
     spark = routed.sparkSession
     n = num_tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
