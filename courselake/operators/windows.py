@@ -5,7 +5,8 @@ students, a user or shared account with a third of all events) is never
 buffered whole in a single task:
 
 * ``group_zscore`` aggregates with mergeable partial aggregates and joins the
-  per-group statistics back, instead of a whole-partition window.
+  per-group statistics back, salting very large groups for that join,
+  instead of a whole-partition window.
 * ``session_summaries`` orders events inside (key, few-hour bucket)
   partitions and stitches sessions that cross bucket borders from one
   summary row per (key, bucket).
@@ -21,23 +22,49 @@ from pyspark.sql import functions as F
 from courselake.operators.aggregates import group_stats
 
 
-def group_zscore(df: DataFrame, keys: list[str], value: str, exact_mean: bool = False) -> DataFrame:
+HOT_GROUP_ROWS = 1_000_000
+
+
+def group_zscore(
+    df: DataFrame, keys: list[str], value: str, exact_mean: bool = False, hot_group_rows: int | None = HOT_GROUP_ROWS
+) -> DataFrame:
     """Standardise ``value`` within its group.
 
     Adds ``mean`` (the truncated mean, or the exact one with ``exact_mean``),
     ``stddev`` (population standard deviation about the exact mean, rounded to
     cents as ``decimal(14,2)``) and ``zscore`` = (value - mean) / stddev, which
     is 0 when the rounded stddev is 0.
+
+    The statistics are mergeable aggregates joined back to the rows. A group
+    with more than ``hot_group_rows`` rows (a course with a third of all
+    students) is salted for that join: its rows are hashed into
+    ``ceil(n / hot_group_rows)`` parts and its statistics row is copied once
+    per part, so no task joins more than about ``hot_group_rows`` rows of one
+    group. The hot groups are found from the statistics and broadcast; there
+    are at most (rows / ``hot_group_rows``) of them. ``None`` turns salting off.
     """
     stats = group_stats(df, keys, value)
     mean_col = "exact_mean" if exact_mean else "truncated_mean"
-    stats = stats.select(*keys, F.col(mean_col).alias("mean"), "stddev")
-    joined = df.join(stats, keys, "inner")
+    stats = stats.select(*keys, "n_members", F.col(mean_col).alias("mean"), "stddev")
     z = F.when(
         F.col("stddev") > 0,
         (F.col(value).cast("double") - F.col("mean")) / F.col("stddev").cast("double"),
     ).otherwise(F.lit(0.0))
-    return joined.withColumn("zscore", z)
+    if hot_group_rows is None:
+        return df.join(stats.drop("n_members"), keys, "inner").withColumn("zscore", z)
+    parts = F.broadcast(
+        stats.filter(F.col("n_members") > F.lit(hot_group_rows)).select(
+            *keys, F.ceil(F.col("n_members") / F.lit(hot_group_rows)).cast("int").alias("_parts")
+        )
+    )
+    n_parts = F.coalesce(F.col("_parts"), F.lit(1))
+    rows = df.join(parts, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), n_parts))
+    salted = stats.drop("n_members").join(parts, keys, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), n_parts - 1).cast("array<bigint>"))
+    )
+    joined = rows.drop("_parts").join(salted.drop("_parts"), [*keys, "_salt"], "inner").drop("_salt")
+    rest = [c for c in df.columns if c not in keys]
+    return joined.select(*keys, *rest, "mean", "stddev").withColumn("zscore", z)
 
 
 BUCKET_GAPS = 8

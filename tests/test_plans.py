@@ -117,3 +117,33 @@ def test_a_hot_user_is_split_across_tasks_in_the_pseudonym_join(spark, small_par
     assert df.count() == 4400
     text = plan_text(df, executed=True)
     assert "skew=true" in text
+
+
+def test_a_hot_course_is_salted_in_the_zscore_join_back(spark, small_partitions):
+    import math
+    import statistics
+
+    from courselake.operators import group_zscore
+
+    # One course holds most students; many small courses hold the rest, some with no spread.
+    rows = [(u, 1, u % 7) for u in range(3000)]
+    rows += [(10000 + u, 100 + u // 3, u % 2) for u in range(600)]
+    df = spark.createDataFrame(rows, "user_id long, course_id long, views long")
+    salted = group_zscore(df, ["course_id"], "views", hot_group_rows=500)
+    plain = group_zscore(df, ["course_id"], "views", hot_group_rows=None)
+    assert salted.exceptAll(plain).isEmpty() and plain.exceptAll(salted).isEmpty()
+
+    by_course = {}
+    for u, c, v in rows:
+        by_course.setdefault(c, []).append(v)
+    got = {(r.user_id, r.course_id): (r.mean, float(r.stddev), r.zscore) for r in salted.collect()}
+    for u, c, v in rows:
+        vals = by_course[c]
+        sd = round(statistics.pstdev(vals) + 1e-12, 2)
+        mean = math.floor(sum(vals) / len(vals))
+        z = (v - mean) / sd if sd > 0 else 0.0
+        assert got[(u, c)][0] == mean and got[(u, c)][1] == sd and abs(got[(u, c)][2] - z) < 1e-9
+
+    text = plan_text(salted, executed=True)
+    assert re.search(r"Left keys \[\d+\]: \[[^\]]*_salt", text)
+    assert "CartesianProduct" not in text
