@@ -24,7 +24,7 @@ from courselake.operators.relational import (
     scope_join,
     star_join,
 )
-from courselake.operators.windows import group_zscore, session_summaries, top_n_per_group
+from courselake.operators.windows import group_zscore, salted_join, session_summaries, top_n_per_group
 
 __all__ = [
     "anti_join",
@@ -47,6 +47,7 @@ __all__ = [
     "order_rows",
     "page_view_counts",
     "project_columns",
+    "salted_join",
     "scope_join",
     "session_summaries",
     "star_join",

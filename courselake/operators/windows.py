@@ -25,6 +25,29 @@ from courselake.operators.aggregates import group_stats
 HOT_GROUP_ROWS = 1_000_000
 
 
+def salted_join(big: DataFrame, small: DataFrame, keys: list[str], hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Inner join on ``keys`` that spreads very large keys of ``big`` over many tasks.
+
+    A key with more than ``hot_rows`` rows in ``big`` has its rows hashed into
+    ``ceil(n / hot_rows)`` parts, and its rows in ``small`` are copied once per
+    part, so each part joins separately. The hot keys come from one count per
+    key of ``big`` and are broadcast: there are at most (rows / ``hot_rows``)
+    of them. Other keys join as usual, with no copies.
+    """
+    parts = F.broadcast(
+        big.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > F.lit(hot_rows))
+        .select(*keys, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_parts"))
+    )
+    n_parts = F.coalesce(F.col("_parts"), F.lit(1))
+    left = big.join(parts, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), n_parts))
+    right = small.join(parts, keys, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), n_parts - 1).cast("array<bigint>"))
+    )
+    return left.drop("_parts").join(right.drop("_parts"), [*keys, "_salt"], "inner").drop("_salt")
+
+
 def group_zscore(
     df: DataFrame, keys: list[str], value: str, exact_mean: bool = False, hot_group_rows: int | None = HOT_GROUP_ROWS
 ) -> DataFrame:

@@ -29,6 +29,7 @@ from courselake.operators import (
     group_zscore,
     latest_override,
     page_view_counts,
+    salted_join,
     student_population,
 )
 
@@ -199,7 +200,9 @@ def weekly_page_views_zscore(enrollment_dim: DataFrame, requests: DataFrame) ->
         .filter(F.col("_views") > 0)
         .select("course_id", "week_start")
     )
-    grid = pop.join(course_weeks, "course_id", "inner")
+    # Every member of a course for every week it was viewed; a course with a
+    # very large roster is salted so its grid is built by many tasks.
+    grid = salted_join(pop, course_weeks, ["course_id"])
     views = grid.join(weekly, ["course_id", "week_start", "user_id"], "left").select(
         "course_id", "week_start", "user_id", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("views")
     )

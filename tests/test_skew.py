@@ -36,3 +36,16 @@ def test_co_enrollment_pairs_split_hot_students_exactly(spark):
     for chunk in (2, 5, 256):
         got = {(r.course_a, r.course_b): r.shared_students for r in co_enrollment_pairs(df, chunk=chunk).collect()}
         assert got == expected
+
+
+def test_salted_join_equals_a_plain_join_with_a_hot_key(spark):
+    from courselake.operators import salted_join
+
+    big = spark.createDataFrame([(u, 1 if u < 900 else u % 7) for u in range(1000)] + [(5, 1), (5, 1)], "user_id long, course_id long")
+    small = spark.createDataFrame([(1, "w1"), (1, "w2"), (3, "w1"), (99, "w9")], "course_id long, week string")
+    plain = big.join(small, "course_id", "inner")
+    for hot in (10, 300, 10**6):
+        salted = salted_join(big, small, ["course_id"], hot_rows=hot)
+        assert sorted(salted.columns) == sorted(plain.columns)
+        s, p = salted.select(*plain.columns), plain
+        assert s.exceptAll(p).isEmpty() and p.exceptAll(s).isEmpty()
