@@ -481,8 +481,19 @@ def co_enrollment_pairs(enrollment_dim: DataFrame, chunk: int = PAIR_CHUNK) -> D
         .select("user_id", "course_id")
         .distinct()
     )
-    load = sc.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk)).cast("int").alias("_parts"))
-    sc = sc.join(load, "user_id").withColumn("_part", F.pmod(F.xxhash64("course_id"), F.col("_parts")).cast("int"))
+    # Only students with more than ``chunk`` courses need several parts; there
+    # are at most (rows / chunk) of them, so they are broadcast and everyone
+    # else joins as one part, with no shuffle and no task per student.
+    load = (
+        sc.groupBy("user_id")
+        .agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk)).cast("int").alias("_parts"))
+        .filter(F.col("_parts") > 1)
+    )
+    sc = (
+        sc.join(F.broadcast(load), "user_id", "left")
+        .withColumn("_parts", F.coalesce(F.col("_parts"), F.lit(1)))
+        .withColumn("_part", F.pmod(F.xxhash64("course_id"), F.col("_parts")).cast("int"))
+    )
     cells = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
     a = sc.select("user_id", F.col("_part").alias("_pa"), cells.alias("_pb"), F.col("course_id").alias("course_a"))
     b = sc.select("user_id", cells.alias("_pa"), F.col("_part").alias("_pb"), F.col("course_id").alias("course_b"))
