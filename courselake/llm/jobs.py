@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courselake.llm import bpe, minhash, mixing, quality, toxicity, warc
+from courselake.llm import bpe, licenses, line_runs, minhash, mixing, passages, quality, toxicity, vectors, warc
 from courselake.session import work_path
 from courselake.sources.tables import read_table
 
@@ -76,3 +76,24 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document, by 3-word shingles at a similarity of 0.85."""
     groups = minhash.near_duplicates(read_table(spark, root, "documents"), n_words=3, percent=85)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_line_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without later copies of repeated runs of lines, and how many lines that were."""
+    return line_runs.drop_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def license_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The licenses that each document holds, with the share of the notice that was found and where."""
+    return licenses.scan_licenses(read_table(spark, root, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and group of every embedding, among those with its label at a cosine of 0.93."""
+    groups = vectors.near_duplicate_vectors(read_table(spark, root, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has too, with that document."""
+    return passages.repeated_passages(read_table(spark, root, "documents"))

@@ -270,3 +270,15 @@ def score_toxicity(docs: DataFrame, lexicon: list[Term], known: frozenset[str] =
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double, terms array<string>")
+
+
+def drop_toxic(docs: DataFrame, lexicon: list[Term], known: frozenset[str], most: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` that score below ``most``, unchanged and in one pass. Null texts stay."""
+    weights = {t.text: t.weight for t in lexicon}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = Matcher(list(weights))
+        for batch in batches:
+            yield batch.filter(pa.array([score_text(t.as_py() or "", matcher, weights, known)[0] < most for t in batch["text"]], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
