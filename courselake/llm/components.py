@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courselake.operators.windows import salted_join
+from courselake.llm.joins import spread_join
 from courselake.session import checkpoint_root
 
 
 def _with_smallest(links: DataFrame) -> DataFrame:
     """Each link ``a, b`` with ``m``, the smallest of ``a`` and its neighbours; a node with very many is joined in parts."""
     smallest = links.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return salted_join(links, smallest, ["a"])
+    return spread_join(links, smallest, ["a"])
 
 
 def large_star(links: DataFrame) -> DataFrame:
@@ -40,10 +40,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     checkpoint_root(links.sparkSession)
     links = links.filter("a <> b").select("a", "b").distinct().checkpoint()
-    state = None
     while True:
         links = small_star(large_star(links)).checkpoint()
-        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state or not now[0]:
+        # Done when every node has one link, and none that is linked to has a link of its own.
+        twice = links.groupBy("a").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("a")
+        if twice.unionByName(links.select(F.col("b").alias("a")).join(links.select("a"), "a", "left_semi")).isEmpty():
             return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        state = now

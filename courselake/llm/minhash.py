@@ -19,12 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselake.llm.components import connected_components
+from courselake.llm.joins import spread_join
 from courselake.llm.shingles import WordHasher, as_bytes, mixed, shingle_set, text_slices
-from courselake.operators.windows import salted_join
 from courselake.session import checkpoint_root
 
 ROWS_PER_BAND = 5
@@ -93,23 +93,38 @@ def _of_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, n_words: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets are similar enough. Tests that cannot fail for a link come first."""
-    share = percent / 100
-    minima = band_count(percent) * ROWS_PER_BAND
-    least_equal = minima * share - 6 * math.sqrt(minima * share * (1 - share))
-    sketched = _of_both(pairs, sketches.select("id", F.struct("n_shingles", "minima").alias("sketch")), "sketch")
-    sizes = F.least("a_sketch.n_shingles", "b_sketch.n_shingles"), F.greatest("a_sketch.n_shingles", "b_sketch.n_shingles")
-    equal = F.size(F.filter(F.zip_with("a_sketch.minima", "b_sketch.minima", lambda x, y: x == y), lambda same: same))
-    likely = sketched.filter((100 * sizes[0] >= percent * sizes[1]) & (equal >= least_equal)).select("a", "b").checkpoint()
-    needed = likely.select(F.col("a").alias("id")).unionByName(likely.select(F.col("b").alias("id"))).distinct()
-    sets = _shingle_sets(docs.join(needed, "id", "left_semi"), n_words)
-    full = _of_both(likely, sets, "shingles")
+def _similar(a: str, b: str, percent: int) -> Column:
+    """Whether two sketches can belong to linked documents, by their set sizes and then by their share of equal minima."""
+    share, minima = percent / 100, band_count(percent) * ROWS_PER_BAND
+    least = minima * share - 4.3 * math.sqrt(minima * share * (1 - share))
+    sizes = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
+    equal = F.size(F.filter(F.zip_with(f"{a}.minima", f"{b}.minima", lambda x, y: x == y), lambda same: same))
+    return F.when(100 * sizes[0] >= percent * sizes[1], equal >= least).otherwise(F.lit(False))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose full sets are similar enough."""
+    full = _of_both(pairs, sets, "shingles")
     shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
     either = F.size("a_shingles") + F.size("b_shingles") - shared
     return full.filter(100 * shared >= percent * either).select("a", "b")
 
 
+def _across_components(live: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
+    """Similar pairs ``a, b`` of different components in a bucket; ``live`` has ``bucket, id, component``.
+
+    The largest component of a bucket is never compared with itself, and only
+    pairs with similar sketches leave the join.
+    """
+    by_component = live.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("k"))
+    largest = by_component.groupBy("bucket").agg(F.max(F.struct("k", "component"))["component"].alias("top"))
+    rows = spread_join(live, largest, ["bucket"]).join(sketched, "id")
+    left = rows.filter("component <> top").select("bucket", F.col("id").alias("a"), F.col("component").alias("a_in"), F.col("sketch").alias("a_sketch"))
+    right = rows.select("bucket", F.col("id").alias("b"), F.col("component").alias("b_in"), F.col("sketch").alias("b_sketch"))
+    apart = (left["bucket"] == right["bucket"]) & (F.col("a_in") != F.col("b_in"))
+    return left.join(right, apart & _similar("a_sketch", "b_sketch", percent)).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document.
 
@@ -127,7 +142,9 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
 
     keyed = heads.select("id", F.explode("bands").alias("bucket"))
     shared = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
-    buckets = salted_join(keyed, shared, ["bucket"]).checkpoint()
+    buckets = spread_join(keyed, shared, ["bucket"]).checkpoint()
+    sets = _shingle_sets(docs.join(buckets.select("id").distinct(), "id", "left_semi"), n_words).checkpoint()
+    sketched = sketches.select("id", F.struct("n_shingles", "minima").alias("sketch"))
     links = None
     members = buckets.withColumn("component", F.col("id"))
     for turn in range(LEADER_ROUNDS + 1):
@@ -136,16 +153,18 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
         split = members.groupBy("bucket").agg(
             F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.struct(order.alias("o"), "id", "component")).alias("leader")
         ).filter("low < high")
-        live = salted_join(members, split.select("bucket", "leader"), ["bucket"])
+        live = spread_join(members, split.select("bucket", "leader"), ["bucket"])
         if turn < LEADER_ROUNDS:
             pairs = live.filter("component <> leader.component").select(F.col("leader.id").alias("a"), F.col("id").alias("b"))
         else:
-            left, right = (live.select("bucket", F.col("id").alias(x), F.col("component").alias(f"{x}_in")) for x in "ab")
-            pairs = left.join(right, "bucket").filter("a < b AND a_in <> b_in").select("a", "b")
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-        if pairs.isEmpty():
+            pairs = _across_components(live.select("bucket", "id", "component"), sketched, percent)
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        if turn < LEADER_ROUNDS:
+            pairs = _of_both(pairs, sketched, "sketch").filter(_similar("a_sketch", "b_sketch", percent)).select("a", "b")
+        pairs = pairs.checkpoint()
+        if turn == LEADER_ROUNDS and pairs.isEmpty():
             break
-        found = _confirmed(pairs, docs, sketches, n_words, percent)
+        found = _confirmed(pairs, sets, percent)
         links = (found if links is None else links.unionByName(found)).checkpoint()
         component = connected_components(links)
         members = buckets.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -154,7 +173,7 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
     if links is not None:
         heads_in = heads_in.join(component.withColumnRenamed("id", "first"), "first", "left").select("set_id", F.coalesce("component", "first").alias("first"))
     many = sketches.select("id", "n_shingles", "set_id")
-    grouped = salted_join(many.filter("set_id IS NOT NULL"), heads_in, ["set_id"]).select("id", "n_shingles", F.col("first").alias("component_id"))
+    grouped = spread_join(many.filter("set_id IS NOT NULL"), heads_in, ["set_id"]).select("id", "n_shingles", F.col("first").alias("component_id"))
     alone = many.filter("set_id IS NULL").select("id", "n_shingles", F.col("id").alias("component_id"))
     return grouped.unionByName(alone).withColumnRenamed("id", "doc_id")
 

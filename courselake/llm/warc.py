@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition, IsNotNull
 
-from courselake.operators.windows import salted_join
+from courselake.llm.joins import spread_join
 from courselake.session import checkpoint_root
 
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -58,7 +58,7 @@ def revisits(pages: DataFrame) -> DataFrame:
     smallest id. A digest shared by very many pages is joined in parts.
     """
     first = pages.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("_n"))
-    return salted_join(pages, first.filter("_n > 1").drop("_n"), ["digest"]).filter("page_id > refers_to").select("page_id", "refers_to")
+    return spread_join(pages, first.filter("_n > 1").drop("_n"), ["digest"]).filter("page_id > refers_to").select("page_id", "refers_to")
 
 
 def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", max_records_per_file: int = 500_000) -> None:
