@@ -6,17 +6,20 @@ MinHash minima of a window's shingles, one per band, retrieve the templates that
 one; there are as many bands as it takes to miss a match once in 10,000. Then the share of the
 template's shingles that the window holds is counted exactly.
 
-Everything is built-in columns. A document that holds too few of any template's shingles
-cannot match and is passed over before windows are cut.
+Everything is built-in columns. A document without any of the templates' telling words, or with
+too few of their shingles, cannot match and is passed over before windows are cut.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courselake.llm.text import let
+
 SHINGLE_WORDS = 5
 CONTAINED = 0.8
 MISSED = 1e-4
@@ -41,20 +44,32 @@ def license_templates(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(list(NOTICES), "license string, template string")
 
 
+def words_of(text: Column) -> Column:
+    """Lower-case runs of letters and digits."""
+    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
 def shingles(text: Column, n: int = SHINGLE_WORDS) -> Column:
-    """Hashes of the ``n``-word shingles of a text in order; words are lower-case runs of letters and digits."""
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    return F.element_at(
-        F.transform(
-            F.array(words),
-            lambda w: F.when(F.size(w) < n, F.array().cast("array<bigint>")).otherwise(
-                F.transform(F.sequence(F.lit(0), F.size(w) - n), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(n)]))
-            ),
+    """Hashes of the ``n``-word shingles of a text in order."""
+    return let(
+        words_of(text),
+        lambda w: F.when(F.size(w) < n, F.array().cast("array<bigint>")).otherwise(
+            F.transform(F.sequence(F.lit(0), F.size(w) - n), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(n)]))
         ),
-        1,
     )
 
 
+def telling_words(templates: list[list[str]], n: int = SHINGLE_WORDS) -> list[str]:
+    """Few words, long ones first, of which every shingle of the templates has one; a text without any of them matches nothing."""
+    open_shingles = {tuple(words[i : i + n]) for words in templates for i in range(len(words) - n + 1)}
+    chosen = []
+    while open_shingles:
+        found = Counter(w for s in open_shingles for w in set(s) if len(w) == max(map(len, s)) or len(w) > 6)
+        chosen.append(max(found, key=lambda w: (found[w], w)))
+        open_shingles = {s for s in open_shingles if chosen[-1] not in s}
+    return sorted(chosen)
+
+
 def bands_for(contained: float = CONTAINED) -> int:
     """Bands of one minimum each for which a window that matches shares none with probability MISSED at most.
 
@@ -74,11 +89,8 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, contained
     Null and short texts hold none. Equal rows of ``docs`` give one result.
     """
     templates = license_templates(docs.sparkSession) if templates is None else templates
-    known = [
-        (i, r["license"], sorted(set(r["s"])))
-        for i, r in enumerate(templates.select("license", shingles(F.col("template")).alias("s")).orderBy("license", "s").collect())
-        if r["s"]
-    ]
+    rows = templates.select("license", words_of(F.col("template")).alias("w"), shingles(F.col("template")).alias("s")).orderBy("license", "s").collect()
+    known = [(i, r["license"], sorted(set(r["s"]))) for i, r in enumerate(rows) if r["s"]]
     result = "doc_id {kind}, license string, contained double, first_word int".format(kind=docs.schema["doc_id"].dataType.simpleString())
     if not known:
         return docs.sparkSession.createDataFrame([], result)
@@ -87,7 +99,8 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, contained
     least = min(math.ceil(contained * len(s)) for _, _, s in known)
     anything = F.array(*[F.lit(h) for h in sorted({h for _, _, s in known for h in s})])
 
-    hashed = docs.select("doc_id", shingles(F.col("text")).alias("s")).filter(F.size(F.array_intersect("s", anything)) >= least)
+    telling = "|".join(telling_words([r["w"] for r in rows]))
+    hashed = docs.filter(F.lower("text").rlike(telling)).select("doc_id", shingles(F.col("text")).alias("s")).filter(F.size(F.array_intersect("s", anything)) >= least)
     lengths = sorted({len(s) for _, _, s in known})
     steps = F.explode(F.array(*[F.struct(F.lit(n).alias("n"), F.lit(max(1, n // 2)).alias("step")) for n in lengths]))
     windows = (
