@@ -59,14 +59,15 @@ def shingles(text: Column, n: int = SHINGLE_WORDS) -> Column:
     )
 
 
-def telling_words(templates: list[list[str]], n: int = SHINGLE_WORDS) -> list[str]:
-    """Few words, long ones first, of which every shingle of the templates has one; a text without any of them matches nothing."""
-    open_shingles = {tuple(words[i : i + n]) for words in templates for i in range(len(words) - n + 1)}
-    chosen = []
-    while open_shingles:
-        found = Counter(w for s in open_shingles for w in set(s) if len(w) == max(map(len, s)) or len(w) > 6)
-        chosen.append(max(found, key=lambda w: (found[w], w)))
-        open_shingles = {s for s in open_shingles if chosen[-1] not in s}
+def telling_words(templates: list[list[str]], contained: float = CONTAINED, n: int = SHINGLE_WORDS) -> list[str]:
+    """Few long words such that a text without any of them holds too few shingles of every template."""
+    left = [[set(words[i : i + n]) for i in range(len(words) - n + 1)] for words in templates]
+    needed = [math.ceil(contained * len(shingles)) for shingles in left]
+    chosen: list[str] = []
+    while any(len(shingles) >= least > 0 for shingles, least in zip(left, needed)):
+        found = Counter(w for shingles, least in zip(left, needed) if len(shingles) >= least for s in shingles for w in s)
+        chosen.append(max(found, key=lambda w: (min(len(w), 7), found[w], w)))
+        left = [[s for s in shingles if chosen[-1] not in s] for shingles in left]
     return sorted(chosen)
 
 
@@ -99,14 +100,17 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, contained
     least = min(math.ceil(contained * len(s)) for _, _, s in known)
     anything = F.array(*[F.lit(h) for h in sorted({h for _, _, s in known for h in s})])
 
-    telling = "|".join(telling_words([r["w"] for r in rows]))
-    hashed = docs.filter(F.lower("text").rlike(telling)).select("doc_id", shingles(F.col("text")).alias("s")).filter(F.size(F.array_intersect("s", anything)) >= least)
+    telling = "|".join(telling_words([r["w"] for r in rows], contained))
+    # As a filter inside explode, the hashes are computed once, not for a filter and again for the result.
+    enough = F.filter(F.array(shingles(F.col("text"))), lambda s: F.size(F.array_intersect(s, anything)) >= least)
+    hashed = docs.filter(F.lower("text").rlike(telling)).select("doc_id", F.explode(enough).alias("s"))
     lengths = sorted({len(s) for _, _, s in known})
     steps = F.explode(F.array(*[F.struct(F.lit(n).alias("n"), F.lit(max(1, n // 2)).alias("step")) for n in lengths]))
     windows = (
         hashed.withColumn("cut", steps)
         .withColumn("start", F.explode(F.expr("sequence(0, size(s) - 1, cut.step)")))
         .select("doc_id", F.col("cut.n").alias("n"), "start", F.expr("slice(s, start + 1, cut.n + cut.step)").alias("window"))
+        .filter(F.size(F.array_intersect("window", anything)) >= F.ceil(F.lit(contained) * F.col("n")))
     )
 
     def minima(values: str) -> Column:
