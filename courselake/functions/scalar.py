@@ -60,7 +60,9 @@ def epoch_to_timestamp(seconds_text: ColumnOrName) -> Column:
     Non-numeric, infinite or out-of-range values give null. The arithmetic is
     done on timestamp_ntz, so the session time zone does not matter.
     """
-    secs = _col(seconds_text).try_cast("double")
+    text = _col(seconds_text).cast("string")
+    numeric = text.rlike(r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*\z")
+    secs = F.when(numeric, text.try_cast("double"))
     micros = F.when(~F.isnan(secs) & (F.abs(secs) < F.lit(1e13)), (secs * F.lit(1_000_000.0)).try_cast("long"))
     return F.timestamp_add("MICROSECOND", micros, _epoch_ntz())
 

@@ -32,6 +32,7 @@ from courselake.session import checkpoint_root, lake_path, work_path
 from courselake.sources import catalog as catalog_ops
 from courselake.sources.sinks import export_table as _export_table
 from courselake.sources.sinks import (
+    export_lines,
     export_bundle,
     interleaved_layout,
     materialize,
@@ -322,7 +323,7 @@ def extract_clickstream(spark: SparkSession, root: str) -> DataFrame:
     """Write the raw lines of the default date range as a text folder, replacing the last extract."""
     dest = lake_path(spark, "extracts", "clickstream")
     write_text(C.select_clickstream(read_table(spark, root, "clickstream_raw"), EXTRACT_FROM, EXTRACT_TO), dest)
-    return spark.read.text(dest).select(F.col("value").alias("event"))
+    return spark.read.option("lineSep", "\n").text(dest).select(F.col("value").alias("event"))
 
 
 def clickstream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -357,11 +358,10 @@ def stream_clickstream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_table(spark: SparkSession, root: str) -> DataFrame:
-    """Export the course table as gzip TSV text; return the written lines with their ordinal."""
-    dest = lake_path(spark, "exports", "course_dim")
-    _export_table(read_table(spark, root, "course_dim"), dest)
-    lines = spark.read.text(dest)
-    return lines.select(F.split_part(F.col("value"), F.lit("\t"), F.lit(1)).cast("int").alias("ordinal"), F.col("value").alias("line"))
+    """Export the course table as gzip TSV text; return its lines, which may hold line feeds, with their ordinal."""
+    courses = read_table(spark, root, "course_dim")
+    _export_table(courses, lake_path(spark, "exports", "course_dim"), single_file=True)
+    return export_lines(courses)
 
 
 def research_export(

@@ -28,20 +28,34 @@ FLAT_COLUMNS = [
     "event_properties",
 ]
 
-_TOP = "event string, properties string, _corrupt string"
+_TOP = "array<struct<event string, properties string>>"
 _PROPS = "distinct_id string, time string, asset_id string, comment_id string, whiteboard_id string, whiteboard_element_id string"
 
 
+_PROPERTY_NAMES = [field.split()[0] for field in _PROPS.split(", ")]
+_TYPED = ", ".join(f"{name}: string" for name in _PROPERTY_NAMES)
+
+
+def _plain_number(text: F.Column) -> F.Column:
+    """A number written with an exponent in plain decimal form; other text as it is."""
+    plain = F.regexp_replace(text.try_cast("decimal(38,9)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?E-?[0-9]+\z"), F.coalesce(plain, text)).otherwise(text)
+
+
 def parse_clickstream(raw: DataFrame, line_col: str = "event") -> DataFrame:
     """Parse raw lines into ``line, usable, event, distinct_id, created_at``, the four object ids and ``event_properties``.
 
-    ``usable`` is true when the line parses as a JSON object. JSON numbers in
-    text fields come back as their decimal text; missing keys give null.
+    ``usable`` is true when the whole line is one JSON object. JSON numbers in
+    text fields come back in plain decimal form; missing keys give null, and so
+    do all properties if ``properties`` is not an object.
     """
-    top = F.from_json(F.col(line_col), _TOP, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    parsed = raw.select(F.col(line_col).alias("line"), top.alias("j"))
-    usable = F.col("j").isNotNull() & F.col("j._corrupt").isNull()
-    props = F.from_json(F.col("j.properties"), _PROPS)
+    # As the only element of an array: text after the object, or a second one, is then no longer ignored.
+    strict = {"allowSingleQuotes": "false"}
+    line = F.concat(F.lit("["), F.col(line_col), F.lit("]"))
+    top, typed = F.from_json(line, _TOP, strict), F.from_json(line, f"array<struct<properties struct<{_TYPED}>>>", strict)
+    parsed = raw.select(F.col(line_col).alias("line"), F.when(F.size(top) == 1, F.get(top, F.lit(0))).alias("j"), F.when(F.size(top) == 1, F.get(typed, F.lit(0))["properties"]).alias("typed"))
+    usable = F.col("j").isNotNull()
+    props = F.struct(*[_plain_number(F.col(f"typed.{name}")).alias(name) for name in _PROPERTY_NAMES])
     parsed = parsed.select("line", usable.alias("usable"), "j.event", F.col("j.properties").alias("event_properties"), props.alias("p"))
     return parsed.select(
         "line",
@@ -68,7 +82,7 @@ def quarantine_reason() -> F.Column:
         F.when(~F.col("usable"), F.lit("malformed"))
         .when(F.col("event").isNull() | (F.col("event") == ""), F.lit("no_event"))
         .when(F.col("created_at").isNull(), F.lit("bad_time"))
-        .when(~F.coalesce(F.col("distinct_id").rlike("^[0-9]+$"), F.lit(False)), F.lit("bad_user"))
+        .when(~F.coalesce(F.col("distinct_id").rlike(r"^[0-9]+\z"), F.lit(False)), F.lit("bad_user"))
     )
 
 

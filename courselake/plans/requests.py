@@ -106,7 +106,7 @@ def request_check_reason() -> F.Column:
         & F.col("timestamp_year").eqNullSafe(F.date_format(ts, "yyyy"))
         & F.col("timestamp_month").eqNullSafe(F.date_format(ts, "MM"))
     )
-    status_ok = F.coalesce(F.col("http_status").rlike("^[1-5][0-9][0-9]$"), F.lit(False))
+    status_ok = F.coalesce(F.col("http_status").rlike(r"^[1-5][0-9][0-9]\z"), F.lit(False))
     return (
         F.when(ts.isNull(), F.lit("null_timestamp"))
         .when(~day_ok, F.lit("day_mismatch"))

@@ -72,6 +72,8 @@ def repoint_snapshot(
 ) -> dict[str, str]:
     """Switch existing tables to newer folders; declare any table not yet in the catalog.
 
+    A table whose columns differ in the new folder is declared anew.
+
     Returns ``{table: action}`` with action 'repointed', 'unchanged' or 'created'.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(database)}")
@@ -86,12 +88,22 @@ def repoint_snapshot(
         if current is not None and _norm(current) == _norm(location):
             actions[table] = "unchanged"
             continue
-        spark.sql(f"ALTER TABLE {_q(database)}.{_q(table)} SET LOCATION '{location}'")
-        spark.catalog.refreshTable(f"{database}.{table}")
+        declared = (schemas or {}).get(table) or spark.read.format(source).options(**(options or {})).load(location).schema
+        if _columns(declared) != _columns(spark.table(f"{_q(database)}.{_q(table)}").schema):
+            spark.sql(f"DROP TABLE {_q(database)}.{_q(table)}")
+            _create(spark, database, table, location, source, (schemas or {}).get(table), options or {})
+        else:
+            quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {_q(database)}.{_q(table)} SET LOCATION '{quoted}'")
+            spark.catalog.refreshTable(f"{database}.{table}")
         actions[table] = "repointed"
     return actions
 
 
+def _columns(schema: StructType) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+
 def table_row_counts(spark: SparkSession, database: str, tables: list[str]) -> DataFrame:
     """Row count and location of each declared table; counts are computed by Spark over the data."""
     parts = []

@@ -144,9 +144,10 @@ def partition_by_day(df: DataFrame, dest: str, day_col: str = "timestamp_day", t
 
     Rows are range-partitioned on (day, tiebreak) first: each task then writes
     few days, and a very busy day is split across several tasks and files.
+    Everything that ``dest`` held before is replaced, days that are gone included.
     """
     laid = df.repartitionByRange(F.col(day_col), F.col(tiebreak)).sortWithinPartitions(day_col)
-    laid.write.mode("overwrite").partitionBy(day_col).parquet(dest)
+    laid.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(day_col).parquet(dest)
 
 
 def read_day_partitions(spark: SparkSession, src: str, schema, columns: Sequence[str], day_col: str = "timestamp_day") -> DataFrame:

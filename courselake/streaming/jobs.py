@@ -16,6 +16,8 @@ Exactly-once output:
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,11 +57,19 @@ def _overwrite_partitions(df: DataFrame, dest: str, partition_by: list[str]) ->
     )
 
 
+def _hour(timestamp: F.Column) -> F.Column:
+    """The clock hour of a ``timestamp_ntz``; unlike ``date_trunc``, independent of the session's time zone."""
+    return F.concat(F.substring(timestamp.cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
+
+
 def _file_stream(spark: SparkSession, ddl, src: str, file_glob: str | None, max_files_per_trigger: int | None) -> DataFrame:
-    """Stream the Parquet files arriving in folder ``src`` (only names matching ``file_glob``, if given)."""
+    """Stream the Parquet files arriving in folder ``src``, or only in its entries that match ``file_glob``.
+
+    An entry may be a file or a table's folder of part files.
+    """
     reader = spark.readStream.schema(ddl)
     if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+        src = posixpath.join(src, f"{{{file_glob}}}")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(src)
@@ -137,7 +147,7 @@ def hourly_course_activity_stream(
             return
         part = (
             batch.filter(F.col("course_id").isNotNull() & F.col("timestamp").isNotNull())
-            .groupBy("course_id", F.date_trunc("hour", "timestamp").alias("hour_start"), "user_id")
+            .groupBy("course_id", _hour(F.col("timestamp")).alias("hour_start"), "user_id")
             .agg(F.count(F.lit(1)).alias("n"))
             .withColumn("event_date", F.to_date("hour_start"))
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
