@@ -12,45 +12,23 @@ from courselake.operators.aggregates import (
     whiteboard_asset_counts,
 )
 from courselake.operators.export import data_lines, escape_text, header_line, order_rows, union_header
-from courselake.operators.relational import (
-    anti_join,
-    filter_like,
-    filter_not_null,
-    filter_states,
-    filtered_left_join,
-    like_filter,
-    lookup_join,
-    project_columns,
-    scope_join,
-    star_join,
-)
 from courselake.operators.windows import group_zscore, salted_join, session_summaries, top_n_per_group
 
 __all__ = [
-    "anti_join",
     "asset_reuse_counts",
     "course_page_views",
     "course_view_stats",
     "data_lines",
     "distinct_enrollments",
     "escape_text",
-    "filter_like",
-    "filter_not_null",
-    "filter_states",
-    "filtered_left_join",
     "group_stats",
     "group_zscore",
     "header_line",
     "latest_override",
-    "like_filter",
-    "lookup_join",
     "order_rows",
     "page_view_counts",
-    "project_columns",
     "salted_join",
-    "scope_join",
     "session_summaries",
-    "star_join",
     "student_population",
     "top_n_per_group",
     "union_header",
