@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courselake.llm.joins import spread_join
+from courselake.llm.joins import parts_of, spread_join
 from courselake.session import checkpoint_root
 
 
 def _with_smallest(links: DataFrame) -> DataFrame:
     """Each link ``a, b`` with ``m``, the smallest of ``a`` and its neighbours; a node with very many is joined in parts."""
-    smallest = links.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    smallest = links.groupBy("a").agg(F.least("a", F.min("b")).alias("m"), parts_of(links))
     return spread_join(links, smallest, ["a"])
 
 

@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Tasks that the rows of one key are spread over.
 PARTS = 16
 
 
-def spread_join(big: DataFrame, small: DataFrame, keys: list[str], parts: int = PARTS) -> DataFrame:
-    """Inner join on ``keys`` in which the rows of one key of ``big`` go to ``parts`` tasks.
+def _part(columns: list[str]) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in columns]), F.lit(PARTS)).cast("int")
 
-    ``small`` has one short row per key, such as an aggregate of ``big``, and is
-    copied to each part. Unlike adaptive skew handling, this also works where the
-    small side is an aggregate, and it needs no count of the keys beforehand.
+
+def parts_of(rows: DataFrame) -> Column:
+    """Aggregate that notes, as bits, which parts the rows of a group fall into; ``spread_join`` needs it."""
+    bits = F.element_at(F.array(*[F.lit(1 << i) for i in range(PARTS)]), _part(rows.columns) + 1)
+    return F.bit_or(bits).alias("_parts")
+
+
+def spread_join(big: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` in which the rows of one key of ``big`` go to up to PARTS tasks.
+
+    ``small`` has one short row per key, aggregated from ``big`` with
+    ``parts_of(big)`` among its columns. It is copied only to the parts that hold
+    rows of its key, so never to more rows than ``big`` has. Unlike adaptive skew
+    handling, this also works where the small side is an aggregate.
     """
-    left = big.withColumn("_part", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), F.lit(parts)).cast("int"))
-    right = small.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    return left.join(right, [*keys, "_part"]).drop("_part")
+    held = F.filter(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda i: F.getbit("_parts", i) == 1)
+    right = small.withColumn("_part", F.explode(held)).drop("_parts")
+    return big.withColumn("_part", _part(big.columns)).join(right, [*keys, "_part"]).drop("_part")

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courselake.llm.joins import spread_join
+from courselake.llm.joins import parts_of, spread_join
 from courselake.session import checkpoint_root
 
 MIN_LINES = 2
@@ -25,7 +25,7 @@ LONG_LINE = 200
 
 def _tied(suffixes: DataFrame) -> DataFrame:
     """The suffixes that share their rank (h1, h2), with ``later``: whether an earlier one has it."""
-    intervals = suffixes.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "at")).alias("first"))
+    intervals = suffixes.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "at")).alias("first"), parts_of(suffixes))
     joined = spread_join(suffixes, intervals.filter("n > 1").drop("n"), ["h1", "h2"])
     return joined.withColumn("later", F.struct("doc_id", "at") != F.col("first")).drop("first")
 

@@ -6,9 +6,10 @@
    as many bands as it takes to miss a link at the threshold once in 100,000.
 3. Links are confirmed in rounds, so a large group never gives all its pairs. A round
    compares each class of a bucket with one leader, then merges what is linked. Only buckets
-   that still hold several components go on. After two rounds, what is left of them is
-   compared in full across components, so no link that matters to a component is lost.
-4. A pair is tested by set sizes, then by the share of equal minima, then on the full sets.
+   that still hold several components go on, without the leader. After two rounds, what is
+   left of them is compared in blocks, so no link that matters to a component is lost.
+4. A leader's pair is tested by set sizes, then by the share of equal minima, then on the
+   full sets. Blocks are compared on the full sets, and return links instead of pairs.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselake.llm.components import connected_components
-from courselake.llm.joins import spread_join
+from courselake.llm.joins import parts_of, spread_join
 from courselake.llm.shingles import WordHasher, as_bytes, mixed, shingle_set, text_slices
 from courselake.session import checkpoint_root
 
@@ -31,6 +32,9 @@ ROWS_PER_BAND = 5
 MISSED = 1e-5
 LEADER_ROUNDS = 2
 
+#: Shingles of a block in the last comparison, which bounds a task's memory.
+BLOCK_SHINGLES = 1 << 16
+
 
 def band_count(percent: int, rows: int = ROWS_PER_BAND) -> int:
     """Bands for which two sets at the threshold share no band with probability MISSED at most."""
@@ -110,19 +114,52 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return full.filter(100 * shared >= percent * either).select("a", "b")
 
 
-def _across_components(live: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
-    """Similar pairs ``a, b`` of different components in a bucket; ``live`` has ``bucket, id, component``.
-
-    The largest component of a bucket is never compared with itself, and only
-    pairs with similar sketches leave the join.
+def _links_in_blocks(table: pa.Table, percent: int) -> pa.Table:
+    """Links ``a, b`` that join the components of two blocks of a bucket; once joined, components are not compared again."""
+    left, right = table["i"][0].as_py(), table["j"][0].as_py()
+    ids, component, block = (table[name].to_numpy() for name in ("id", "component", "block"))
+    component = component.copy()
+    shingles = table["shingles"].combine_chunks()
+    sizes = shingles.value_lengths().to_numpy().astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    names, codes = np.unique(shingles.flatten().to_numpy(), return_inverse=True)
+    held, links = np.zeros(len(names), bool), []
+    for row in range(len(ids) - 1):
+        others = np.arange(row + 1, len(ids))
+        apart = component[others] != component[row]
+        apart &= 100 * np.minimum(sizes[others], sizes[row]) >= percent * np.maximum(sizes[others], sizes[row])
+        if left != right:
+            apart &= block[others] != block[row]
+        if not apart.any():
+            continue
+        own = codes[starts[row] : starts[row] + sizes[row]]
+        held[own] = True
+        shared = np.add.reduceat(held[codes[starts[row + 1] :]], starts[row + 1 :] - starts[row + 1], dtype=np.int64)
+        held[own] = False
+        for other in others[apart & (100 * shared >= percent * (sizes[row] + sizes[others] - shared))]:
+            if component[other] != component[row]:
+                links.append((ids[row], ids[other]))
+                component[component == component[other]] = component[row]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def _across_components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that join components in a bucket; ``members`` has ``bucket, id, component``.
+
+    A bucket is cut into blocks of about BLOCK_SHINGLES shingles and each task
+    compares two of them on the full sets. A task returns fewer links than it has rows.
     """
-    by_component = live.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("k"))
-    largest = by_component.groupBy("bucket").agg(F.max(F.struct("k", "component"))["component"].alias("top"))
-    rows = spread_join(live, largest, ["bucket"]).join(sketched, "id")
-    left = rows.filter("component <> top").select("bucket", F.col("id").alias("a"), F.col("component").alias("a_in"), F.col("sketch").alias("a_sketch"))
-    right = rows.select("bucket", F.col("id").alias("b"), F.col("component").alias("b_in"), F.col("sketch").alias("b_sketch"))
-    apart = (left["bucket"] == right["bucket"]) & (F.col("a_in") != F.col("b_in"))
-    return left.join(right, apart & _similar("a_sketch", "b_sketch", percent)).select("a", "b")
+    rows = members.join(sets.select("id", F.size("shingles").alias("size")), "id")
+    split = rows.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"), parts_of(rows)
+    ).filter("low < high")
+    placed = (
+        spread_join(rows, split.select("bucket", "blocks", "_parts"), ["bucket"])
+        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("bucket", "id", "component", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    )
+    return placed.join(sets, "id").groupBy("bucket", "i", "j").applyInArrow(lambda t: _links_in_blocks(t, percent), "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
@@ -137,43 +174,37 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").filter("id IS NOT NULL")
     sketches = _sketches(docs, n_words, band_count(percent)).checkpoint()
-    classes = sketches.filter("set_id IS NOT NULL").groupBy("set_id").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).checkpoint()
+    many = sketches.select("id", "n_shingles", "set_id")
+    known = many.filter("set_id IS NOT NULL")
+    classes = known.groupBy("set_id").agg(F.min("id").alias("first"), parts_of(known)).checkpoint()
     heads = sketches.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
 
     keyed = heads.select("id", F.explode("bands").alias("bucket"))
-    shared = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
+    shared = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), parts_of(keyed)).filter("n > 1").drop("n")
     buckets = spread_join(keyed, shared, ["bucket"]).checkpoint()
     sets = _shingle_sets(docs.join(buckets.select("id").distinct(), "id", "left_semi"), n_words).checkpoint()
     sketched = sketches.select("id", F.struct("n_shingles", "minima").alias("sketch"))
-    links = None
-    members = buckets.withColumn("component", F.col("id"))
+    members, component = buckets.withColumn("component", F.col("id")), None
     for turn in range(LEADER_ROUNDS + 1):
-        # Buckets that hold several components, each with a leader: the smallest id, then any other.
-        order = F.col("id") if turn == 0 else F.xxhash64(F.lit(turn), "bucket", "id")
-        split = members.groupBy("bucket").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.struct(order.alias("o"), "id", "component")).alias("leader")
-        ).filter("low < high")
-        live = spread_join(members, split.select("bucket", "leader"), ["bucket"])
-        if turn < LEADER_ROUNDS:
-            pairs = live.filter("component <> leader.component").select(F.col("leader.id").alias("a"), F.col("id").alias("b"))
-        else:
-            pairs = _across_components(live.select("bucket", "id", "component"), sketched, percent)
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         if turn < LEADER_ROUNDS:
+            # Buckets that hold several components, each with a leader: the smallest id, then any other.
+            order = F.col("id") if turn == 0 else F.xxhash64(F.lit(turn), "bucket", "id")
+            split = members.groupBy("bucket").agg(
+                F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.struct(order.alias("o"), "id", "component")).alias("leader"), parts_of(members)
+            ).filter("low < high")
+            live = spread_join(members, split.select("bucket", "leader", "_parts"), ["bucket"]).filter("id <> leader.id").checkpoint()
+            pairs = live.filter("component <> leader.component").select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
             pairs = _of_both(pairs, sketched, "sketch").filter(_similar("a_sketch", "b_sketch", percent)).select("a", "b")
-        pairs = pairs.checkpoint()
-        if turn == LEADER_ROUNDS and pairs.isEmpty():
-            break
-        found = _confirmed(pairs, sets, percent)
-        links = (found if links is None else links.unionByName(found)).checkpoint()
+            found = _confirmed(pairs.checkpoint(), sets, percent)
+        else:
+            found = _across_components(members, sets, percent)
+        links = found if component is None else found.unionByName(component.select(F.col("id").alias("a"), F.col("component").alias("b")))
         component = connected_components(links)
-        members = buckets.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        # A leader has been compared with all of its bucket and can leave it.
+        members = live.select("bucket", "id").join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
-    heads_in = classes.select("set_id", "first")
-    if links is not None:
-        heads_in = heads_in.join(component.withColumnRenamed("id", "first"), "first", "left").select("set_id", F.coalesce("component", "first").alias("first"))
-    many = sketches.select("id", "n_shingles", "set_id")
-    grouped = spread_join(many.filter("set_id IS NOT NULL"), heads_in, ["set_id"]).select("id", "n_shingles", F.col("first").alias("component_id"))
+    heads_in = classes.join(component.withColumnRenamed("id", "first"), "first", "left").select("set_id", "_parts", F.coalesce("component", "first").alias("component_id"))
+    grouped = spread_join(known, heads_in, ["set_id"]).select("id", "n_shingles", "component_id")
     alone = many.filter("set_id IS NULL").select("id", "n_shingles", F.col("id").alias("component_id"))
     return grouped.unionByName(alone).withColumnRenamed("id", "doc_id")
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courselake.llm.joins import spread_join
+from courselake.llm.joins import parts_of, spread_join
 from courselake.llm.shingles import FACTOR, INVERSE, WordHasher, as_bytes, mixed, text_slices
 from courselake.session import checkpoint_root
 
@@ -88,12 +88,12 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     selected = docs.mapInArrow(select, "id bigint, n_words int, whole bigint, at array<int>, run array<bigint>").checkpoint()
     long = selected.filter(F.col("n_words") >= min_words).select("id", "n_words", "whole")
-    firsts = long.groupBy("whole", "n_words").agg(F.min("id").alias("first"))
+    firsts = long.groupBy("whole", "n_words").agg(F.min("id").alias("first"), parts_of(long))
     copies = spread_join(long, firsts, ["whole", "n_words"]).filter("id <> first").checkpoint()
 
     suffixes = selected.join(copies.select("id"), "id", "left_anti").select("id", F.explode(F.arrays_zip("at", "run")).alias("s")).select("id", "s.at", "s.run")
-    neighbours = suffixes.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "at")).alias("first")).filter("n > 1")
-    matches = spread_join(suffixes, neighbours.select("run", "first"), ["run"]).filter("id <> first.id")
+    neighbours = suffixes.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "at")).alias("first"), parts_of(suffixes)).filter("n > 1")
+    matches = spread_join(suffixes, neighbours.drop("n"), ["run"]).filter("id <> first.id")
     pairs = (
         matches.groupBy("id", F.col("first.id").alias("other"))
         .agg(F.sort_array(F.collect_list(F.struct((F.col("at") - F.col("first.at")).alias("shift"), "at"))).alias("seeds"))

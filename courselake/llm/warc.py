@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition, IsNotNull
 
-from courselake.llm.joins import spread_join
+from courselake.llm.joins import parts_of, spread_join
 from courselake.session import checkpoint_root
 
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -57,7 +57,7 @@ def revisits(pages: DataFrame) -> DataFrame:
     ``pages`` has ``page_id, digest``. The earlier page is the one with the
     smallest id. A digest shared by very many pages is joined in parts.
     """
-    first = pages.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("_n"))
+    first = pages.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("_n"), parts_of(pages))
     return spread_join(pages, first.filter("_n > 1").drop("_n"), ["digest"]).filter("page_id > refers_to").select("page_id", "refers_to")
 
 
