@@ -23,6 +23,7 @@ from courselake.operators import (
     student_population,
 )
 from courselake.plans import analytics as A
+from courselake.plans import integrity
 from courselake.plans import clickstream as C
 from courselake.plans import models as M
 from courselake.plans import requests as R
@@ -46,6 +47,7 @@ from courselake import streaming as S
 
 EXTRACT_FROM = "2026-02-01"
 EXTRACT_TO = "2026-03-31"
+RESEARCH_GROUP = "reading-lab%"
 
 
 def _t(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
@@ -71,7 +73,7 @@ def assignment_submissions_scores(spark: SparkSession, root: str) -> DataFrame:
 def user_course_scores(spark: SparkSession, root: str) -> DataFrame:
     """Course scores of active student enrollments, stored sorted by course."""
     lms = _t(spark, root, "enrollment_dim", "course_score_fact", "user_dim", "course_dim")
-    return materialize(sorted_layout(A.user_course_scores(lms), ["course_id"]), "user_course_scores")
+    return materialize(sorted_layout(A.user_course_scores(lms), ["course_id", "user_id"]), "user_course_scores")
 
 
 def page_views_zscore(spark: SparkSession, root: str) -> DataFrame:
@@ -239,6 +241,33 @@ def pseudonymize_requests(spark: SparkSession, root: str) -> DataFrame:
     return R.pseudonymize_requests(t["requests"], t["user_dim"], t["course_dim"])
 
 
+def course_time_on_task(spark: SparkSession, root: str) -> DataFrame:
+    """Requests and estimated active time of each user in each course."""
+    return R.course_time_on_task(read_table(spark, root, "requests"))
+
+
+def _research_members(tables: dict[str, DataFrame], research_group: str) -> DataFrame:
+    access = RS.research_data_access_dict(tables["data_access_dict"], research_group)
+    return RS.research_user_enrollments(tables["users"], RS.research_courses(tables["courses"], access))
+
+
+def research_activities(spark: SparkSession, root: str, research_group: str = RESEARCH_GROUP) -> DataFrame:
+    """Member activities in the courses granted to a research group, with both people as pseudonyms."""
+    t = _t(spark, root, "data_access_dict", "courses", "users", "activities")
+    return RS.research_activities(t["activities"], _research_members(t, research_group))
+
+
+def research_mixpanel_events(spark: SparkSession, root: str, research_group: str = RESEARCH_GROUP) -> DataFrame:
+    """Clickstream events of members of the courses granted to a research group, with users as pseudonyms."""
+    t = _t(spark, root, "data_access_dict", "courses", "users", "clickstream_raw")
+    return RS.research_mixpanel_events(t["clickstream_raw"], _research_members(t, research_group))
+
+
+def snapshot_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """How many rows of each snapshot table point to nothing, per link to another table."""
+    return integrity.snapshot_integrity(_t(spark, root, *integrity.LINKED_TABLES))
+
+
 def dedupe_requests(spark: SparkSession, root: str) -> DataFrame:
     """The request log with repeated deliveries removed: one row per request id."""
     return R.dedupe_requests(read_table(spark, root, "requests"))

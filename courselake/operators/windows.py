@@ -90,19 +90,7 @@ def group_zscore(
     return joined.select(*keys, *rest, "mean", "stddev").withColumn("zscore", z)
 
 
-BUCKET_GAPS = 8
-
-
-def session_summaries(
-    events: DataFrame,
-    key: str,
-    ts: str,
-    gap_seconds: int = 1800,
-    distinct: tuple[str, ...] = (),
-    bucket_seconds: int | None = None,
-    hot_key_events: int | None = None,
-    hot_bucket_seconds: int | None = None,
-) -> DataFrame:
+def session_summaries(events: DataFrame, key: str, ts: str, gap_seconds: int = 1800, distinct: tuple[str, ...] = ()) -> DataFrame:
     """Cut each key's events into sessions and summarise each session.
 
     Events of a key are ordered by time; a session starts at the first event
@@ -112,93 +100,41 @@ def session_summaries(
     session_end, n_events`` and, for each column ``c`` in ``distinct``,
     ``n_distinct_c`` (distinct non-null values).
 
-    Events are ordered inside (key, time bucket) partitions, so a key with
-    years of events is spread over many tasks:
-
-    1. Buckets are ``bucket_seconds`` long, by default eight gaps (four hours
-       for a 30-minute gap), so one task holds at most a few hours of one
-       key's events. With ``hot_key_events`` set, a key with more events than
-       that (a shared or automated account) gets buckets of
-       ``hot_bucket_seconds`` (by default two gaps) instead; the hot keys are
-       found by one extra count per key and broadcast, and there are at most
-       (rows / ``hot_key_events``) of them.
-    2. Events in the last ``gap_seconds`` of a bucket are also copied, as
-       ghosts, into the next bucket, so every event's predecessor within the
-       gap is in its own partition. That copies about gap / bucket of the
-       rows (one in eight by default).
-    3. Inside each (key, bucket), a window marks session starts and gives each
-       event the start time of its session so far in the bucket (null for
-       events continuing a session from an earlier bucket).
-    4. Events are reduced to one piece per (key, bucket, local start).
-    5. A continuing piece belongs to the latest session started in an earlier
-       piece of its key, found by a running window over the key's pieces.
-
-    After step 4 a key has at most (time span / gap) sessions plus one piece
-    per bucket however many events it has, so the per-key steps are bounded
-    by the time the data covers, not by its volume.
+    Two events in one time bin as wide as the gap always share a session. So
+    events are first reduced to their (key, bin), before any shuffle, and only
+    the bins are put in order: a key has at most (time span / gap) of them,
+    however many events it has.
     """
-    bucket_seconds = bucket_seconds or BUCKET_GAPS * gap_seconds
-    hot_seconds = hot_bucket_seconds or 2 * gap_seconds
-    if not (0 < gap_seconds < bucket_seconds and gap_seconds < hot_seconds):
-        raise ValueError("gap_seconds must be positive and shorter than every bucket")
-    gap_us = F.lit(gap_seconds * 1_000_000)
+    if gap_seconds <= 0:
+        raise ValueError("gap_seconds must be positive")
+    gap = gap_seconds * 1_000_000
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    t_us = F.timestamp_diff("MICROSECOND", epoch, F.col(ts).cast("timestamp_ntz"))
-    known = events.filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
-    rows = known.select(key, ts, *distinct).withColumn("_t", t_us)
-
-    width = F.lit(bucket_seconds * 1_000_000)
-    if hot_key_events is not None:
-        hot = (
-            known.groupBy(key)
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .filter(F.col("_n") > F.lit(hot_key_events))
-            .select(key, F.lit(True).alias("_hot"))
-        )
-        rows = rows.join(F.broadcast(hot), key, "left")
-        width = F.when(F.col("_hot"), F.lit(hot_seconds * 1_000_000)).otherwise(width)
-    rows = rows.withColumn("_w", width.cast("long")).withColumn("_b", F.floor(F.col("_t") / F.col("_w")).cast("long"))
-    near_end = F.col("_t") >= (F.col("_b") + 1) * F.col("_w") - gap_us
-    copies = F.when(near_end, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
-    rows = rows.withColumn("_ghost", F.explode(copies)).withColumn("_b", F.col("_b") + F.col("_ghost").cast("long"))
-
-    order = Window.partitionBy(key, "_b").orderBy("_t")
-    prev = F.lag("_t").over(order)
-    rows = rows.withColumn("_start", ~F.col("_ghost") & (prev.isNull() | (F.col("_t") - prev > gap_us)))
-    # Starts only grow with time, so the running maximum over a RANGE frame
-    # (all peers with the same time included) is the latest start so far.
-    so_far = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_local", F.max(F.when(F.col("_start"), F.col("_t"))).over(so_far))
-
-    # Each event is counted once per ``distinct`` column, as (column, value)
-    # text, so every later step is a fixed-width hash aggregate.
+
+    def micros(column: str) -> Column:
+        return F.timestamp_diff("MICROSECOND", epoch, F.col(column).cast("timestamp_ntz"))
+
+    # Each event is counted once per ``distinct`` column, as (column, value) text.
     names = list(distinct) or [None]
-    melt = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("_dn"), (F.col(c).cast("string") if c else F.lit(None).cast("string")).alias("_dv")) for c in names])
-    )
+    values = F.array(*[F.struct(F.lit(c).cast("string").alias("_dn"), (F.col(c) if c else F.lit(None)).cast("string").alias("_dv")) for c in names])
+    known = events.filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
     pieces = (
-        rows.filter(~F.col("_ghost"))
-        .select(key, ts, "_b", "_local", melt.alias("_d"))
-        .groupBy(key, "_b", "_local", F.col("_d._dn").alias("_dn"), F.col("_d._dv").alias("_dv"))
-        .agg(F.min(ts).alias("_first_ts"), F.max(ts).alias("_last_ts"), F.count(F.lit(1)).alias("_n"))
-    )
-    # A continuing piece (null local start) belongs to the latest session
-    # started in an earlier piece of its key. The window runs over a key's
-    # pieces: at most (span / gap) sessions plus one piece per bucket, each
-    # times its distinct values.
-    earlier = Window.partitionBy(key).orderBy(F.col("_b"), F.col("_local").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1
+        known.select(key, F.col(ts).alias("_ts"), F.floor(micros(ts) / gap).alias("_bin"), F.inline(values))
+        .groupBy(key, "_bin", "_dn", "_dv")
+        .agg(F.min("_ts").alias("_first"), F.max("_ts").alias("_last"), F.count(F.lit(1)).alias("_n"))
     )
-    pieces = pieces.withColumn("_session", F.coalesce(F.col("_local"), F.last("_local", ignorenulls=True).over(earlier)))
-    values = pieces.groupBy(key, "_session", "_dn", "_dv").agg(
-        F.min("_first_ts").alias("_first_ts"), F.max("_last_ts").alias("_last_ts"), F.sum("_n").alias("_n")
+    order = Window.partitionBy(key).orderBy("_bin")
+    bins = pieces.groupBy(key, "_bin").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last")).withColumn("_before", F.lag("_last").over(order))
+    starts = F.col("_before").isNull() | (micros("_first") - micros("_before") > gap)
+    bins = bins.select(key, "_bin", F.max(F.when(starts, F.col("_bin"))).over(order).alias("_session"))
+    per_value = pieces.join(bins, [key, "_bin"]).groupBy(key, "_session", "_dn", "_dv").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_n").alias("_n")
     )
     first = F.col("_dn").eqNullSafe(F.lit(names[0]))
-    return values.groupBy(key, "_session").agg(
-        F.min("_first_ts").alias("session_start"),
-        F.max("_last_ts").alias("session_end"),
-        F.sum(F.when(first, F.col("_n"))).cast("long").alias("n_events"),
-        *[F.count(F.when(F.col("_dn") == F.lit(c), F.col("_dv"))).cast("long").alias(f"n_distinct_{c}") for c in distinct],
+    return per_value.groupBy(key, "_session").agg(
+        F.min("_first").alias("session_start"),
+        F.max("_last").alias("session_end"),
+        F.sum(F.when(first, F.col("_n"))).alias("n_events"),
+        *[F.count(F.when(F.col("_dn") == c, F.col("_dv"))).alias(f"n_distinct_{c}") for c in distinct],
     ).drop("_session")
 
 

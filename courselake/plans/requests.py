@@ -9,7 +9,7 @@ pushes a group limit below the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courselake.functions import is_page_view, pseudonymize
@@ -78,6 +78,28 @@ def request_sessions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
     )
 
 
+def course_time_on_task(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Requests and active seconds of each user in each course, from the gaps between the user's requests.
+
+    A gap of at most ``gap_seconds`` is credited to the course of the request it
+    starts with: the smallest course id, if several requests share that time.
+    Repeated deliveries of a request count once. A user's next request is looked
+    for within bins as long as the gap, or else is the first of the next bin, so
+    no task orders all requests of a busy account.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    gap = gap_seconds * 1_000_000
+    known = requests.select("id", "user_id", "course_id", "timestamp").filter("user_id IS NOT NULL AND timestamp IS NOT NULL").dropDuplicates(["id"])
+    counted = known.groupBy("user_id", F.timestamp_diff("MICROSECOND", epoch, F.col("timestamp")).alias("t"), "course_id").agg(F.count(F.lit(1)).alias("n"))
+    times = counted.groupBy("user_id", "t").agg(F.min("course_id").alias("course_id")).withColumn("bin", F.floor(F.col("t") / gap))
+    following = times.groupBy("user_id", (F.floor(F.col("t") / gap) - 1).alias("bin")).agg(F.min("t").alias("later"))
+    own = F.lead("t").over(Window.partitionBy("user_id", "bin").orderBy("t"))
+    pause = F.coalesce("own", "later") - F.col("t")
+    gaps = times.withColumn("own", own).join(following, ["user_id", "bin"], "left").select("user_id", "course_id", F.when(pause <= gap, pause).alias("active"), F.lit(0).alias("n"))
+    both = gaps.unionByName(counted.select("user_id", "course_id", F.lit(0).alias("active"), "n")).filter("course_id IS NOT NULL")
+    return both.groupBy("user_id", "course_id").agg(F.sum("n").alias("request_count"), (F.coalesce(F.sum("active"), F.lit(0)) / 1e6).alias("active_seconds"))
+
+
 def pseudonymize_requests(requests: DataFrame, user_dim: DataFrame, course_dim: DataFrame, salt: str | None = None) -> DataFrame:
     """Research copy of requests: user replaced by an MD5 pseudonym, network identifiers dropped."""
     users = user_dim.select(F.col("id").alias("user_id"), pseudonymize(F.col("canvas_id"), salt).alias("hashed_user_id"))
@@ -208,3 +230,13 @@ WHERE reason IS NOT NULL
 DEDUPE_REQUESTS_SQL = "SELECT DISTINCT * FROM requests"
 
 REQUESTS_UNCHANGED_SQL = "SELECT * FROM requests"
+
+COURSE_TIME_ON_TASK_SQL = """
+WITH known AS (SELECT DISTINCT id, user_id, course_id, "timestamp" AS ts FROM requests WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL),
+times AS (SELECT user_id, ts, min(course_id) AS course_id FROM known GROUP BY user_id, ts),
+gaps AS (SELECT *, date_diff('microsecond', ts, lead(ts) OVER (PARTITION BY user_id ORDER BY ts)) AS us FROM times),
+active AS (SELECT user_id, course_id, sum(us) AS us FROM gaps WHERE us <= 1800000000 GROUP BY user_id, course_id)
+SELECT k.user_id, k.course_id, count(*) AS request_count, coalesce(any_value(a.us), 0) / 1e6 AS active_seconds
+FROM known k LEFT JOIN active a ON a.user_id = k.user_id AND a.course_id = k.course_id
+WHERE k.course_id IS NOT NULL GROUP BY k.user_id, k.course_id
+"""

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from courselake.functions import build_link, flag_to_int, pseudonymize
 from courselake.operators import asset_reuse_counts, whiteboard_asset_counts
-from courselake.plans.clickstream import parse_clickstream
+from courselake.plans.clickstream import FLATTEN_CLICKSTREAM_SQL, parse_clickstream
 
 TIMES = ("created_at", "updated_at")
 COURSE = ("canvas_course_id", "canvas_course_name")
@@ -486,3 +486,24 @@ __all__ = [
     "research_whiteboard_members",
     "research_whiteboards",
 ]
+
+
+_MEMBERS_SQL = """
+SELECT u.id, u.course_id, md5(CAST(u.canvas_user_id AS VARCHAR)) AS hashed_user_id, c.canvas_course_id, c.name AS canvas_course_name
+FROM users u JOIN courses c ON c.id = u.course_id
+WHERE c.canvas_course_id IN (SELECT canvas_course_id FROM data_access_dict WHERE research_group LIKE 'reading-lab%')
+"""
+
+RESEARCH_ACTIVITIES_SQL = f"""
+WITH members AS ({_MEMBERS_SQL})
+SELECT a.id, a.type, a.object_id, a.object_type, a.metadata, a.created_at, a.updated_at, a.asset_id, m.canvas_course_id,
+       m.canvas_course_name, m.hashed_user_id, (SELECT hashed_user_id FROM members x WHERE x.id = a.actor_id) AS hashed_actor_id, a.reciprocal_id
+FROM activities a JOIN members m ON m.id = a.user_id AND m.course_id = a.course_id
+"""
+
+RESEARCH_MIXPANEL_EVENTS_SQL = f"""
+WITH members AS ({_MEMBERS_SQL}), flat AS ({FLATTEN_CLICKSTREAM_SQL})
+SELECT f.event, m.hashed_user_id, m.canvas_course_id, m.canvas_course_name, f.created_at, f.asset_id, f.comment_id AS asset_comment_id,
+       f.whiteboard_id, f.whiteboard_element_id, f.event_properties
+FROM flat f JOIN members m ON CAST(m.id AS VARCHAR) = f.distinct_id
+"""

@@ -11,7 +11,7 @@ import pandas as pd
 SNAPSHOT = (
     "course_dim", "user_dim", "pseudonym_dim", "enrollment_dim", "course_score_fact", "assignment_dim",
     "submission_dim", "submission_fact", "assignment_override_dim", "assignment_override_user_rollup_fact",
-    "requests", "clickstream_raw",
+    "requests", "clickstream_raw", "data_access_dict", "courses", "users", "activities",
 )
 
 

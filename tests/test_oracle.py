@@ -8,7 +8,9 @@ import pytest
 from courselake import jobs, streaming
 from courselake.plans import analytics as A
 from courselake.plans import clickstream as C
+from courselake.plans import integrity
 from courselake.plans import requests as R
+from courselake.plans import research as RS
 
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_root
@@ -28,6 +30,10 @@ CASES = {
     "course_daily_page_views": (jobs.course_daily_page_views, R.COURSE_DAILY_PAGE_VIEWS_SQL),
     "top_course_pages": (jobs.top_course_pages, R.TOP_COURSE_PAGES_SQL),
     "request_sessions": (jobs.request_sessions, R.REQUEST_SESSIONS_SQL),
+    "course_time_on_task": (jobs.course_time_on_task, R.COURSE_TIME_ON_TASK_SQL),
+    "research_activities": (jobs.research_activities, RS.RESEARCH_ACTIVITIES_SQL),
+    "research_mixpanel_events": (jobs.research_mixpanel_events, RS.RESEARCH_MIXPANEL_EVENTS_SQL),
+    "snapshot_integrity": (jobs.snapshot_integrity, integrity.SNAPSHOT_INTEGRITY_SQL),
     "pseudonymize_requests": (jobs.pseudonymize_requests, R.PSEUDONYMIZE_REQUESTS_SQL),
     "hourly_course_activity_stream": (jobs.hourly_course_activity_stream, streaming.HOURLY_COURSE_ACTIVITY_SQL),
     "inactive_students": (jobs.inactive_students, A.INACTIVE_STUDENTS_SQL),

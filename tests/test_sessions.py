@@ -50,17 +50,15 @@ def test_sessions_match_brute_force(spark):
     assert len(got) == len(session_summaries(df, "k", "t", 1800, distinct=("c",)).collect())
 
 
-def test_small_buckets_give_the_same_sessions(spark):
+def test_sessions_without_distinct_columns(spark):
     base = dt.datetime(2026, 3, 1)
     rows = [(1, base + dt.timedelta(minutes=m), None) for m in (0, 20, 50, 70, 200, 230, 231, 500)]
     df = spark.createDataFrame(rows, "k long, t timestamp_ntz, c long")
-    a = {tuple(r) for r in session_summaries(df, "k", "t", 1800, bucket_seconds=3600).collect()}
-    b = {tuple(r) for r in session_summaries(df, "k", "t", 1800).collect()}
-    assert a == b
+    a = {tuple(r) for r in session_summaries(df, "k", "t", 1800).collect()}
     assert {(r[1], r[3]) for r in a} == {(base, 4), (base + dt.timedelta(minutes=200), 3), (base + dt.timedelta(minutes=500), 1)}
 
 
-def test_hot_keys_with_fine_buckets_give_the_same_sessions(spark):
+def test_sessions_of_a_busy_account_match_brute_force(spark):
     rng = random.Random(3)
     base = dt.datetime(2026, 2, 1)
     rows = []
@@ -75,8 +73,8 @@ def test_hot_keys_with_fine_buckets_give_the_same_sessions(spark):
             t = t + dt.timedelta(seconds=rng.choice([30, 1801, 50000]))
             rows.append((key, t, 1))
     df = spark.createDataFrame(rows, "k long, t timestamp_ntz, c long")
-    expected = brute_force(rows, 1800)
-    for hot_bucket in (3601, 7200, 86000):
-        got = session_summaries(df, "k", "t", 1800, distinct=("c",), hot_key_events=100, hot_bucket_seconds=hot_bucket).collect()
+    for gap in (59, 1800, 3601):
+        expected = brute_force(rows, gap)
+        got = session_summaries(df, "k", "t", gap, distinct=("c",)).collect()
         assert {tuple(r) for r in got} == expected
         assert len(got) == len(expected)
