@@ -5,6 +5,10 @@ whose next eight words hash lowest. Equal text selects equal positions, so any s
 of 50 words has a kept suffix within its first 16 words, followed by 35 more that are equal.
 Suffixes are ordered by the hash of those 35 words, which brings equal ones together; each is
 compared with the first of its neighbours, and the match is extended word by word to both sides.
+
+Where three or more suffixes are neighbours, one may share 50 words with a later neighbour but
+fewer with the first. The 50-word windows around it that the first neighbour lacks are therefore
+brought together by their own hash, and each is matched with the first document that has it.
 """
 
 from __future__ import annotations
@@ -34,25 +38,53 @@ def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mixed((running[n:] - running[:-n]) * np.cumprod(down, dtype=np.uint64))
 
 
-def minimisers(words: np.ndarray, prefix: int, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the kept suffixes that have ``prefix`` words, and those words' hashes; the first position per hash."""
-    if len(words) < prefix:
+def kept_suffixes(words: np.ndarray, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the kept suffixes and the hashes of the words that they are ordered by.
+
+    Of suffixes that stand in equal passages, with equal words around them, only the first is kept.
+    """
+    if len(words) < min_words:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    prefix, margin = min_words - WINDOW + 1, WINDOW - 1
     order = run_hashes(words, GRAM)[: len(words) - prefix + 1]
-    span = min(window, len(order))
-    picked = np.lib.stride_tricks.sliding_window_view(order, span).argmin(axis=1) + np.arange(len(order) - span + 1)
-    positions = np.unique(picked)
-    hashes, first = np.unique(run_hashes(words, prefix)[positions], return_index=True)
-    return positions[first], hashes
-
-
-def _extended(a: np.ndarray, i: int, b: np.ndarray, j: int) -> tuple[int, int]:
-    """How many words before and from ``a[i]`` on equal those around ``b[j]``."""
-    back, ahead = min(i, j), min(len(a) - i, len(b) - j)
-    differs = np.flatnonzero(a[i - back : i][::-1] != b[j - back : j][::-1])
-    left = int(differs[0]) if len(differs) else back
-    differs = np.flatnonzero(a[i : i + ahead] != b[j : j + ahead])
-    return left, int(differs[0]) if len(differs) else ahead
+    picked = np.lib.stride_tricks.sliding_window_view(order, WINDOW).argmin(axis=1) + np.arange(len(order) - WINDOW + 1)
+    at = np.unique(picked)
+    runs, margins = run_hashes(words, prefix)[at], run_hashes(words, margin)
+    before = np.where(at >= margin, margins[np.maximum(at - margin, 0)], at.astype(np.uint64))
+    after = np.where(at + min_words <= len(words), margins[np.minimum(at + prefix, len(margins) - 1)], at.astype(np.uint64))
+    _, first = np.unique(mixed(mixed(runs + before * np.uint64(FACTOR)) + after), return_index=True)
+    first.sort()
+    return at[first], runs[first]
+
+
+def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words ``a`` and ``b`` have in common from their start on."""
+    most, done, step = min(len(a), len(b)), 0, 64
+    while done < most:
+        end = min(most, done + step)
+        differs = np.flatnonzero(a[done:end] != b[done:end])
+        if len(differs):
+            return done + int(differs[0])
+        done, step = end, 2 * step
+    return most
+
+
+def _compared(a: np.ndarray, b: np.ndarray | None, seeds: list[tuple[int, int, bool]], min_words: int) -> tuple[list, np.ndarray]:
+    """Passages of ``a`` that ``b`` has too, as (start, end, start in ``b``), and the windows around crowded seeds outside them.
+
+    A seed is (shift, position in ``a``, crowded), in order. Without ``b`` nothing is compared.
+    """
+    spans, missing, diagonal, start, end = [], [], None, 0, 0
+    for shift, at, crowded in seeds:
+        if b is not None and (shift != diagonal or at >= end):
+            diagonal = shift
+            start, end = at - _agreeing(a[:at][::-1], b[: at - shift][::-1]), at + _agreeing(a[at:], b[at - shift :])
+            if end - start >= min_words:
+                spans.append((start, end, start - shift))
+        if crowded:
+            windows = np.arange(max(0, at - WINDOW + 1), min(at, len(a) - min_words) + 1)
+            missing.append(windows[(windows < start) | (windows + min_words > end)])
+    return sorted(spans), np.unique(np.concatenate(missing)) if missing else np.zeros(0, np.int64)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -63,18 +95,18 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     ``start`` and ``end`` count words from 0. ``first_doc_id`` is the smallest id
     with that text. Documents with equal words throughout are one class: the
     others refer to the first as a whole, and only the first is compared with
-    the rest of the corpus. Repetition within one document is not reported.
+    the rest of the corpus. Repetition within one document is not reported, and a
+    passage that a document holds several times in equal surroundings is reported once.
     Null texts and shorter ones have no passages. Rows with a null id are left out.
     """
     checkpoint_root(docs.sparkSession)
-    prefix = min_words - WINDOW + 1
     docs = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").filter("id IS NOT NULL")
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in text_slices(batches):
             words = hasher(as_bytes(batch["text"]))
-            kept = [minimisers(w, prefix) for w in words]
+            kept = [kept_suffixes(w, min_words) for w in words]
             bounds = pa.array(np.append(0, np.cumsum([len(p) for p, _ in kept])), pa.int32())
             yield pa.RecordBatch.from_pydict(
                 {
@@ -93,12 +125,25 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     suffixes = selected.join(copies.select("id"), "id", "left_anti").select("id", F.explode(F.arrays_zip("at", "run")).alias("s")).select("id", "s.at", "s.run")
     neighbours = suffixes.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "at")).alias("first"), parts_of(suffixes)).filter("n > 1")
-    matches = spread_join(suffixes, neighbours.drop("n"), ["run"]).filter("id <> first.id")
-    pairs = (
-        matches.groupBy("id", F.col("first.id").alias("other"))
-        .agg(F.sort_array(F.collect_list(F.struct((F.col("at") - F.col("first.at")).alias("shift"), "at"))).alias("seeds"))
-        .checkpoint()
-    )
+    matches = spread_join(suffixes, neighbours, ["run"]).withColumn("crowded", F.col("n") > 2)
+    compared = _compare(docs, matches.filter("id <> first.id OR (crowded AND at <> first.at)"), min_words).checkpoint()
+
+    windows = compared.filter("window IS NOT NULL").select(F.col("doc_id").alias("id"), F.col("start").alias("at"), "window")
+    holders = windows.groupBy("window").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last"), parts_of(windows)).filter("last > first.id")
+    later = spread_join(windows, holders.drop("last"), ["window"]).filter("id <> first.id").withColumn("crowded", F.lit(False))
+    found = compared.unionByName(_compare(docs, later, min_words)).filter("window IS NULL").drop("window").distinct()
+    whole = copies.select(F.col("id").alias("doc_id"), F.lit(0).alias("start"), F.col("n_words").alias("end"), F.col("first").alias("first_doc_id"), F.lit(0).alias("first_start"))
+    return found.unionByName(whole)
+
+
+def _compare(docs: DataFrame, matches: DataFrame, min_words: int) -> DataFrame:
+    """Extends ``matches`` (``id, at, first, crowded``) in the texts.
+
+    Returns the passages found and, with their hash in ``window``, the windows
+    around crowded matches that ``first`` lacks.
+    """
+    seed = F.struct((F.col("at") - F.col("first.at")).alias("shift"), "at", "crowded")
+    pairs = matches.groupBy("id", F.col("first.id").alias("other")).agg(F.sort_array(F.collect_list(seed)).alias("seeds")).checkpoint()
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -106,30 +151,25 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             words = [(w >> np.uint64(32)).astype(np.uint32).view(np.int32) for w in hasher(as_bytes(batch["text"]))]
             yield pa.RecordBatch.from_pydict({"id": batch["id"], "words": pa.array(words, pa.list_(pa.int32()))})
 
-    needed = pairs.select("id").unionByName(pairs.select(F.col("other").alias("id"))).distinct()
-    words = docs.join(needed, "id", "left_semi").mapInArrow(hashed, "id bigint, words array<int>")
-    both = pairs.join(words, "id").join(words.select(F.col("id").alias("other"), F.col("words").alias("other_words")), "other")
-
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for row in range(batch.num_rows):
                 a, b = (batch[name][row].values.to_numpy() for name in ("words", "other_words"))
-                spans, reached = [], (None, 0)
-                for shift, at in (seed.values() for seed in batch["seeds"][row].as_py()):
-                    if reached[0] == shift and at < reached[1]:
-                        continue  # inside the match before it on the same diagonal
-                    left, right = _extended(a, at, b, at - shift)
-                    reached = shift, at + right
-                    if left + right >= min_words:
-                        spans.append((at - left, at + right, at - shift - left))
-                found += [(batch["id"][row].as_py(), start, end, batch["other"][row].as_py(), first) for start, end, first in sorted(spans)]
-            columns = zip(*found) if found else [()] * 5
-            names = ("doc_id", "start", "end", "first_doc_id", "first_start")
-            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32())
+                doc, other = batch["id"][row].as_py(), batch["other"][row].as_py()
+                seeds = [tuple(seed.values()) for seed in batch["seeds"][row].as_py()]
+                spans, missing = _compared(a, None if doc == other else b, seeds, min_words)
+                found += [(doc, start, end, other, first, None) for start, end, first in spans]
+                if len(missing):
+                    hashes = run_hashes(a.view(np.uint32).astype(np.uint64), min_words)[missing].view(np.int64)
+                    found += [(doc, start, None, None, None, window) for start, window in zip(missing.tolist(), hashes.tolist())]
+            columns = zip(*found) if found else [()] * 6
+            names = ("doc_id", "start", "end", "first_doc_id", "first_start", "window")
+            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int64())
             yield pa.RecordBatch.from_pydict({n: pa.array(c, k) for n, c, k in zip(names, columns, kinds)})
 
-    schema = "doc_id bigint, start int, end int, first_doc_id bigint, first_start int"
-    found = both.select("id", "other", "seeds", "words", "other_words").mapInArrow(extend, schema)
-    whole = copies.select(F.col("id").alias("doc_id"), F.lit(0).alias("start"), F.col("n_words").alias("end"), F.col("first").alias("first_doc_id"), F.lit(0).alias("first_start"))
-    return found.unionByName(whole)
+    needed = pairs.select("id").unionByName(pairs.select(F.col("other").alias("id"))).distinct()
+    words = docs.join(needed, "id", "left_semi").mapInArrow(hashed, "id bigint, words array<int>")
+    both = pairs.join(words, "id").join(words.select(F.col("id").alias("other"), F.col("words").alias("other_words")), "other")
+    schema = "doc_id bigint, start int, end int, first_doc_id bigint, first_start int, window bigint"
+    return both.select("id", "other", "seeds", "words", "other_words").mapInArrow(extend, schema)

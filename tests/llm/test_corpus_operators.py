@@ -111,6 +111,28 @@ def test_passages_are_found_with_their_first_document(spark):
     assert found == {(3, 0, 60, 1, 30), (4, 0, 80, 0, 0)}
 
 
+def test_every_document_with_a_repeated_passage_is_found(spark):
+    """Shared text around a common core: neighbours agree on too few words with the first document, but on 50 with others."""
+    rng, texts = random.Random(11), [None, "", "w " * 400, "w " * 70]
+    core, left, right = (made_up(n, seed).split() for n, seed in ((36, 7), (20, 8), (20, 9)))
+    for i in range(60):
+        before, after = rng.randint(0, 20), rng.randint(0, 20)
+        shared = [*left[20 - before :], *core, *right[:after]]
+        texts.append(" ".join([made_up(20, 100 + i), *core, made_up(25, 200 + i), *shared, made_up(20, 300 + i)]))
+    first, expected = {}, set()
+    for i, words in enumerate(map(words_of, texts)):
+        for at in range(len(words) - 49):
+            if first.setdefault(tuple(words[at : at + 50]), i) != i:
+                expected.add((i, at, first[tuple(words[at : at + 50])]))
+    found = passages.repeated_passages(documents(spark, texts)).collect()
+    for row in found:
+        same = slice(row["first_start"], row["first_start"] + row["end"] - row["start"])
+        assert words_of(texts[row["doc_id"]])[row["start"] : row["end"]] == words_of(texts[row["first_doc_id"]])[same]
+    assert {i for i, _, _ in expected} == {r["doc_id"] for r in found}
+    plain = {(i, at) for i, at, _ in expected if i > 3}
+    assert plain == {(r["doc_id"], at) for r in found if r["doc_id"] > 3 for at in range(r["start"], r["end"] - 49)}
+
+
 def test_mix_meets_each_budget_and_repeats(spark):
     docs = documents(spark, [None, ""] + [made_up(5 + i % 40, i) for i in range(600)])
     plan = mixing.mix_plan(docs).collect()
