@@ -9,8 +9,10 @@ checkpoints under the session's checkpoint folder (see ``courselake.session``).
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ from courselake.plans import clickstream as C
 from courselake.plans import models as M
 from courselake.plans import requests as R
 from courselake.plans import research as RS
-from courselake.schemas import REQUEST_COLUMNS, schema
+from courselake.schemas import schema
 from courselake.session import checkpoint_root, lake_path, work_path
 from courselake.sources import catalog as catalog_ops
 from courselake.sources.sinks import export_table as _export_table
@@ -39,6 +41,7 @@ from courselake.sources.sinks import (
     materialize,
     materialize_split,
     partition_by_day,
+    read_day_partitions,
     sorted_layout,
     write_text,
 )
@@ -263,6 +266,32 @@ def research_mixpanel_events(spark: SparkSession, root: str, research_group: str
     return RS.research_mixpanel_events(t["clickstream_raw"], _research_members(t, research_group))
 
 
+def research_extracts(spark: SparkSession, root: str, research_group: str = RESEARCH_GROUP, date: str | None = None) -> DataFrame:
+    """Export what a research group may see of courses, members, clickstream and activities; return each table's row count.
+
+    The tables go to one folder each under the group and ``date`` (by default
+    today). ``research_export`` writes the larger bundle of a lake that also
+    has assets, boards, forums and conversations.
+    """
+    t = _t(spark, root, "data_access_dict", "courses", "users", "activities", "clickstream_raw")
+    members = _research_members(t, research_group)
+    extracts = {
+        "courses": RS.research_courses(t["courses"], RS.research_data_access_dict(t["data_access_dict"], research_group)),
+        "users": RS.research_tool_users(members),
+        "mixpanel_events": RS.research_mixpanel_events(t["clickstream_raw"], members),
+        "activities": RS.research_activities(t["activities"], members),
+    }
+    day = date or dt.datetime.now(dt.timezone.utc).date().isoformat()
+    export_bundle(extracts, lake_path(spark, "research"), _group_folder(research_group), day)
+    counts = [rows.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name, rows in extracts.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def _group_folder(research_group: str) -> str:
+    """The pattern of a research group without its wildcards."""
+    return research_group.replace("%", "").replace("_", "").strip("-") or "all"
+
+
 def snapshot_integrity(spark: SparkSession, root: str) -> DataFrame:
     """How many rows of each snapshot table point to nothing, per link to another table."""
     return integrity.snapshot_integrity(_t(spark, root, *integrity.LINKED_TABLES))
@@ -300,7 +329,7 @@ def partition_requests_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Lay the request log out in one folder per ``timestamp_day`` and read it back whole."""
     dest = lake_path(spark, "layout", "requests_by_day")
     partition_by_day(read_table(spark, root, "requests"), dest)
-    return spark.read.schema(schema("requests")).parquet(dest).select(*REQUEST_COLUMNS)
+    return read_day_partitions(spark, dest, schema("requests"))
 
 
 def _stream_paths(spark: SparkSession, source: str, name: str) -> tuple[str, str]:
@@ -420,12 +449,11 @@ def research_export(
     app = read_tables(spark, app_root, RS.APP_INPUTS)
     lms = read_tables(spark, lms_root, RS.LMS_INPUTS)
     extracts = RS.research_extracts(app, lms, group, base_url, include_identified, salt, stage=lambda df: df.checkpoint())
-    name = folder or group.replace("%", "").replace("_", "").strip("-") or "all"
-    return export_bundle(extracts, dest_root, name, date)
+    return export_bundle(extracts, dest_root, folder or _group_folder(group), date)
 
 
 def register_snapshot_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Declare (or repoint) the snapshot database's tables over ``root``; return each table's row count."""
+    """Declare (or repoint) the snapshot database's tables over ``root`` and drop any others; return each table's row count."""
     locations = {name: table_path(root, name) for name in SNAPSHOT_TABLES}
-    catalog_ops.repoint_snapshot(spark, "lms", locations)
+    catalog_ops.repoint_snapshot(spark, "lms", locations, drop_others=True)
     return catalog_ops.table_row_counts(spark, "lms", list(locations))

@@ -507,3 +507,13 @@ SELECT f.event, m.hashed_user_id, m.canvas_course_id, m.canvas_course_name, f.cr
        f.whiteboard_id, f.whiteboard_element_id, f.event_properties
 FROM flat f JOIN members m ON CAST(m.id AS VARCHAR) = f.distinct_id
 """
+
+RESEARCH_EXTRACTS_SQL = f"""
+WITH granted AS (
+    SELECT id FROM courses WHERE canvas_course_id IN (SELECT canvas_course_id FROM data_access_dict WHERE research_group LIKE 'reading-lab%')
+)
+SELECT 'courses' AS table_name, count(*) AS row_count FROM granted
+UNION ALL SELECT 'users', count(*) FROM users WHERE course_id IN (SELECT id FROM granted)
+UNION ALL SELECT 'mixpanel_events', count(*) FROM ({RESEARCH_MIXPANEL_EVENTS_SQL})
+UNION ALL SELECT 'activities', count(*) FROM ({RESEARCH_ACTIVITIES_SQL})
+"""

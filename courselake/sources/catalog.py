@@ -69,16 +69,20 @@ def repoint_snapshot(
     source: str = "parquet",
     schemas: Mapping[str, StructType] | None = None,
     options: Mapping[str, str] | None = None,
+    drop_others: bool = False,
 ) -> dict[str, str]:
     """Switch existing tables to newer folders; declare any table not yet in the catalog.
 
     A table whose columns differ in the new folder is declared anew.
 
-    Returns ``{table: action}`` with action 'repointed', 'unchanged' or 'created'.
+    With ``drop_others``, external tables that ``locations`` does not name leave
+    the catalog; their files stay. Use it where the database holds nothing but the snapshot.
+
+    Returns ``{table: action}`` with action 'repointed', 'unchanged', 'created' or 'dropped'.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(database)}")
-    existing = {t.name for t in spark.catalog.listTables(database)}
-    actions = {}
+    found = [t for t in spark.catalog.listTables(database) if not t.isTemporary]
+    existing, actions = {t.name for t in found}, {}
     for table, location in locations.items():
         if table not in existing:
             _create(spark, database, table, location, source, (schemas or {}).get(table), options or {})
@@ -97,6 +101,10 @@ def repoint_snapshot(
             spark.sql(f"ALTER TABLE {_q(database)}.{_q(table)} SET LOCATION '{quoted}'")
             spark.catalog.refreshTable(f"{database}.{table}")
         actions[table] = "repointed"
+    if drop_others:
+        for table in {t.name for t in found if t.tableType == "EXTERNAL"} - {name.lower() for name in locations}:
+            spark.sql(f"DROP TABLE {_q(database)}.{_q(table)}")
+            actions[table] = "dropped"
     return actions
 
 

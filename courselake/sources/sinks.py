@@ -15,13 +15,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from courselake.operators import union_header
 from courselake.sources.catalog import repoint_snapshot
 from courselake.session import checkpoint_root, lake_path
 
 DEFAULT_DATABASE = "analytics"
+BLANK_DAY = "_blank_day"
 
 
 def _quote(name: str) -> str:
@@ -145,14 +146,20 @@ def partition_by_day(df: DataFrame, dest: str, day_col: str = "timestamp_day", t
     Rows are range-partitioned on (day, tiebreak) first: each task then writes
     few days, and a very busy day is split across several tasks and files.
     Everything that ``dest`` held before is replaced, days that are gone included.
+    An empty day shares the null folder, since a folder needs a name; the column
+    BLANK_DAY marks its rows for ``read_day_partitions``.
     """
-    laid = df.repartitionByRange(F.col(day_col), F.col(tiebreak)).sortWithinPartitions(day_col)
+    laid = df.withColumn(BLANK_DAY, F.col(day_col) == "").repartitionByRange(F.col(day_col), F.col(tiebreak)).sortWithinPartitions(day_col)
     laid.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(day_col).parquet(dest)
 
 
-def read_day_partitions(spark: SparkSession, src: str, schema, columns: Sequence[str], day_col: str = "timestamp_day") -> DataFrame:
-    """Read a day-partitioned layout back with the declared schema and column order."""
-    return spark.read.schema(schema).parquet(src).select(*columns)
+def read_day_partitions(spark: SparkSession, src: str, schema: StructType, day_col: str = "timestamp_day") -> DataFrame:
+    """Read a whole day-partitioned layout back as it was written, in the order of ``schema``.
+
+    To read some days only, filter ``spark.read.parquet(src)`` on ``day_col``, which skips the other folders.
+    """
+    stored = spark.read.schema(StructType([*schema.fields, StructField(BLANK_DAY, BooleanType())])).parquet(src)
+    return stored.withColumn(day_col, F.when(F.col(BLANK_DAY), "").otherwise(F.col(day_col))).select(*schema.fieldNames())
 
 
 def export_lines(df: DataFrame) -> DataFrame:

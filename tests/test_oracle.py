@@ -33,6 +33,7 @@ CASES = {
     "course_time_on_task": (jobs.course_time_on_task, R.COURSE_TIME_ON_TASK_SQL),
     "research_activities": (jobs.research_activities, RS.RESEARCH_ACTIVITIES_SQL),
     "research_mixpanel_events": (jobs.research_mixpanel_events, RS.RESEARCH_MIXPANEL_EVENTS_SQL),
+    "research_extracts": (jobs.research_extracts, RS.RESEARCH_EXTRACTS_SQL),
     "snapshot_integrity": (jobs.snapshot_integrity, integrity.SNAPSHOT_INTEGRITY_SQL),
     "pseudonymize_requests": (jobs.pseudonymize_requests, R.PSEUDONYMIZE_REQUESTS_SQL),
     "hourly_course_activity_stream": (jobs.hourly_course_activity_stream, streaming.HOURLY_COURSE_ACTIVITY_SQL),

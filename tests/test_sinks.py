@@ -17,6 +17,7 @@ from courselake.sources.sinks import (
     interleaved_layout,
     materialize,
     partition_by_day,
+    read_day_partitions,
     write_interleaved,
     write_sorted,
     zorder_value,
@@ -129,7 +130,17 @@ def test_register_and_repoint_snapshot(spark, scratch):
     assert catalog.repoint_snapshot(spark, db, {"t": b})["t"] == "unchanged"
     catalog.register_snapshot(spark, db, {"t": a})
     assert spark.table(f"{db}.t").count() == 2
-    assert os.path.exists(b)
+    spark.range(3).write.saveAsTable(f"{db}.kept")
+    assert catalog.repoint_snapshot(spark, db, {"t": b}, drop_others=True) == {"t": "repointed", "u": "dropped"}
+    assert {t.name for t in spark.catalog.listTables(db)} >= {"t", "kept"} and os.path.exists(a)
+
+
+def test_day_layout_keeps_empty_and_null_days(spark, scratch):
+    rows = [("a", "2026-01-13"), ("b", ""), ("c", None)]
+    dest = _fresh(scratch, "blank-day")
+    partition_by_day(spark.createDataFrame(rows, "id string, timestamp_day string"), dest)
+    back = read_day_partitions(spark, dest, spark.createDataFrame([], "timestamp_day string, id string").schema)
+    assert sorted((r["id"], r["timestamp_day"]) for r in back.collect()) == rows
 
 
 def test_register_snapshot_tables_job(spark):
