@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselake.llm.joins import parts_of, spread_join
-from courselake.session import checkpoint_root
+from courselake.llm.stored import stored
 
 
 def _with_smallest(links: DataFrame) -> DataFrame:
@@ -36,12 +36,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``id, component`` of every node that is not its component's smallest; ``links`` has ``a, b``.
 
     Links to itself and null ends are left out. The links of each round are
-    checkpointed, so a lost executor costs one round at most.
+    stored, so a lost executor costs one round at most.
     """
-    checkpoint_root(links.sparkSession)
-    links = links.filter("a <> b").select("a", "b").distinct().checkpoint()
+    links = stored(links.filter("a <> b").select("a", "b").distinct())
     while True:
-        links = small_star(large_star(links)).checkpoint()
+        links = stored(small_star(large_star(links)))
         # Done when every node has one link, and none that is linked to has a link of its own.
         twice = links.groupBy("a").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("a")
         if twice.unionByName(links.select(F.col("b").alias("a")).join(links.select("a"), "a", "left_semi")).isEmpty():

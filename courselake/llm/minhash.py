@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from courselake.llm.components import connected_components
 from courselake.llm.joins import parts_of, spread_join
 from courselake.llm.shingles import WordHasher, as_bytes, mixed, shingle_set, text_slices
-from courselake.session import checkpoint_root
+from courselake.llm.stored import stored
 
 ROWS_PER_BAND = 5
 MISSED = 1e-5
@@ -171,18 +171,17 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
     shingle. Null and blank texts have no shingles and are linked with nothing.
     Rows with a null id are left out. An empty table gives an empty result.
     """
-    checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").filter("id IS NOT NULL")
-    sketches = _sketches(docs, n_words, band_count(percent)).checkpoint()
+    sketches = stored(_sketches(docs, n_words, band_count(percent)))
     many = sketches.select("id", "n_shingles", "set_id")
     known = many.filter("set_id IS NOT NULL")
-    classes = known.groupBy("set_id").agg(F.min("id").alias("first"), parts_of(known)).checkpoint()
+    classes = stored(known.groupBy("set_id").agg(F.min("id").alias("first"), parts_of(known)))
     heads = sketches.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
 
     keyed = heads.select("id", F.explode("bands").alias("bucket"))
     shared = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), parts_of(keyed)).filter("n > 1").drop("n")
-    buckets = spread_join(keyed, shared, ["bucket"]).checkpoint()
-    sets = _shingle_sets(docs.join(buckets.select("id").distinct(), "id", "left_semi"), n_words).checkpoint()
+    buckets = stored(spread_join(keyed, shared, ["bucket"]))
+    sets = stored(_shingle_sets(docs.join(buckets.select("id").distinct(), "id", "left_semi"), n_words))
     sketched = sketches.select("id", F.struct("n_shingles", "minima").alias("sketch"))
     members, component = buckets.withColumn("component", F.col("id")), None
     for turn in range(LEADER_ROUNDS + 1):
@@ -192,10 +191,10 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
             split = members.groupBy("bucket").agg(
                 F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.struct(order.alias("o"), "id", "component")).alias("leader"), parts_of(members)
             ).filter("low < high")
-            live = spread_join(members, split.select("bucket", "leader", "_parts"), ["bucket"]).filter("id <> leader.id").checkpoint()
+            live = stored(spread_join(members, split.select("bucket", "leader", "_parts"), ["bucket"]).filter("id <> leader.id"))
             pairs = live.filter("component <> leader.component").select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
             pairs = _of_both(pairs, sketched, "sketch").filter(_similar("a_sketch", "b_sketch", percent)).select("a", "b")
-            found = _confirmed(pairs.checkpoint(), sets, percent)
+            found = _confirmed(stored(pairs), sets, percent)
         else:
             found = _across_components(members, sets, percent)
         links = found if component is None else found.unionByName(component.select(F.col("id").alias("a"), F.col("component").alias("b")))
