@@ -1,7 +1,8 @@
 """Near-duplicate embeddings by a pivot-permutation index.
 
-A vector is described by its nearest pivots, in order; pivots are a small sample of the
-vectors themselves. Similar vectors see the same pivots first, so each vector is entered
+A vector is described by its nearest pivots, in order; pivots are a few of the vectors
+themselves, chosen far from each other. So a dense group holds few of them, which all its
+members share, however many of the rows it has. Similar vectors see the same pivots first, so each vector is entered
 in the inverted lists of its nearest pivots, and vectors that share enough of them are
 compared by cosine. Lists are cut into blocks and each task compares two blocks as matrices,
 so a list that holds a third of all rows is spread over many tasks. A task returns a count
@@ -27,9 +28,31 @@ PIVOTS = (16, 2048)
 NEAREST = 8
 SHARED = 2
 
+#: Vectors that pivots are chosen from, for each pivot.
+CANDIDATES = 4
+
 BLOCK_ROWS = 512
 
 
+def spread_pivots(candidates: np.ndarray, count: int, threshold: float) -> np.ndarray:
+    """Up to ``count`` of the unit vectors ``candidates``, each the farthest from those before it.
+
+    After the first PIVOTS[0], none is taken within twice the angle of ``threshold`` from
+    another: members of a dense group would rank many such pivots by chance.
+    """
+    closest = 2 * threshold**2 - 1
+    chosen, near = [0], candidates @ candidates[0]
+    near[0] = np.inf
+    while len(chosen) < min(count, len(candidates)):
+        farthest = int(near.argmin())
+        if len(chosen) >= PIVOTS[0] and near[farthest] >= closest:
+            break
+        chosen.append(farthest)
+        near = np.maximum(near, candidates @ candidates[farthest])
+        near[farthest] = np.inf
+    return candidates[chosen]
+
+
 def _compare(table: pa.Table, threshold: float) -> pa.Table:
     """Links between the rows of two blocks of a list: for each row their number and the smallest id it is tied to."""
     pivot, left, right = (table[name][0].as_py() for name in ("pivot", "i", "j"))
@@ -83,7 +106,8 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93) -> Da
         return everything.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     usable = usable.filter(F.size("vector") == lengths["length"])
     count = min(max(PIVOTS[0], math.isqrt(lengths["count"])), PIVOTS[1])
-    pivots = np.array([r["vector"] for r in usable.orderBy(F.xxhash64("id"), "id").limit(count).select("vector").collect()])
+    candidates = usable.orderBy(F.xxhash64("id"), "id").limit(CANDIDATES * count).select("vector").toArrow()["vector"]
+    pivots = spread_pivots(np.stack(candidates.to_numpy()), count, threshold)
     depth = min(NEAREST, len(pivots))
 
     def describe(batches):

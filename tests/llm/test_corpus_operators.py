@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -87,6 +88,19 @@ def test_vector_links_equal_brute_force(spark):
     assert sum(found.values()) >= 0.9 * exact.sum() > 0
 
 
+def test_links_of_a_group_with_a_third_of_many_rows_are_found(spark):
+    rng, n, size, n_labels = np.random.default_rng(4), 100_000, 64, 200
+    unit = rng.normal(size=(n, size))
+    grouped = np.arange(n) % 3 == 0
+    unit[grouped] = unit[0] + rng.normal(size=(grouped.sum(), size)) * 0.25
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    labels = np.arange(n) % n_labels
+    table = pa.table({"vec_id": np.arange(n), "embedding": pa.FixedSizeListArray.from_arrays(unit.ravel(), size).cast(pa.list_(pa.float64())), "label": labels})
+    found = vectors.near_duplicate_vectors(spark.createDataFrame(table)).agg({"n_links": "sum"}).first()[0]
+    exact = sum(int((unit[labels == k] @ unit[labels == k].T >= 0.93).sum()) for k in range(n_labels)) - n
+    assert 0.9 * exact <= found <= exact and exact > n
+
+
 def test_later_copies_of_line_runs_go(spark):
     texts = ["one\ntwo\nthree", "zero\none\n\ntwo\nfour", "two\nthree", None, "", "x" * 250, "y\n" + "x" * 250, "one\nthree"]
     docs = documents(spark, texts).withColumnRenamed("lang", "n_deleted")
