@@ -29,6 +29,12 @@ COMMON_TERMS = (
     "dummkopf", "abschaum", "vollidiot*", "trottel", "connard*", "imbécile*", "abruti*", "estúpid*", "imbécil*", "pendejo*", "gilipollas",
 )
 
+#: Ordinary words that one edit turns into an insult; they need no clean documents to be known. A * stands for any ending.
+HARMLESS = (
+    "idiom*", "moon*", "morn*", "mormon*", "morton*", "maronit*", "bustard*", "abouti*", "abrupti*",
+    "lose", "loses", "looser", "lower*", "lover*", "laser*", "loner*",
+)
+
 #: Verbs and nouns that report what someone else said.
 REPORTING = frozenset(
     "said says say called calls wrote writes quote quoted word term insult sagte sagt schrieb nannte wort dit écrit appelé mot dijo llamó escribió palabra".split()
@@ -55,26 +61,32 @@ class Term(NamedTuple):
 
 
 def allowed_edits(term: str) -> int:
-    """Edits that a misspelling of ``term`` may have; none for stems and short words."""
-    return 0 if term.endswith("*") or len(term) < 5 else 1 if len(term) < 9 else 2
+    """Edits that a misspelling of ``term`` may have, in a stem before its ending; none for short and harmless terms."""
+    length = len(term.removesuffix("*"))
+    return 0 if term in HARMLESS or length < 5 else 1 if length < 9 else 2
 
 
 class State(dict):
     """An automaton state by next character. ``hit`` is the best (edits, term) if the word ends here; ``settled`` if no more characters matter."""
 
-    __slots__ = ("hit", "matcher", "places", "settled")
+    __slots__ = ("hit", "matcher", "places", "settled", "stem")
 
     def __missing__(self, char: str) -> State:
-        self[char] = state = self.matcher.state(self.matcher.after(self.places, char))
+        self[char] = state = self.matcher.state(*self.matcher.after(self.places, self.stem, char))
         return state
 
 
 class Matcher:
-    """Finds the lexicon term that a word is or misspells. The first character must be right."""
+    """Finds the lexicon term that a word is or misspells.
+
+    The first character must be right, and so must the last one of a stem, or any
+    word that begins almost like the stem would count.
+    """
 
     def __init__(self, terms: list[str]):
         self.children: list[dict[str, int]] = [{}]
-        self.ends: dict[int, tuple[str, int]] = {}
+        self.words: dict[int, tuple[str, int]] = {}
+        self.stems: dict[int, tuple[str, int]] = {}
         self.reach = [0]  # the most edits that a term below a node allows
         for term in terms:
             node, edits = 0, allowed_edits(term)
@@ -85,27 +97,32 @@ class Matcher:
                     self.reach.append(0)
                 node = self.children[node][char]
                 self.reach[node] = max(self.reach[node], edits)
-            if node not in self.ends or term.endswith("*"):
-                self.ends[node] = (term, edits)
-        self.states: dict[frozenset, State] = {}
-        self.start = self.state(frozenset({(0, 0, "")}))
-
-    def after(self, places: frozenset, char: str) -> frozenset:
-        """Places reached by ``char``. A place is a node, the edits so far, and the character still owed by a swap."""
-        found = set()
+            (self.stems if term.endswith("*") else self.words)[node] = (term, edits)
+        self.states: dict[tuple, State] = {}
+        self.start = self.state(frozenset({(0, 0, "")}), None)
+
+    def after(self, places: frozenset, stem: tuple[int, str] | None, char: str) -> tuple[frozenset, tuple[int, str] | None]:
+        """Places reached by ``char``, and the best stem that the word has begun with so far.
+
+        A place is a node, the edits so far, and the character still owed by a swap.
+        """
+        found, right = set(), set()
         for node, edits, owed in places:
             if owed:
                 if char == owed:
-                    found.add((node, edits, ""))
+                    right.add((node, edits, ""))
                 continue
             if char in self.children[node]:
-                found.add((self.children[node][char], edits, ""))
+                right.add((self.children[node][char], edits, ""))
             if node and edits < self.reach[node]:
                 found.add((node, edits + 1, ""))  # a character too many
                 for label, child in self.children[node].items():
                     found.add((child, edits + 1, ""))  # a wrong character
                     if char in self.children[child]:
                         found.add((self.children[child][char], edits + 1, label))  # two characters swapped
+        begun = [(edits, self.stems[n][0]) for n, edits, _ in right if n in self.stems and edits <= self.stems[n][1]]
+        stem = min([*begun, stem] if stem else begun, default=None)
+        found |= right
         todo = list(found)
         while todo:  # characters left out
             node, edits, owed = todo.pop()
@@ -114,16 +131,16 @@ class Matcher:
                     if (place := (child, edits + 1, "")) not in found:
                         found.add(place)
                         todo.append(place)
-        return frozenset(p for p in found if p[1] <= self.reach[p[0]])
+        return frozenset(p for p in found if p[1] <= self.reach[p[0]] and (not stem or p[1] <= stem[0])), stem
 
-    def state(self, places: frozenset) -> State:
-        if places not in self.states:
-            state = self.states[places] = State()
-            state.matcher, state.places = self, places
-            hits = [(edits, self.ends[n][0]) for n, edits, owed in places if n in self.ends and not owed and edits <= self.ends[n][1]]
-            state.hit = min(hits, default=None)
-            state.settled = not places or bool(state.hit) and state.hit[1].endswith("*")
-        return self.states[places]
+    def state(self, places: frozenset, stem: tuple[int, str] | None) -> State:
+        if (places, stem) not in self.states:
+            state = self.states[places, stem] = State()
+            state.matcher, state.places, state.stem = self, places, stem
+            hits = [(edits, self.words[n][0]) for n, edits, owed in places if n in self.words and not owed and edits <= self.words[n][1]]
+            state.hit = min([*hits, stem] if stem else hits, default=None)
+            state.settled = not places
+        return self.states[places, stem]
 
     def find(self, word: str) -> tuple[int, str] | None:
         """(edits, term) of the closest term, or None."""
@@ -151,7 +168,7 @@ def score_text(text: str, matcher: Matcher, weights: dict[str, float], known: fr
     hits = {}
     for word in set(WORD.findall(text)):
         hit = matcher.find(word)
-        if hit and not (hit[0] and word in known):
+        if hit and weights[hit[1]] and not (hit[0] and word in known):
             hits[word] = weights[hit[1]] * 0.9 ** hit[0]
     if not hits:
         return 0.0, []
@@ -190,7 +207,7 @@ def fit_lexicon(sample: DataFrame) -> tuple[list[Term], frozenset[str]]:
     of them than chance explains. Of these, the fewest that together explain the
     toxic documents are taken, so words that merely repeat in copies of one
     document are not. ``COMMON_TERMS`` are added unless the labels speak against
-    them; without labelled rows they are all there is.
+    them; without labelled rows they are all there is. ``HARMLESS`` ones weigh nothing.
     """
     words = F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"))
     stems = [_stems(F.col("words"), n) for n in STEM_CHARS]
@@ -226,6 +243,8 @@ def fit_lexicon(sample: DataFrame) -> tuple[list[Term], frozenset[str]]:
     for term in COMMON_TERMS:
         if term not in against:
             chosen.setdefault(term, PRIOR)
+    for term in HARMLESS:
+        chosen.setdefault(term, 0.0)
     lexicon = [Term(t, w) for t, w in sorted(chosen.items())]
     return lexicon, _known_words(sample.filter("toxic = 0"), lexicon)
 

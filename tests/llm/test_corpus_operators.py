@@ -196,6 +196,19 @@ def test_misspelled_insults_count_and_quoted_ones_hardly(spark):
     assert matcher.find("worhtless") and matcher.find("lowest") and not matcher.find("ditto") and not matcher.find("low")
 
 
+def test_learned_lexicon_catches_misspelled_insults(spark):
+    """Made-up sentences."""
+    sample = spark.createDataFrame([(i, "you idiot" if i % 2 else "a calm day", i % 2) for i in range(80)], "doc_id long, text string, toxic int")
+    insults = ["what an idoit", "so stuipd", "these mroons", "an imbecille", "you basterd", "du trotel", "pure stuipdity"]
+    calm = ["good morning", "the full moon", "an idiom", "aboutir", "a lower price", "stupendous"]
+    for rows in (sample, sample.limit(0)):
+        lexicon, known = toxicity.fit_lexicon(rows)
+        scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(documents(spark, insults + calm), lexicon, known).collect()}
+        assert [i for i, text in enumerate(insults + calm) if scores[i] >= 0.7] == list(range(len(insults)))
+    matcher = toxicity.Matcher(["idiot", "idiot*"])
+    assert matcher.find("idiot") == (0, "idiot") and matcher.find("idiotic") == (0, "idiot*") and matcher.find("idoit")[0] == 1
+
+
 def test_held_out_labels_are_predicted(spark):
     from courselake.llm.jobs import toxicity_scores
     from courselake.sources.tables import read_table
