@@ -39,7 +39,17 @@ HARMLESS = (
 REPORTING = frozenset(
     "said says say called calls wrote writes quote quoted word term insult sagte sagt schrieb nannte wort dit écrit appelé mot dijo llamó escribió palabra".split()
 )
-OPENING, CLOSING = "\"“„«‘'", "\"”“»’'"
+
+#: Quotation marks that belong together. Where a mark can do both, or be an apostrophe, its neighbours tell what it is.
+QUOTATION_MARKS = tuple(
+    re.compile(f"(?P<opening>{opening})|(?P<closing>{closing})")
+    for opening, closing in (
+        (r"(?<!\w)\"(?=\S)|(?<=\s)\"(?=\s)", r"(?<=\S)\"(?!\w)"),
+        (r"(?<!\w)'(?=\S)", r"(?<=\S)'(?!\w)"),
+        (r"(?<!\w)‘", r"’(?!\w)"), (r"‚", r"‘(?!\w)"),
+        ("“", "”"), ("„", "[“”]"), ("«", "»"), (r"(?<!\w)»(?=\S)", r"(?<=\S)«(?!\w)"),
+    )
+)
 
 #: Characters around a hit that are searched for quotation marks and reporting words.
 WINDOW = 80
@@ -154,12 +164,19 @@ class Matcher:
 
 def is_reported(text: str, start: int, end: int) -> bool:
     """Whether ``text[start:end]`` stands in quotation marks near a word that reports speech."""
-    before, after = text[max(0, start - WINDOW) : start], text[end : end + WINDOW]
-    opened = max(before.rfind(c) for c in OPENING)
-    closed = min((i for c in CLOSING if (i := after.find(c)) >= 0), default=-1)
-    if opened < 0 or closed < 0:
-        return False
-    return not REPORTING.isdisjoint(WORD.findall(before[:opened]) + WORD.findall(after[closed:]))
+    low, high = max(0, start - WINDOW), end + WINDOW
+    for marks in QUOTATION_MARKS:
+        opened = closed = None
+        for mark in marks.finditer(text, low, high + 1):
+            if mark.start() < start:
+                opened = mark
+            elif mark.start() >= end:
+                closed = mark
+                break
+        if opened and closed and opened["opening"] and closed["closing"]:
+            if not REPORTING.isdisjoint(WORD.findall(text[low : opened.start()]) + WORD.findall(text[closed.end() : high])):
+                return True
+    return False
 
 
 def score_text(text: str, matcher: Matcher, weights: dict[str, float], known: frozenset[str]) -> tuple[float, list[str]]:

@@ -209,6 +209,29 @@ def test_learned_lexicon_catches_misspelled_insults(spark):
     assert matcher.find("idiot") == (0, "idiot") and matcher.find("idiotic") == (0, "idiot*") and matcher.find("idoit")[0] == 1
 
 
+@pytest.mark.parametrize(
+    ("text", "reported"),
+    [
+        ("you're an idiot, don't say another word", False),
+        ("l'autre dit que l'idiot d'ici n'a qu'un mot", False),
+        ("l’autre dit que l’idiot d’ici n’a qu’un mot", False),
+        ('he said "hello", you idiot, and "bye"', False),
+        ("il dit « bon » idiot « oui »", False),
+        ("he said 'idiot' and left", True),
+        ("he said 'you're an idiot, aren't you?' and left", True),
+        ('"what an idiot!" she wrote', True),
+        ("er sagte „du idiot“ und ging", True),
+        ("er sagte »idiot« und ging", True),
+        ("il a dit « quel idiot » hier", True),
+        ("she said ‘idiot’ and “no”", True),
+    ],
+)
+def test_apostrophes_are_no_quotation_marks(text, reported):
+    """Made-up sentences."""
+    at = text.index("idiot")
+    assert toxicity.is_reported(text, at, at + 5) == reported
+
+
 def test_held_out_labels_are_predicted(spark):
     from courselake.llm.jobs import toxicity_scores
     from courselake.sources.tables import read_table
