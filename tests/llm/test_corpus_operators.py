@@ -118,6 +118,22 @@ def test_licenses_are_found_in_running_text(spark):
     assert found == set(enumerate(notice.values()))
 
 
+def test_licenses_are_told_apart_by_version_and_name(spark):
+    later = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = {
+        "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0-only"},
+        later.format("General Public License", "2"): {"GPL-2.0-or-later"},
+        later.format("General Public License", "3"): {"GPL-3.0-or-later"},
+        later.format("Lesser General Public License", "2.1"): {"LGPL-2.1-or-later"},
+        later.format("General Public License", "7"): set(),
+        later.format("General Public License", "3") + " " + later.format("Lesser General Public License", "3"): {"GPL-3.0-or-later", "LGPL-3.0-or-later"},
+        licenses.BSD_2: {"BSD-2-Clause"},
+        licenses.BSD_2 + licenses.BSD_3: {"BSD-3-Clause"},
+    }
+    found = {(r["doc_id"], r["license"]) for r in licenses.scan_licenses(documents(spark, [f"{made_up(40, 1)} {t} {made_up(40, 2)}" for t in texts])).collect()}
+    assert found == {(i, name) for i, names in enumerate(texts.values()) for name in names}
+
+
 def test_passages_are_found_with_their_first_document(spark):
     passage = made_up(60, 99)
     texts = [made_up(80, 1), f"{made_up(30, 2)} {passage} {made_up(9, 3)}", made_up(70, 4), f"{passage.upper()}\n{made_up(50, 5)}", made_up(80, 1), None, "", "a b"]
