@@ -95,5 +95,5 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """Passages of 50 words or more that an earlier document has too, with that document."""
+    """Passages of 50 words or more that stand earlier in the corpus, too, with the document that has them."""
     return passages.repeated_passages(read_table(spark, root, "documents"))

@@ -1,14 +1,17 @@
-"""Passages that repeat across documents, by a sparse suffix array over words.
+"""Passages that repeat in a corpus, by sparse suffixes over words.
 
 Only suffixes at minimiser positions are kept: of every 16 successive positions, the one
 whose next eight words hash lowest. Equal text selects equal positions, so any shared passage
 of 50 words has a kept suffix within its first 16 words, followed by 35 more that are equal.
-Suffixes are ordered by the hash of those 35 words, which brings equal ones together; each is
-compared with the first of its neighbours, and the match is extended word by word to both sides.
+Suffixes are grouped by the hash of those 35 words, which brings equal ones together; each is
+compared with the first of its group, and the match is extended word by word to both sides.
 
 Where three or more suffixes are neighbours, one may share 50 words with a later neighbour but
 fewer with the first. The 50-word windows around it that the first neighbour lacks are therefore
 brought together by their own hash, and each is matched with the first document that has it.
+
+Of equal passages within one document only the first is compared with other documents. The
+later ones are found in the document itself and refer to that first one.
 """
 
 from __future__ import annotations
@@ -38,13 +41,13 @@ def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mixed((running[n:] - running[:-n]) * np.cumprod(down, dtype=np.uint64))
 
 
-def kept_suffixes(words: np.ndarray, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the kept suffixes and the hashes of the words that they are ordered by.
+def kept_suffixes(words: np.ndarray, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Positions of the kept suffixes, the hashes of the words that they are grouped by, and whether any of these are equal.
 
     Of suffixes that stand in equal passages, with equal words around them, only the first is kept.
     """
     if len(words) < min_words:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), False
     prefix, margin = min_words - WINDOW + 1, WINDOW - 1
     order = run_hashes(words, GRAM)[: len(words) - prefix + 1]
     picked = np.lib.stride_tricks.sliding_window_view(order, WINDOW).argmin(axis=1) + np.arange(len(order) - WINDOW + 1)
@@ -54,7 +57,7 @@ def kept_suffixes(words: np.ndarray, min_words: int = MIN_WORDS) -> tuple[np.nda
     after = np.where(at + min_words <= len(words), margins[np.minimum(at + prefix, len(margins) - 1)], at.astype(np.uint64))
     _, first = np.unique(mixed(mixed(runs + before * np.uint64(FACTOR)) + after), return_index=True)
     first.sort()
-    return at[first], runs[first]
+    return at[first], runs[first], len(np.unique(runs)) < len(runs)
 
 
 def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
@@ -69,6 +72,23 @@ def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
     return most
 
 
+def repeats_within(words: np.ndarray, min_words: int = MIN_WORDS) -> list[tuple[int, int, int]]:
+    """Passages of ``words`` that stand further ahead in it, too, as (start, end, start of the first)."""
+    if len(words) <= min_words:
+        return []
+    _, first, place = np.unique(run_hashes(words, min_words), return_index=True, return_inverse=True)
+    first = first[place]
+    later = np.flatnonzero(first < np.arange(len(first)))
+    spans, at = [], 0
+    while at < len(later):
+        start = int(later[at])
+        source = int(first[start])
+        end = start + max(min_words, _agreeing(words[start:], words[source:]))
+        spans.append((start, end, source))
+        at = int(np.searchsorted(later, end - min_words, side="right"))
+    return spans
+
+
 def _compared(a: np.ndarray, b: np.ndarray | None, seeds: list[tuple[int, int, bool]], min_words: int) -> tuple[list, np.ndarray]:
     """Passages of ``a`` that ``b`` has too, as (start, end, start in ``b``), and the windows around crowded seeds outside them.
 
@@ -88,42 +108,48 @@ def _compared(a: np.ndarray, b: np.ndarray | None, seeds: list[tuple[int, int, b
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id, start, end, first_doc_id, first_start``: passages that an earlier document has too.
+    """``doc_id, start, end, first_doc_id, first_start``: passages that stand earlier in the corpus, too.
 
     A passage is ``min_words`` or more successive words, equal but for the case
     of A-Z and for white space, and as long as the two documents agree.
     ``start`` and ``end`` count words from 0. ``first_doc_id`` is the smallest id
     with that text. Documents with equal words throughout are one class: the
     others refer to the first as a whole, and only the first is compared with
-    the rest of the corpus. Repetition within one document is not reported, and a
-    passage that a document holds several times in equal surroundings is reported once.
+    the rest of the corpus. Of a passage that one document holds several times, the
+    later copies refer to the first in the same document.
     Null texts and shorter ones have no passages. Rows with a null id are left out.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").filter("id IS NOT NULL")
 
+    inner = pa.list_(pa.struct([(name, pa.int32()) for name in ("start", "end", "first")]))
+
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in text_slices(batches):
             words = hasher(as_bytes(batch["text"]))
             kept = [kept_suffixes(w, min_words) for w in words]
-            bounds = pa.array(np.append(0, np.cumsum([len(p) for p, _ in kept])), pa.int32())
+            repeats = [repeats_within(w, min_words) if equal else [] for w, (_, _, equal) in zip(words, kept)]
+            bounds = pa.array(np.append(0, np.cumsum([len(p) for p, _, _ in kept])), pa.int32())
             yield pa.RecordBatch.from_pydict(
                 {
                     "id": batch["id"],
                     "n_words": pa.array([len(w) for w in words], pa.int32()),
                     "whole": pa.array([run_hashes(w, len(w))[0] if len(w) else 0 for w in words], pa.uint64()).view(pa.int64()),
-                    "at": pa.ListArray.from_arrays(bounds, pa.array(np.concatenate([p for p, _ in kept]).astype(np.int32))),
-                    "run": pa.ListArray.from_arrays(bounds, pa.array(np.concatenate([h for _, h in kept]).view(np.int64))),
+                    "at": pa.ListArray.from_arrays(bounds, pa.array(np.concatenate([p for p, _, _ in kept]).astype(np.int32))),
+                    "within": pa.array([[dict(zip(("start", "end", "first"), span)) for span in spans] for spans in repeats], inner),
+                    "run": pa.ListArray.from_arrays(bounds, pa.array(np.concatenate([h for _, h, _ in kept]).view(np.int64))),
                 }
             )
 
-    selected = docs.mapInArrow(select, "id bigint, n_words int, whole bigint, at array<int>, run array<bigint>").checkpoint()
+    selected = docs.mapInArrow(select, "id bigint, n_words int, whole bigint, at array<int>, within array<struct<start: int, end: int, first: int>>, run array<bigint>").checkpoint()
     long = selected.filter(F.col("n_words") >= min_words).select("id", "n_words", "whole")
     firsts = long.groupBy("whole", "n_words").agg(F.min("id").alias("first"), parts_of(long))
     copies = spread_join(long, firsts, ["whole", "n_words"]).filter("id <> first").checkpoint()
 
-    suffixes = selected.join(copies.select("id"), "id", "left_anti").select("id", F.explode(F.arrays_zip("at", "run")).alias("s")).select("id", "s.at", "s.run")
+    compared_once = selected.join(copies.select("id"), "id", "left_anti")
+    within = compared_once.select("id", F.explode("within").alias("s")).select(F.col("id").alias("doc_id"), "s.start", "s.end", F.col("id").alias("first_doc_id"), F.col("s.first").alias("first_start"))
+    suffixes = compared_once.select("id", F.explode(F.arrays_zip("at", "run")).alias("s")).select("id", "s.at", "s.run")
     neighbours = suffixes.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "at")).alias("first"), parts_of(suffixes)).filter("n > 1")
     matches = spread_join(suffixes, neighbours, ["run"]).withColumn("crowded", F.col("n") > 2)
     compared = _compare(docs, matches.filter("id <> first.id OR (crowded AND at <> first.at)"), min_words).checkpoint()
@@ -133,7 +159,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     later = spread_join(windows, holders.drop("last"), ["window"]).filter("id <> first.id").withColumn("crowded", F.lit(False))
     found = compared.unionByName(_compare(docs, later, min_words)).filter("window IS NULL").drop("window").distinct()
     whole = copies.select(F.col("id").alias("doc_id"), F.lit(0).alias("start"), F.col("n_words").alias("end"), F.col("first").alias("first_doc_id"), F.lit(0).alias("first_start"))
-    return found.unionByName(whole)
+    return found.unionByName(within).unionByName(whole)
 
 
 def _compare(docs: DataFrame, matches: DataFrame, min_words: int) -> DataFrame:

@@ -141,6 +141,17 @@ def test_passages_are_found_with_their_first_document(spark):
     assert found == {(3, 0, 60, 1, 30), (4, 0, 80, 0, 0)}
 
 
+def test_later_copies_within_a_document_are_reported(spark):
+    block, other = made_up(100, 50), made_up(60, 51)
+    texts = [f"{made_up(20, 52)} {block} {made_up(20, 53)}", " ".join([made_up(10, 54), *[block] * 10, made_up(10, 55)]), f"{other} {made_up(30, 56)} {other}"]
+    left = {i: [True] * len(words_of(t)) for i, t in enumerate(texts)}
+    for row in passages.repeated_passages(documents(spark, texts)).collect():
+        same = slice(row["first_start"], row["first_start"] + row["end"] - row["start"])
+        assert words_of(texts[row["doc_id"]])[row["start"] : row["end"]] == words_of(texts[row["first_doc_id"]])[same]
+        left[row["doc_id"]][row["start"] : row["end"]] = [False] * (row["end"] - row["start"])
+    assert [sum(words) for words in left.values()] == [140, 20, 90]
+
+
 def test_every_document_with_a_repeated_passage_is_found(spark):
     """Shared text around a common core: neighbours agree on too few words with the first document, but on 50 with others."""
     rng, texts = random.Random(11), [None, "", "w " * 400, "w " * 70]
@@ -152,7 +163,7 @@ def test_every_document_with_a_repeated_passage_is_found(spark):
     first, expected = {}, set()
     for i, words in enumerate(map(words_of, texts)):
         for at in range(len(words) - 49):
-            if first.setdefault(tuple(words[at : at + 50]), i) != i:
+            if first.setdefault(tuple(words[at : at + 50]), (i, at)) != (i, at):
                 expected.add((i, at, first[tuple(words[at : at + 50])]))
     found = passages.repeated_passages(documents(spark, texts)).collect()
     for row in found:
