@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courselake.llm import bpe, licenses, line_runs, minhash, mixing, passages, quality, toxicity, vectors, warc
+from courselake.llm import bpe, licenses, line_runs, minhash, mixing, passages, quality, resampling, sequences, toxicity, vectors, warc
 from courselake.session import work_path
 from courselake.sources.tables import read_table
 
@@ -97,3 +97,19 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that stand earlier in the corpus, too, with the document that has them."""
     return passages.repeated_passages(read_table(spark, root, "documents"))
+
+
+def importance_resample(spark: SparkSession, root: str) -> DataFrame:
+    """Weight, score and rank of every document; the quarter most like the benchmark texts is drawn."""
+    docs = read_table(spark, root, "documents")
+    gains = resampling.target_gains(docs, read_table(spark, root, "benchmark"))
+    return resampling.draw(resampling.importance_weights(docs, gains)).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def token_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's token ids written to sequence files and read back: their place, number and checksum."""
+    path = work_path(spark, "sequences", uuid.uuid4().hex)
+    sequences.write_sequences(read_table(spark, root, "documents"), posixpath.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), path)
+    return sequences.read_documents(spark, path).select(
+        "doc_id", "start", (F.octet_length("data") / 4).cast("long").alias("n_tokens"), F.crc32("data").alias("ids_crc32")
+    )
