@@ -2,7 +2,8 @@
 
 Each file is an Arrow stream with a footer (the IPC file format), uncompressed. Its
 columns are ``ids`` and ``mask``, fixed-size lists, so sequence i of a mapped file is a
-slice of memory that needs no decoding; ``mask`` is 0 where the last sequence is filled up.
+slice of memory that needs no decoding; ``mask`` is false where the last sequence is filled up.
+Ids take two bytes each where the vocabulary allows it, and the mask takes one bit.
 ``docs`` and ``starts`` name the documents that begin in a sequence, and where.
 
 Documents lie in the order of their ids, each closed by an end id, and run on from
@@ -13,6 +14,7 @@ lost or run twice leaves no wrong file behind.
 
 from __future__ import annotations
 
+import itertools
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -30,8 +32,11 @@ LENGTH = 2048
 #: Sequences per record batch.
 ROWS = 256
 
+#: Bytes of text that are encoded together: more of them hold fewer distinct words each.
+BATCH_BYTES = 4_000_000
+
 #: Cached words per task; the cache starts anew when it is full.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 
 SHARDS = "shard int, file string, n_docs long, n_tokens long"
 
@@ -46,55 +51,83 @@ def filesystem(path: str):
 class WordEncoder:
     """Token ids of whole texts; the tokenizer encodes each distinct word once.
 
-    This is exact for a tokenizer that drops white space and lets no token
-    reach across it, which ``checked`` tests on the tokenizer itself.
+    Words are cut at white space and after ASCII letters that a mark follows, and
+    A-Z become lower case. This is exact for a tokenizer that drops white space,
+    ignores case and keeps letters apart from marks, which ``checked`` tests. A
+    batch that holds a special token's text is cut at white space alone.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[bytes, np.ndarray] = {}
-        self.end = np.array([end_id], np.uint32)
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.kind = id_type(self.tokenizer.get_vocab_size(), end_id)
+        self.known: dict[bytes, bytes] = {}
+        self.end = np.array([end_id], self.kind).tobytes()
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encodes new words, many joined by spaces at a time; a token's offset tells its word."""
+        for group in (words[i : i + 256] for i in range(0, len(words), 256)):
+            texts = [w.decode() for w in group]
+            found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+            starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
+            ids = np.array(found.ids, self.kind)
+            firsts = np.fromiter((start for start, _ in found.offsets), np.int64, len(ids))
+            cuts = (np.searchsorted(firsts, starts) * ids.itemsize).tolist()
+            data = ids.tobytes()
+            self.known.update(zip(group, (data[a:b] for a, b in itertools.pairwise(cuts))))
 
     def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and how many each text has."""
-        words, bounds = find_words(texts, NOT_WHITE)
+        lowered = b"\n".join(texts).lower()
+        plain = not any(token in lowered for token in self.special)
+        words, bounds = find_words(texts, NOT_WHITE, lower=plain, cut_marks=plain)
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = [w for w in distinct if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, np.uint32)
+        self.learn([w for w in distinct if w not in self.known])
         parts = [*map(self.known.__getitem__, distinct), self.end]
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-        lists = pa.LargeListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes))), pa.array(np.concatenate(parts)))
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // self.kind.itemsize
+        lists = pa.LargeListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes))), pa.array(np.frombuffer(b"".join(parts), self.kind)))
         codes = np.insert(coded.indices.to_numpy().astype(np.int64), bounds[1:], len(distinct))
         ends = np.cumsum(sizes[codes])[bounds[1:] + np.arange(len(texts))]
         return lists.take(pa.array(codes)).flatten().to_numpy(), np.diff(ends, prepend=0)
 
 
+def id_type(vocabulary: int, end_id: int) -> np.dtype:
+    """The smaller of two unsigned types that holds every token id."""
+    return np.dtype(np.uint16 if max(vocabulary, end_id + 1) <= 1 << 16 else np.uint32)
+
+
 def checked(tokenizer_json: str) -> str:
-    """The tokenizer's file, if words can be encoded one by one; an error otherwise."""
+    """The tokenizer's file, if sample texts have the same ids as their words one by one; an error otherwise."""
     encode = WordEncoder(tokenizer_json, 0).tokenizer.encode
-    alone = [encode(w, add_special_tokens=False).ids for w in ("Ab", "cd.", "'s", "12", "é")]
+    words = ("ab", ",cd", ".", "'s", "12", "é", "(x", "##")
+    alone = [i for w in words for i in encode(w, add_special_tokens=False).ids]
     for white in " \t\n\x0b\x0c\r":
-        if encode(white + f"{white} ".join(("Ab", "cd.", "'s", "12", "é")) + white, add_special_tokens=False).ids != sum(alone, []):
-            raise ValueError("this tokenizer keeps white space or joins words, which the word-wise encoder cannot do")
+        text = f"{white}AB,cd.{white}'S{white} 12{white}é{white}(x##{white}"
+        if encode(text, add_special_tokens=False).ids != alone:
+            raise ValueError("this tokenizer keeps white space, tells case apart or joins words, so it cannot encode word by word")
     return tokenizer_json
 
 
-def _schema(length: int, id_type: pa.DataType) -> pa.Schema:
-    lists = {"ids": pa.list_(pa.uint32(), length), "mask": pa.list_(pa.uint8(), length), "docs": pa.list_(id_type), "starts": pa.list_(pa.int32())}
+def _schema(length: int, token: np.dtype, doc_id: pa.DataType) -> pa.Schema:
+    lists = {
+        "ids": pa.list_(pa.from_numpy_dtype(token), length),
+        "mask": pa.list_(pa.bool_(), length),
+        "docs": pa.list_(doc_id),
+        "starts": pa.list_(pa.int32()),
+    }
     return pa.schema(list(lists.items()))
 
 
 class Packer:
     """Cuts a run of documents into record batches of equal-length sequences."""
 
-    def __init__(self, length: int, id_type: pa.DataType):
-        self.length, self.schema = length, _schema(length, id_type)
+    def __init__(self, length: int, token: np.dtype, doc_id: pa.DataType):
+        self.length, self.token, self.schema = length, token, _schema(length, token, doc_id)
         self.ids: list[np.ndarray] = []
         self.docs: list[pa.Array] = []
         self.starts: list[np.ndarray] = []
@@ -115,8 +148,8 @@ class Packer:
         for first in range(0, rows, ROWS):
             n = min(ROWS, rows - first)
             part = ids[first * self.length : (first + n) * self.length]
-            padded, mask = np.zeros(n * self.length, np.uint32), np.zeros(n * self.length, np.uint8)
-            padded[: len(part)], mask[: len(part)] = part, 1
+            padded, mask = np.zeros(n * self.length, self.token), np.zeros(n * self.length, bool)
+            padded[: len(part)], mask[: len(part)] = part, True
             bounds = np.searchsorted(starts, np.arange(first, first + n + 1) * self.length)
             begun = slice(bounds[0], bounds[-1])
             lists = pa.array(bounds - bounds[0], pa.int32())
@@ -157,11 +190,11 @@ def write_sequences(docs: DataFrame, tokenizer_path: str, path: str, length: int
         shard, packer, n_docs, n_tokens = TaskContext.get().partitionId(), None, 0, 0
         name = f"{shard:06d}-{uuid.uuid4().hex}.arrow"
         store, folder = filesystem(path)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, most=BATCH_BYTES):
             if not batch.num_rows:
                 continue
             if packer is None:
-                packer = Packer(length, batch["doc_id"].type)
+                packer = Packer(length, encode.kind, batch["doc_id"].type)
                 store.create_dir(folder, recursive=True)
                 sink = store.open_output_stream(posixpath.join(folder, name), compression=None)
                 writer = pa.ipc.new_file(sink, packer.schema)
@@ -184,13 +217,13 @@ def write_sequences(docs: DataFrame, tokenizer_path: str, path: str, length: int
 
 def documents_in(file: pa.ipc.RecordBatchFileReader) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Documents of a file, batch by batch: their ids, their sizes, and their tokens joined. One that goes on is kept back."""
-    docs, ids, starts = None, np.zeros(0, np.uint32), np.zeros(0, np.int64)
+    docs, ids, starts = None, np.zeros(0, np.uint16), np.zeros(0, np.int64)
     for i in range(file.num_record_batches):
         batch = file.get_batch(i)
         length = batch.schema.field("ids").type.list_size
         rows = np.repeat(np.arange(batch.num_rows), np.diff(batch["starts"].offsets.to_numpy()))
         begun = len(ids) + rows * length + batch["starts"].flatten().to_numpy()
-        real = int(np.count_nonzero(batch["mask"].flatten().to_numpy()))
+        real = batch["mask"].flatten().true_count
         ids = np.concatenate([ids, batch["ids"].flatten().to_numpy()[:real]])
         starts = np.concatenate([starts, begun])
         docs = batch["docs"].flatten() if docs is None else pa.concat_arrays([docs, batch["docs"].flatten()])
@@ -228,7 +261,7 @@ def read_documents(spark: SparkSession, path: str, id_type: str = "bigint") -> D
 
 
 class SequenceFile:
-    """Random access to the sequences of one file. Arrays are views of the mapped file, nothing is copied."""
+    """Random access to the sequences of one file. Both arrays are views of the mapped file; nothing is copied."""
 
     def __init__(self, path: str):
         self.file = pa.ipc.open_file(pa.memory_map(path))
@@ -237,9 +270,9 @@ class SequenceFile:
         n = self.file.num_record_batches
         return (n - 1) * ROWS + self.file.get_batch(n - 1).num_rows if n else 0
 
-    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and mask of sequence ``i``."""
+    def __getitem__(self, i: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """Ids and mask of sequence ``i``; the mask is one bit a token."""
         if not 0 <= i < len(self):
             raise IndexError(i)
         batch = self.file.get_batch(i // ROWS)
-        return tuple(batch[name][i % ROWS].values.to_numpy() for name in ("ids", "mask"))
+        return batch["ids"][i % ROWS].values.to_numpy(), batch["mask"][i % ROWS].values

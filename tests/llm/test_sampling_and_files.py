@@ -147,7 +147,7 @@ def test_sequences_round_trip(spark, scratch, length):
         file = sequences.SequenceFile(os.path.join(path, shard.file))
         for ids, mask in (file[i] for i in range(len(file))):
             assert len(ids) == len(mask) == length and not ids.flags.owndata
-            kept += ids[mask == 1].tolist()
+            kept += ids[mask.to_numpy(zero_copy_only=False)].tolist()
     assert kept == stream
 
 
