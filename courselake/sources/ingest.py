@@ -16,15 +16,15 @@ The manifest is a table: one row per dump file, with ``url``, ``table``,
 
 The library never deletes data: ``prune_obsolete`` only reports, so the
 caller (or a storage lifecycle rule) removes retired files once every copy of
-the run succeeded. After files are retired, streams over the request folder
-should be rebuilt into a new destination with a new checkpoint, since a file
-stream only ever adds rows.
+the run succeeded. ``courselake.sources.refresh`` chains these steps with the
+conversion and the catalog into one nightly run.
 """
 
 from __future__ import annotations
 
 import hashlib
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -95,6 +95,7 @@ def route_files(manifest: DataFrame, daily_root: str, term_root: str, date: str)
     to ``<daily_root>/<md5(date)>-<date>/<table>/<filename>``. The date is fixed
     once for the whole run, so a run crossing midnight lands in one folder.
     """
+    daily_root, term_root = plain_path(daily_root), plain_path(term_root)
     day = posixpath.join(daily_root, daily_folder(date))
     target = F.when(
         F.col("table") == F.lit(REQUEST_TABLE),
@@ -103,6 +104,11 @@ def route_files(manifest: DataFrame, daily_root: str, term_root: str, date: str)
     return manifest.withColumn("target", target)
 
 
+def plain_path(path: str) -> str:
+    """A local file's address as a plain path; other addresses as they are. So both spellings name the same file."""
+    return re.sub("^file:(//)?(?=/)", "", path)
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Paths of the files under ``root`` (recursively), without reading their contents.
 
@@ -115,7 +121,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], "path string")
         raise
-    return listing.filter(F.col("length") > 0).select(F.regexp_replace("path", "^file:", "").alias("path"))
+    return listing.filter(F.col("length") > 0).select(F.regexp_replace("path", "^file:(//)?(?=/)", "").alias("path"))
 
 
 def ingest_new_files(routed: DataFrame, listing: DataFrame, num_tasks: int | None = None) -> DataFrame:
@@ -125,7 +131,8 @@ def ingest_new_files(routed: DataFrame, listing: DataFrame, num_tasks: int | Non
     same name. Copies run on the executors, spread over ``num_tasks`` tasks
     (by default one per file, up to the session's shuffle partitions), and
     each lands under a temporary name that is renamed when complete, so a lost
-    task leaves no partial file under a real name.
+    task leaves no partial file under a real name. ``url`` is a web address, or
+    a file in any store that the workers reach.
     """
     # Defined here, not at module level, so the workers receive the function
     # itself and need only the standard library, pandas and pyarrow.
@@ -136,17 +143,25 @@ def ingest_new_files(routed: DataFrame, listing: DataFrame, num_tasks: int | Non
 
         from pyarrow import fs as pafs
 
+        def store_of(address: str) -> tuple[pafs.FileSystem, str]:
+            return pafs.FileSystem.from_uri(address) if "://" in address else (pafs.LocalFileSystem(), address)
+
         for batch in batches:
             out = []
             for row in batch.itertuples(index=False):
                 status, size, error = "landed", None, None
                 tmp = None
                 try:
-                    filesystem, path = pafs.FileSystem.from_uri(row.target if "://" in row.target else "file://" + row.target)
+                    filesystem, path = store_of(row.target)
                     parent = posixpath.dirname(path)
                     filesystem.create_dir(parent, recursive=True)
                     tmp = posixpath.join(parent, f".landing-{uuid.uuid4().hex}-{posixpath.basename(path)}")
-                    with urllib.request.urlopen(row.url) as src, filesystem.open_output_stream(tmp, compression=None) as dst:
+                    if row.url.startswith(("http:", "https:", "file:")):
+                        source = urllib.request.urlopen(row.url)
+                    else:
+                        store, name = store_of(row.url)
+                        source = store.open_input_stream(name, compression=None)
+                    with source as src, filesystem.open_output_stream(tmp, compression=None) as dst:
                         shutil.copyfileobj(src, dst, 1 << 20)
                     size = filesystem.get_file_info(tmp).size
                     filesystem.move(tmp, path)
@@ -174,7 +189,7 @@ def prune_obsolete(listing: DataFrame, selected: DataFrame, term_root: str) -> D
     files once every copy of the run has succeeded, and refuses to act on an
     empty manifest, which would list the whole folder.
     """
-    prefix = term_root.rstrip("/") + "/" + REQUEST_TABLE + "/"
+    prefix = plain_path(term_root).rstrip("/") + "/" + REQUEST_TABLE + "/"
     in_folder = listing.filter(F.col("path").startswith(F.lit(prefix)))
     named = in_folder.withColumn("filename", F.expr(f"substring(path, {len(prefix) + 1})"))
     keep = selected.select("filename").distinct()

@@ -17,12 +17,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from courselake.schemas import columns
 
 LMS_NULL = "\\N"
 APP_NULL = ""
-_HOLD = "\u0000"
 
 
 def escape_field(value: Column) -> Column:
@@ -36,13 +36,17 @@ def escape_field(value: Column) -> Column:
 def unescape_field(text: Column) -> Column:
     r"""Undo ``escape_field``: ``\\``, ``\t``, ``\n`` and ``\r`` back to the characters.
 
-    An escaped backslash is set aside first, so ``\\t`` decodes to a
+    The text is cut at escaped backslashes first, so ``\\t`` decodes to a
     backslash and a ``t``, not to a tab.
     """
-    out = F.regexp_replace(text, r"\\\\", _HOLD)
-    for letter, char in (("t", "\t"), ("n", "\n"), ("r", "\r")):
-        out = F.regexp_replace(out, r"\\" + letter, char)
-    return F.regexp_replace(out, _HOLD, r"\\")
+
+    def decoded(part: Column) -> Column:
+        for letter, char in (("t", "\t"), ("n", "\n"), ("r", "\r")):
+            part = F.replace(part, F.lit("\\" + letter), F.lit(char))
+        return part
+
+    parts = F.split(text, r"\\\\", -1)
+    return F.when(F.contains(text, F.lit("\\")), F.array_join(F.transform(parts, decoded), "\\")).otherwise(text)
 
 
 def dump_lines(df: DataFrame, null_token: str = LMS_NULL) -> DataFrame:
@@ -62,23 +66,31 @@ def write_tsv(df: DataFrame, dest: str, null_token: str = LMS_NULL) -> None:
 
 
 def typed_fields(
-    lines: DataFrame, table: str, null_token: str = LMS_NULL, line_col: str = "value", decode_escapes: bool = False
+    lines: DataFrame,
+    table: str,
+    null_token: str = LMS_NULL,
+    line_col: str = "value",
+    decode_escapes: bool = False,
+    layout: StructType | None = None,
+    keep: Iterable[str] = (),
 ) -> DataFrame:
     """Split tab-separated ``lines`` into the typed columns of ``table``, by position.
 
     Short lines give nulls for the missing fields, and extra fields are
     ignored. Backslash sequences are left as written unless
-    ``decode_escapes`` is set.
+    ``decode_escapes`` is set. ``layout`` gives the columns of a table that
+    ``courselake.schemas`` does not know; the columns ``keep`` of ``lines`` stay.
     """
+    fields = [(f.name, f.dataType.simpleString()) for f in layout.fields] if layout else columns(table)
     parts = F.split(F.col(line_col), "\t", -1)
     out = []
-    for i, (name, dtype) in enumerate(columns(table)):
+    for i, (name, dtype) in enumerate(fields):
         raw = F.get(parts, i)
         value = F.when(raw != F.lit(null_token), raw)
         if decode_escapes:
             value = unescape_field(value)
         out.append((value if dtype == "string" else value.try_cast(dtype)).alias(name))
-    return lines.select(*out)
+    return lines.select(*out, *keep)
 
 
 def scan_tsv(
@@ -107,7 +119,7 @@ def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
 GZIP_RATIO = 4
 
 
-def spread_lines(spark: SparkSession, path: str, lines: DataFrame) -> DataFrame:
+def spread_lines(spark: SparkSession, path: str | list[str], lines: DataFrame) -> DataFrame:
     """``lines`` read from ``path``, spread over many tasks when one file is large.
 
     A gzip file cannot be split, so each file is read by one task. When a
