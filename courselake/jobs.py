@@ -25,7 +25,7 @@ from courselake.operators import (
     student_population,
 )
 from courselake.plans import analytics as A
-from courselake.plans import integrity
+from courselake.plans import influence, integrity
 from courselake.plans import clickstream as C
 from courselake.plans import models as M
 from courselake.plans import requests as R
@@ -266,6 +266,11 @@ def research_mixpanel_events(spark: SparkSession, root: str, research_group: str
     return RS.research_mixpanel_events(t["clickstream_raw"], _research_members(t, research_group))
 
 
+def member_influence(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of each course's members over who acts on whose contributions."""
+    return influence.member_influence(read_table(spark, root, "activities"))
+
+
 def research_extracts(spark: SparkSession, root: str, research_group: str = RESEARCH_GROUP, date: str | None = None) -> DataFrame:
     """Export what a research group may see of courses, members, clickstream and activities; return each table's row count.
 
@@ -343,10 +348,9 @@ def _stream_paths(spark: SparkSession, source: str, name: str) -> tuple[str, str
 
 
 def stream_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Append newly arrived request files to the streamed request table (restart-safe)."""
+    """Append newly arrived request files to the streamed request table (restart-safe); rebuild it when files were retired."""
     data, state = _stream_paths(spark, table_path(root, "requests"), "requests")
-    dest, checkpoint = S.generation_paths(data, state, "requests", 1)
-    return S.stream_requests(spark, root, dest, checkpoint, file_glob="requests.parquet")
+    return S.stream_current_requests(spark, root, data, state, file_glob="requests.parquet")
 
 
 def hourly_course_activity_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -30,7 +30,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.session import checkpoint_root
@@ -109,6 +109,11 @@ def plain_path(path: str) -> str:
     return re.sub("^file:(//)?(?=/)", "", path)
 
 
+def decoded_path(path: Column) -> Column:
+    """A path as ``list_files`` gives it, from the percent-encoded form that Spark notes, in which a plus sign stands for itself."""
+    return F.regexp_replace(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), "^file:(//)?(?=/)", "")
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Paths of the files under ``root`` (recursively), without reading their contents.
 

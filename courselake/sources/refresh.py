@@ -25,7 +25,7 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,7 @@ from courselake.schemas import REQUEST_COLUMNS, ddl
 from courselake.sources.catalog import repoint_snapshot, table_location
 from courselake.sources.ingest import (
     REQUEST_TABLE,
+    decoded_path,
     list_files,
     parse_manifest,
     plain_path,
@@ -101,7 +102,7 @@ def convert_requests(spark: SparkSession, lake: str, routed: DataFrame) -> None:
     if not new:
         return
     paths = [r.target for r in new]
-    lines = spread_lines(spark, paths, spark.read.text(paths).select("value", _decoded(F.col("_metadata.file_name")).alias(FILE_COLUMN)))
+    lines = spread_lines(spark, paths, spark.read.text(paths).select("value", decoded_path(F.col("_metadata.file_name")).alias(FILE_COLUMN)))
     rows = typed_fields(lines, REQUEST_TABLE, decode_escapes=True, keep=[FILE_COLUMN])
     # A repeated run replaces what a failed one left of the same files.
     stored = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(FILE_COLUMN)
@@ -110,11 +111,6 @@ def convert_requests(spark: SparkSession, lake: str, routed: DataFrame) -> None:
     names.coalesce(1).write.mode("append").parquet(posixpath.join(lake, "request_files"))
 
 
-def _decoded(name: Column) -> Column:
-    """A file's name as it is, from the percent-encoded form of paths, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-
-
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -140,7 +136,7 @@ def declare_requests(spark: SparkSession, lake: str, database: str, filenames: I
         )
     wanted = set(filenames)
     shown = spark.sql(f"SHOW PARTITIONS {files}.requests")
-    held = {r.name for r in shown.select(_decoded(F.substring_index("partition", "=", -1)).alias("name")).collect()}
+    held = {r.name for r in shown.select(decoded_path(F.substring_index("partition", "=", -1)).alias("name")).collect()}
     for change, names in (("ADD IF NOT EXISTS", sorted(wanted - held)), ("DROP IF EXISTS", sorted(held - wanted))):
         for i in range(0, len(names), PARTITIONS_AT_ONCE):
             parts = [f"PARTITION ({FILE_COLUMN} = {_quoted(n)})" for n in names[i : i + PARTITIONS_AT_ONCE]]

@@ -9,6 +9,7 @@ from courselake.streaming.jobs import (
     read_hourly_activity,
     read_request_table,
     stream_clickstream,
+    stream_current_requests,
     stream_requests,
 )
 
@@ -21,5 +22,6 @@ __all__ = [
     "read_request_table",
     "HOURLY_COURSE_ACTIVITY_SQL",
     "stream_clickstream",
+    "stream_current_requests",
     "stream_requests",
 ]

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from courselake.plans.clickstream import FLAT_COLUMNS, parse_clickstream, quarantine_reason
 from courselake.schemas import REQUEST_COLUMNS, ddl, schema
+from courselake.sources.ingest import decoded_path, list_files
 
 # Files per micro-batch: a first run over a large folder becomes a series of
 # bounded, checkpointed batches instead of one batch over every file.
@@ -93,8 +94,8 @@ def stream_requests(
     """Append rows of request files not seen before to the Parquet table at ``dest``.
 
     Files are tracked by the source's log in ``checkpoint``; a file already
-    processed is never read again. When source files are retired, rebuild into
-    a new ``dest`` with a new ``checkpoint`` (see ``generation_paths``).
+    processed is never read again. ``stream_current_requests`` also notices
+    source files that were retired, and rebuilds without them.
     """
     q = (
         request_stream(spark, src, file_glob, max_files_per_trigger)
@@ -122,6 +123,45 @@ def generation_paths(data_root: str, checkpoint_root: str, name: str, generation
     return f"{data_root}/{name}/gen={generation}", f"{checkpoint_root}/{name}/gen={generation}"
 
 
+def processed_files(spark: SparkSession, checkpoint: str) -> DataFrame | None:
+    """Paths of the files that the stream with this checkpoint has taken in; None before its first run."""
+    try:
+        entries = spark.read.text(posixpath.join(checkpoint, "sources", "0"))
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        return None
+    path = F.get_json_object("value", "$.path")
+    return entries.filter(F.col("value").startswith("{")).select(decoded_path(path).alias("path")).distinct()
+
+
+def stream_current_requests(
+    spark: SparkSession,
+    src: str,
+    data_root: str,
+    checkpoint_dir: str,
+    name: str = "requests",
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+) -> DataFrame:
+    """Keeps a table of exactly the request files that lie in ``src`` now.
+
+    New files are appended, like ``stream_requests`` does. When a file that the
+    stream has taken in is gone from ``src``, its rows cannot be taken back out
+    of an append-only table, so the next generation is built from the files
+    that are left, with a checkpoint of its own. The earlier one stays as it
+    is for those who still read it.
+    """
+    generation, known = 1, processed_files(spark, generation_paths(data_root, checkpoint_dir, name, 1)[1])
+    while (later := processed_files(spark, generation_paths(data_root, checkpoint_dir, name, generation + 1)[1])) is not None:
+        generation, known = generation + 1, later
+    folder = posixpath.join(src, file_glob) if file_glob else src
+    if known is not None and not known.join(list_files(spark, folder), "path", "left_anti").isEmpty():
+        generation += 1
+    dest, checkpoint = generation_paths(data_root, checkpoint_dir, name, generation)
+    return stream_requests(spark, src, dest, checkpoint, file_glob, max_files_per_trigger)
+
+
 def hourly_course_activity_stream(
     spark: SparkSession,
     src: str,

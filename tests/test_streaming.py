@@ -85,3 +85,22 @@ def test_stream_clickstream_matches_batch(spark, scratch):
     got = streaming.stream_clickstream(spark, land, *args)
     assert _rows(got) == _rows(flatten_clickstream(raw))
     assert _rows(streaming.read_clickstream_quarantine(spark, args[1])) == _rows(quarantine_clickstream(raw))
+
+
+def test_retired_files_lead_to_a_new_generation(spark, tmp_path):
+    requests = spark.read.parquet(f"{data_root('sf0.001')}/requests.parquet")
+    source, data, state = (str(tmp_path / name) for name in ("in coming", "data", "state"))
+    requests.filter("interaction_micros % 2 = 0").coalesce(1).write.parquet(source)
+    run = lambda: streaming.stream_current_requests(spark, source, data, state)
+    even = run()
+    assert even.count() == requests.filter("interaction_micros % 2 = 0").count()
+    (retired,) = [f for f in os.listdir(source) if f.endswith(".parquet")]
+    requests.filter("interaction_micros % 2 = 1").coalesce(1).write.mode("append").parquet(source)
+    assert run().count() == run().count() == requests.filter("interaction_micros IS NOT NULL").count()
+    assert sorted(os.listdir(f"{data}/requests")) == ["gen=1"]
+
+    os.rename(os.path.join(source, retired), str(tmp_path / "retired"))
+    left = run()
+    assert sorted(os.listdir(f"{data}/requests")) == ["gen=1", "gen=2"]
+    assert left.exceptAll(requests.filter("interaction_micros % 2 = 1")).isEmpty() and left.count() == run().count()
+    assert left.count() + even.filter("interaction_micros % 2 = 0").count() == requests.filter("interaction_micros IS NOT NULL").count()
