@@ -12,9 +12,8 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import posixpath
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.operators import (
@@ -45,7 +44,7 @@ from courselake.sources.sinks import (
     sorted_layout,
     write_text,
 )
-from courselake.sources.tables import SNAPSHOT_TABLES, read_table, read_tables, table_path
+from courselake.sources.tables import SNAPSHOT_TABLES, existing_tables, read_table, read_tables, table_path
 from courselake import streaming as S
 
 EXTRACT_FROM = "2026-02-01"
@@ -272,24 +271,23 @@ def member_influence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def research_extracts(spark: SparkSession, root: str, research_group: str = RESEARCH_GROUP, date: str | None = None) -> DataFrame:
-    """Export what a research group may see of courses, members, clickstream and activities; return each table's row count.
+    """Export everything that a research group may see, as far as its tables exist; return each exported table's row count.
 
     The tables go to one folder each under the group and ``date`` (by default
-    today). ``research_export`` writes the larger bundle of a lake that also
-    has assets, boards, forums and conversations.
+    today). Rows are counted while they are written. ``research_export`` does
+    the same for a lake that keeps the tool's and the LMS tables apart.
     """
-    t = _t(spark, root, "data_access_dict", "courses", "users", "activities", "clickstream_raw")
-    members = _research_members(t, research_group)
-    extracts = {
-        "courses": RS.research_courses(t["courses"], RS.research_data_access_dict(t["data_access_dict"], research_group)),
-        "users": RS.research_tool_users(members),
-        "mixpanel_events": RS.research_mixpanel_events(t["clickstream_raw"], members),
-        "activities": RS.research_activities(t["activities"], members),
-    }
+    checkpoint_root(spark)
+    tables = existing_tables(spark, root, {*RS.APP_INPUTS, *RS.LMS_INPUTS, "clickstream_raw"})
+    if "clickstream_raw" in tables:
+        tables.setdefault("mixpanel_events", tables["clickstream_raw"])
+    extracts = RS.research_extracts(tables, tables, research_group, stage=lambda df: df.checkpoint())
+    written = {("users" if name == "tool_users" else name): Observation(name) for name in extracts}
+    observed = {name: rows.observe(count, F.count(F.lit(1)).alias("n")) for (name, count), rows in zip(written.items(), extracts.values())}
     day = date or dt.datetime.now(dt.timezone.utc).date().isoformat()
-    export_bundle(extracts, lake_path(spark, "research"), _group_folder(research_group), day)
-    counts = [rows.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name, rows in extracts.items()]
-    return reduce(DataFrame.unionByName, counts)
+    export_bundle(observed, lake_path(spark, "research"), _group_folder(research_group), day)
+    # A table found to be empty may be written without a count.
+    return spark.createDataFrame([(name, count.get.get("n", 0)) for name, count in written.items()], "table_name string, row_count long")
 
 
 def _group_folder(research_group: str) -> str:
@@ -450,8 +448,8 @@ def research_export(
     first failure stops the export.
     """
     checkpoint_root(spark)
-    app = read_tables(spark, app_root, RS.APP_INPUTS)
-    lms = read_tables(spark, lms_root, RS.LMS_INPUTS)
+    app = existing_tables(spark, app_root, RS.APP_INPUTS)
+    lms = existing_tables(spark, lms_root, RS.LMS_INPUTS)
     extracts = RS.research_extracts(app, lms, group, base_url, include_identified, salt, stage=lambda df: df.checkpoint())
     return export_bundle(extracts, dest_root, folder or _group_folder(group), date)
 

@@ -1,9 +1,9 @@
 """Clickstream events of the collaboration tool: parse, flatten, quarantine, count, sessionize.
 
 Each raw line is one JSON document ``{"event": ..., "properties": {...}}``.
-The line is parsed once at the top level (with a corrupt-record column, so a
-truncated line or a non-object is flagged instead of failing the job), and
-the ``properties`` object once more for the six fields used downstream.
+Each line is parsed twice: for the event with its ``properties`` as text, and for the
+six properties used downstream. A truncated line or a non-object is flagged instead of
+failing the job.
 """
 
 from __future__ import annotations
@@ -52,24 +52,28 @@ def parse_clickstream(raw: DataFrame, line_col: str = "event") -> DataFrame:
     # As the only element of an array: text after the object, or a second one, is then no longer ignored.
     strict = {"allowSingleQuotes": "false"}
     line = F.concat(F.lit("["), F.col(line_col), F.lit("]"))
-    top, typed = F.from_json(line, _TOP, strict), F.from_json(line, f"array<struct<properties struct<{_TYPED}>>>", strict)
-    parsed = raw.select(F.col(line_col).alias("line"), F.when(F.size(top) == 1, F.get(top, F.lit(0))).alias("j"), F.when(F.size(top) == 1, F.get(typed, F.lit(0))["properties"]).alias("typed"))
-    usable = F.col("j").isNotNull()
-    props = F.struct(*[_plain_number(F.col(f"typed.{name}")).alias(name) for name in _PROPERTY_NAMES])
-    parsed = parsed.select("line", usable.alias("usable"), "j.event", F.col("j.properties").alias("event_properties"), props.alias("p"))
-    return parsed.select(
-        "line",
-        "usable",
-        F.when(F.col("usable"), F.col("event")).alias("event"),
-        F.when(F.col("usable"), F.col("p.distinct_id")).alias("distinct_id"),
-        F.when(F.col("usable"), epoch_to_timestamp(F.col("p.time"))).alias("created_at"),
-        empty_to_null(F.col("p.asset_id")).alias("asset_id"),
-        empty_to_null(F.col("p.comment_id")).alias("comment_id"),
-        empty_to_null(F.col("p.whiteboard_id")).alias("whiteboard_id"),
-        empty_to_null(F.col("p.whiteboard_element_id")).alias("whiteboard_element_id"),
-        F.when(F.col("usable"), F.col("event_properties")).alias("event_properties"),
+    parses = F.struct(
+        F.from_json(line, _TOP, strict).alias("top"), F.from_json(line, f"array<struct<properties struct<{_TYPED}>>>", strict).alias("typed")
     )
 
+    def fields(parse: F.Column) -> F.Column:
+        usable = F.coalesce(F.size(parse["top"]) == 1, F.lit(False)) & F.get(parse["top"], F.lit(0)).isNotNull()
+        top, typed = F.get(parse["top"], F.lit(0)), F.get(parse["typed"], F.lit(0))["properties"]
+        props = {name: F.when(usable, _plain_number(typed[name])) for name in _PROPERTY_NAMES}
+        return F.struct(
+            usable.alias("usable"),
+            F.when(usable, top["event"]).alias("event"),
+            props["distinct_id"].alias("distinct_id"),
+            epoch_to_timestamp(props["time"]).alias("created_at"),
+            *[empty_to_null(props[name]).alias(name) for name in _PROPERTY_NAMES if name not in ("distinct_id", "time")],
+            F.when(usable, top["properties"]).alias("event_properties"),
+        )
+
+    # The optimiser copies an expression into every use, filters included, but never across a generator.
+    # So each line is parsed once, however many columns a query reads.
+    once = F.explode_outer(F.transform(F.array(parses), fields))
+    return raw.select(F.col(line_col).alias("line"), once.alias("p")).select("line", "p.*")
+
 
 def flatten_clickstream(raw: DataFrame) -> DataFrame:
     """One typed row per usable line, repeats kept; other lines are skipped without error."""

@@ -11,8 +11,7 @@ People appear only as ``hashed_user_id``: the MD5 of their short LMS user id
 join across sources. An unsalted MD5 of a small integer can be reversed by
 enumeration, so the output is pseudonymised, not anonymous; pass a secret
 ``salt`` to ``research_extracts`` for pseudonyms that cannot be enumerated.
-Free text (comments, chats, posts, event properties) passes through
-untouched.
+Free text (comments, chats, posts) passes through untouched.
 
 Grants are a set: a course granted twice is in scope once, and scope is
 applied with semi-joins, so no child row is ever repeated by the scoping.
@@ -407,6 +406,19 @@ LMS_INPUTS = (
 )
 
 
+# What the extracts about assets, boards and LMS forums need at least.
+ASSETS = {"assets", "whiteboard_elements"}
+BOARDS = {"whiteboards", "whiteboard_elements"}
+PEOPLE = {"course_dim", "user_dim"}
+
+
+def without_user_ids(events: DataFrame) -> DataFrame:
+    """Events whose ``event_properties`` lack ``distinct_id``: beside a pseudonym, it would tell whose it is."""
+    properties = F.try_variant_get(F.try_parse_json("event_properties"), "$", "map<string,variant>")
+    kept = F.map_filter(properties, lambda key, _: key != "distinct_id")
+    return events.withColumn("event_properties", F.to_json(kept))
+
+
 def research_extracts(
     app: Mapping[str, DataFrame],
     lms: Mapping[str, DataFrame],
@@ -420,7 +432,8 @@ def research_extracts(
 
     ``app`` maps the collaboration tool's table names (``data_access_dict``,
     ``courses``, ``users``, ``activities``, ...) to DataFrames and ``lms`` the
-    LMS tables. The scoped parents (granted courses, members, assets, boards)
+    LMS tables. An extract is left out where a table that it reads is missing;
+    only grants, courses and users are needed. The scoped parents (granted courses, members, assets, boards)
     are each read by several extracts; ``stage``, when given, is applied to
     each of them once (for example ``DataFrame.checkpoint``), so an export of
     the whole bundle computes them once. With ``include_identified`` the
@@ -428,31 +441,49 @@ def research_extracts(
     roster without them.
     """
     keep = stage or (lambda df: df)
+    given = {*app, *lms}
     access = research_data_access_dict(app["data_access_dict"], group)
     courses = keep(research_courses(app["courses"], access))
     members = keep(research_user_enrollments(app["users"], courses, salt))
-    assets = keep(research_assets(app["assets"], app["whiteboard_elements"], courses))
-    boards = keep(research_whiteboards(app["whiteboards"], app["whiteboard_elements"], courses, base_url))
-    out = {
-        "courses": courses,
-        "mixpanel_events": research_mixpanel_events(app["mixpanel_events"], members),
-        "activities": research_activities(app["activities"], members),
-        "ei_score_configs": research_ei_score_configs(app["activity_types"], courses),
-        "assets": assets,
-        "asset_users": research_asset_users(app["asset_users"], assets, members),
-        "asset_categories": research_asset_categories(app["assets_categories"], app["categories"], assets),
-        "asset_comments": research_asset_comments(app["comments"], assets, members),
-        "asset_whiteboard_elements": research_asset_whiteboard_elements(app["asset_whiteboard_elements"], assets),
-        "whiteboards": boards,
-        "whiteboard_members": research_whiteboard_members(app["whiteboard_members"], boards, members),
-        "whiteboard_elements": research_whiteboard_elements(app["whiteboard_elements"], boards),
-        "whiteboard_chats": research_whiteboard_chats(app["chats"], boards, members),
-        "tool_users": research_tool_users(members),
-        "events": research_events(app["events"], courses, salt),
-        "canvas_discussions_entry": research_canvas_discussions_entry(lms, access, salt),
-        "canvas_discussions_topic": research_canvas_discussions_topic(lms, access, salt),
-        "canvas_conversations": research_canvas_conversations(lms, access, salt),
+    assets = keep(research_assets(app["assets"], app["whiteboard_elements"], courses)) if given >= ASSETS else None
+    boards = keep(research_whiteboards(app["whiteboards"], app["whiteboard_elements"], courses, base_url)) if given >= BOARDS else None
+    # Each extract with the tables it reads beside the grants, courses and users.
+    extracts = {
+        "courses": (set(), lambda: courses),
+        "mixpanel_events": ({"mixpanel_events"}, lambda: without_user_ids(research_mixpanel_events(app["mixpanel_events"], members))),
+        "activities": ({"activities"}, lambda: research_activities(app["activities"], members)),
+        "ei_score_configs": ({"activity_types"}, lambda: research_ei_score_configs(app["activity_types"], courses)),
+        "assets": (ASSETS, lambda: assets),
+        "asset_users": (ASSETS | {"asset_users"}, lambda: research_asset_users(app["asset_users"], assets, members)),
+        "asset_categories": (
+            ASSETS | {"assets_categories", "categories"},
+            lambda: research_asset_categories(app["assets_categories"], app["categories"], assets),
+        ),
+        "asset_comments": (ASSETS | {"comments"}, lambda: research_asset_comments(app["comments"], assets, members)),
+        "asset_whiteboard_elements": (
+            ASSETS | {"asset_whiteboard_elements"},
+            lambda: research_asset_whiteboard_elements(app["asset_whiteboard_elements"], assets),
+        ),
+        "whiteboards": (BOARDS, lambda: boards),
+        "whiteboard_members": (BOARDS | {"whiteboard_members"}, lambda: research_whiteboard_members(app["whiteboard_members"], boards, members)),
+        "whiteboard_elements": (BOARDS, lambda: research_whiteboard_elements(app["whiteboard_elements"], boards)),
+        "whiteboard_chats": (BOARDS | {"chats"}, lambda: research_whiteboard_chats(app["chats"], boards, members)),
+        "tool_users": (set(), lambda: research_tool_users(members)),
+        "events": ({"events"}, lambda: research_events(app["events"], courses, salt)),
+        "canvas_discussions_entry": (
+            PEOPLE | {"discussion_entry_fact", "discussion_entry_dim"},
+            lambda: research_canvas_discussions_entry(lms, access, salt),
+        ),
+        "canvas_discussions_topic": (
+            PEOPLE | {"discussion_topic_fact", "discussion_topic_dim"},
+            lambda: research_canvas_discussions_topic(lms, access, salt),
+        ),
+        "canvas_conversations": (
+            PEOPLE | {"conversation_dim", "conversation_message_dim", "conversation_message_participant_fact"},
+            lambda: research_canvas_conversations(lms, access, salt),
+        ),
     }
+    out = {name: build() for name, (needed, build) in extracts.items() if given >= needed}
     if include_identified:
         out = {("user_enrollments" if k == "tool_users" else k): (members if k == "tool_users" else v) for k, v in out.items()}
     return out

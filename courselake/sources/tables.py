@@ -10,10 +10,11 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courselake.schemas import REQUEST_COLUMNS, columns
+from courselake.schemas import ALL_TABLES, REQUEST_COLUMNS, column_names, columns
 
 SNAPSHOT_TABLES = (
     "course_dim",
@@ -46,6 +47,24 @@ def read_tables(spark: SparkSession, root: str, names: Iterable[str] = SNAPSHOT_
     return {n: read_table(spark, root, n) for n in names}
 
 
+def existing_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Those of the named tables that lie under ``root``, by name.
+
+    A table of that name without the columns of its layout is another system's, and is left out.
+    """
+    found = {}
+    for name in names:
+        try:
+            table = read_table(spark, root, name)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            continue
+        if name not in ALL_TABLES or set(column_names(name)) <= set(table.columns):
+            found[name] = table
+    return found
+
+
 def scan_request_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet request archive in the request log's column order and types.
 

@@ -3,7 +3,7 @@
 import json
 
 from courselake import jobs
-from courselake.plans.clickstream import parse_clickstream, quarantine_clickstream
+from courselake.plans.clickstream import clickstream_daily_counts, flatten_clickstream, parse_clickstream, quarantine_clickstream
 from tests.conftest import data_root
 
 
@@ -38,3 +38,10 @@ def test_times_and_users_must_be_numbers_to_the_last_character(spark):
     line = lambda user, time: json.dumps({"event": "view", "properties": {"distinct_id": user, "time": time}})
     raw = spark.createDataFrame([(line("7", "1520000000d"),), (line("42\n", 1520000000),), (line("42", "1520000000"),)], "event string")
     assert sorted(r["reason"] for r in quarantine_clickstream(raw).collect()) == ["bad_time", "bad_user"]
+
+
+def test_lines_are_parsed_once_however_many_columns_are_read(spark):
+    """One parse gives the event, one its properties; the optimiser must not copy them into filters and columns."""
+    raw = spark.createDataFrame([("{}",)], "event string")
+    for df in (flatten_clickstream(raw), quarantine_clickstream(raw), clickstream_daily_counts(raw)):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 2

@@ -3,6 +3,7 @@
 All names, emails and texts below are made up for the test.
 """
 
+import json
 import hashlib
 
 import pytest
@@ -236,3 +237,19 @@ def test_research_export_writes_every_table_with_a_header(spark, tables, bundle)
         assert len(lines) - 1 == len(bundle[name]), name
     header = [line for line in spark.read.text(written[0]).collect() if line.value.startswith("1\t")][0].value
     assert header.split("\t")[1:4] == ["id", "canvas_course_id", "canvas_course_name"]
+
+
+def test_exported_events_hold_no_user_id_and_missing_tables_are_left_out(tables):
+    app, lms = tables
+    few = R.research_extracts({k: app[k] for k in ("data_access_dict", "courses", "users", "mixpanel_events")}, {}, GROUP)
+    assert list(few) == ["courses", "mixpanel_events", "tool_users"]
+    (event,) = few["mixpanel_events"].collect()
+    assert json.loads(event.event_properties) == {"time": 1767225600, "asset_id": ""}
+
+
+def test_research_extracts_of_no_course_are_counted_as_empty(spark):
+    from courselake import jobs
+    from tests.conftest import data_root
+
+    counts = {r.table_name: r.row_count for r in jobs.research_extracts(spark, data_root("sf0.001"), "no such group").collect()}
+    assert counts == {"courses": 0, "users": 0, "mixpanel_events": 0, "activities": 0}
