@@ -24,7 +24,7 @@ from courselake.operators import (
     student_population,
 )
 from courselake.plans import analytics as A
-from courselake.plans import influence, integrity
+from courselake.plans import influence, integrity, timeline
 from courselake.plans import clickstream as C
 from courselake.plans import models as M
 from courselake.plans import requests as R
@@ -290,6 +290,13 @@ def research_extracts(spark: SparkSession, root: str, research_group: str = RESE
     return spark.createDataFrame([(name, count.get.get("n", 0)) for name, count in written.items()], "table_name string, row_count long")
 
 
+def research_timeline(spark: SparkSession, root: str, research_group: str = RESEARCH_GROUP) -> DataFrame:
+    """Everything that people did in a research group's courses, in both systems, under one pseudonym each."""
+    t = _t(spark, root, "data_access_dict", "course_dim", "user_dim", "requests", "assignment_dim", "submission_dim",
+           "courses", "users", "clickstream_raw", "activities")
+    return timeline.research_timeline(t, research_group)
+
+
 def _group_folder(research_group: str) -> str:
     """The pattern of a research group without its wildcards."""
     return research_group.replace("%", "").replace("_", "").strip("-") or "all"

@@ -12,6 +12,7 @@ from courselake.streaming.jobs import (
     stream_current_requests,
     stream_requests,
 )
+from courselake.streaming.upkeep import update_page_view_stats
 
 __all__ = [
     "generation_paths",
@@ -24,4 +25,5 @@ __all__ = [
     "stream_clickstream",
     "stream_current_requests",
     "stream_requests",
+    "update_page_view_stats",
 ]

@@ -8,7 +8,7 @@ import pytest
 from courselake import jobs, streaming
 from courselake.plans import analytics as A
 from courselake.plans import clickstream as C
-from courselake.plans import integrity
+from courselake.plans import integrity, timeline
 from courselake.plans import requests as R
 from courselake.plans import research as RS
 
@@ -33,6 +33,7 @@ CASES = {
     "course_time_on_task": (jobs.course_time_on_task, R.COURSE_TIME_ON_TASK_SQL),
     "research_activities": (jobs.research_activities, RS.RESEARCH_ACTIVITIES_SQL),
     "research_mixpanel_events": (jobs.research_mixpanel_events, RS.RESEARCH_MIXPANEL_EVENTS_SQL),
+    "research_timeline": (jobs.research_timeline, timeline.RESEARCH_TIMELINE_SQL),
     "research_extracts": (jobs.research_extracts, RS.RESEARCH_EXTRACTS_SQL),
     "snapshot_integrity": (jobs.snapshot_integrity, integrity.SNAPSHOT_INTEGRITY_SQL),
     "pseudonymize_requests": (jobs.pseudonymize_requests, R.PSEUDONYMIZE_REQUESTS_SQL),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courselake import streaming
 from courselake.plans.clickstream import flatten_clickstream, quarantine_clickstream
+from courselake.schemas import schema
 from courselake.sources.tables import read_table
 
 from tests.conftest import data_root
@@ -104,3 +105,25 @@ def test_retired_files_lead_to_a_new_generation(spark, tmp_path):
     assert sorted(os.listdir(f"{data}/requests")) == ["gen=1", "gen=2"]
     assert left.exceptAll(requests.filter("interaction_micros % 2 = 1")).isEmpty() and left.count() == run().count()
     assert left.count() + even.filter("interaction_micros % 2 = 0").count() == requests.filter("interaction_micros IS NOT NULL").count()
+
+
+def test_page_view_stats_follow_new_files_and_enrollments(spark, tmp_path):
+    """Made-up views: user 2 is enrolled only on the second night and brings an earlier view along; user 1 leaves."""
+    src, store, state = (str(tmp_path / name) for name in ("landed", "store", "state"))
+    column = {name: i for i, name in enumerate(schema("requests").fieldNames())}
+
+    def land(*views):
+        rows = [[None] * len(column) for _ in views]
+        for row, (user, url) in zip(rows, views):
+            row[column["user_id"]], row[column["course_id"]], row[column["url"]] = user, 9, url
+        spark.createDataFrame(rows, schema("requests")).write.mode("append").parquet(src)
+
+    def night(number, *users):
+        enrolled = spark.createDataFrame([(u, 9, "StudentEnrollment", "active") for u in users], "user_id long, course_id long, type string, workflow_state string")
+        return [tuple(r)[:5] for r in streaming.update_page_view_stats(spark, src, enrolled, store, state, number).orderBy("night").collect()]
+
+    land((1, "/courses/9"), (1, "/courses/9"), (2, "/courses/9"), (3, "/dashboard"))
+    first = (1, 9, 2, 2, 1.0)
+    assert night(1, 1, 3) == [first]
+    land((3, "/courses/9"), (3, "/courses/9"), (3, "/courses/9"))
+    assert night(2, 2, 3) == night(2, 2, 3) == [first, (2, 9, 2, 4, 2.0)]
