@@ -2,7 +2,7 @@
 
 The writer stores equal payloads once. The first page with a payload is a
 ``response`` record, later ones are ``revisit`` records that refer to it. Records are
-written by Spark's text writer, so files appear in any store that Spark writes to,
+written by Spark's text writer, compressed, so files appear in any store that Spark writes to,
 and only whole, committed files are seen.
 
 The reader plans groups of files as partitions. It parses a record's headers first and
@@ -12,6 +12,7 @@ when the option ``payload`` is false, is skipped without being read.
 
 from __future__ import annotations
 
+import gzip
 import io
 from collections.abc import Iterable, Iterator
 
@@ -66,7 +67,8 @@ def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z",
 
     The payload is the html as UTF-8; null html is an empty payload. A null url
     has no target header, and line breaks in a url are escaped. Rows that share
-    an id are all written. ``date`` is the capture time in every record.
+    an id are all written. ``date`` is the capture time in every record. Files
+    are compressed with gzip.
     """
     payload = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", payload.alias("html"))
@@ -87,7 +89,7 @@ def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z",
         F.coalesce(F.concat(F.lit(f"\r\nWARC-Profile: {REVISIT_PROFILE}\r\nWARC-Refers-To: <urn:page:"), F.col("refers_to").cast("string"), F.lit(">")), F.lit("")),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length("_block"), F.lit("\r\n\r\n"), F.col("_block"),
     )
-    rows.withColumn("_block", block).select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", max_records_per_file).text(path)
+    rows.withColumn("_block", block).select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", max_records_per_file).option("compression", "gzip").text(path)
 
 
 class Files(InputPartition):
@@ -169,7 +171,8 @@ class WarcReader(DataSourceReader):
         for path in partition.paths:
             with store.open_input_file(path) as file:
                 rows, size = [], 0
-                for headers, payload in read_records(io.BufferedReader(file, 1 << 20), self.wanted, self.with_payload):
+                plain = gzip.GzipFile(fileobj=file) if path.endswith(".gz") else file
+                for headers, payload in read_records(io.BufferedReader(plain, 1 << 20), self.wanted, self.with_payload):
                     known = [headers.get(name.lower()) for name in HEADER_COLUMNS.values()]
                     rows.append((*known, payload))
                     size += 500 + len(payload or b"")
