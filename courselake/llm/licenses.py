@@ -145,17 +145,22 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, contained
     bands = bands_for(contained)
     table = docs.sparkSession.createDataFrame(known, "template int, license string, wanted array<bigint>, versions array<array<bigint>>").withColumn("n", F.size("wanted"))
     least = min(math.ceil(contained * len(s)) for _, _, s, _ in known)
-    anything = F.array(*[F.lit(h) for h in sorted({h for _, _, s, _ in known for h in s})])
+    every_shingle = sorted({h for _, _, s, _ in known for h in s})
+    anything = F.array(*map(F.lit, every_shingle))
 
     telling = "|".join(telling_words([r["w"] for r in rows], contained))
     # As a filter inside explode, the hashes are computed once, not for a filter and again for the result.
     enough = F.filter(F.array(shingles(F.col("text"))), lambda s: F.size(F.array_intersect(s, anything)) >= least)
-    hashed = docs.filter(F.lower("text").rlike(telling)).select("doc_id", F.explode(enough).alias("s"))
+    # Positions of shingles that some template has: only windows around them can match.
+    marked = F.transform(
+        enough, lambda s: F.struct(s.alias("s"), F.filter(F.sequence(F.lit(0), F.size(s) - 1), lambda i: F.get(s, i).isin(every_shingle)).alias("hits"))
+    )
+    hashed = docs.filter(F.lower("text").rlike(telling)).select("doc_id", F.explode(marked).alias("d")).select("doc_id", "d.*")
     lengths = sorted({len(s) for _, _, s, _ in known})
     steps = F.explode(F.array(*[F.struct(F.lit(n).alias("n"), F.lit(max(1, n // 2)).alias("step")) for n in lengths]))
     windows = (
         hashed.withColumn("cut", steps)
-        .withColumn("start", F.explode(F.expr("sequence(0, size(s) - 1, cut.step)")))
+        .withColumn("start", F.explode(_starts_near("hits", F.col("cut.n"), F.col("cut.step"), contained)))
         .select("doc_id", F.col("cut.n").alias("n"), "start", F.expr("slice(s, start + 1, cut.n + cut.step)").alias("window"))
         .filter(F.size(F.array_intersect("window", anything)) >= F.ceil(F.lit(contained) * F.col("n")))
     )
@@ -194,5 +199,16 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, contained
     return found.groupBy("doc_id", "license").agg(best.alias("b")).select("doc_id", "license", "b.contained", (-F.col("b.back")).alias("first_word"))
 
 
+def _starts_near(hits: str, n: Column, step: Column, contained: float) -> Column:
+    """Starts of the windows (``n + step`` shingles from each multiple of ``step``) that hold enough of the positions ``hits``."""
+
+    def holding(i: Column) -> Column:
+        first = F.greatest(F.lit(0), F.floor((i - n) / step)).cast("int")
+        return F.transform(F.sequence(first, F.floor(i / step).cast("int")), lambda k: k * step)
+
+    starts = F.array_distinct(F.flatten(F.transform(hits, holding)))
+    return F.filter(starts, lambda start: F.size(F.filter(hits, lambda i: i.between(start, start + n + step - 1))) >= F.ceil(F.lit(contained) * n))
+
+
 def _rehashed(values: Column, band: int) -> Column:
     return F.transform(values, lambda h: F.xxhash64(h, F.lit(band)))
