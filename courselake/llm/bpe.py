@@ -128,18 +128,17 @@ def piece_starts(text: str, first: np.ndarray, classes: np.ndarray) -> np.ndarra
 
 
 class Merger(dict):
-    """Maps a piece to its token ids, as the bytes of an int32 array; merges it when it is asked for first."""
+    """Maps a piece's bytes to its token ids, as the bytes of an int32 array; merges it when it is asked for first."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.ranks = ranks
 
-    def __missing__(self, piece: str) -> bytes:
-        data = piece.encode()
-        whole = self.ranks.get(data)
-        ids = [whole] if whole is not None else self.merge(data)
+    def __missing__(self, piece: bytes) -> bytes:
+        whole = self.ranks.get(piece)
+        ids = [whole] if whole is not None else self.merge(piece)
         out = np.array(ids, np.int32).tobytes()
-        if len(data) <= 64:
+        if len(piece) <= 64:
             if len(self) >= CACHED_PIECES:
                 self.clear()
             self[piece] = out
@@ -182,13 +181,23 @@ def _replaced(batch: pa.RecordBatch, dropped: list[str], **columns: pa.Array) ->
     return pa.RecordBatch.from_pydict(kept | columns)
 
 
-def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids", offsets: str = "offsets") -> DataFrame:
+def cut_pieces(text: str, starts: np.ndarray) -> pa.Array:
+    """The UTF-8 bytes of the pieces that begin at the characters ``starts``."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    sizes = (1 + (points > 0x7F).view(np.int8) + (points > 0x7FF).view(np.int8) + (points > 0xFFFF).view(np.int8)).astype(np.int8)
+    at = np.append(0, np.cumsum(sizes, dtype=np.int64))
+    offsets = np.append(at[starts], at[-1])
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(text.encode())])
+
+
+def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids", offsets: str | None = "offsets") -> DataFrame:
     """Replaces ``text`` by its token ids and each token's byte offset in the text.
 
     ``ranks_path`` names a rank file that the driver reads; its content goes to
     the tasks with the code (about 1 MB). Tokens, pieces and order are those of
     the tokenizer library without special tokens. A null or empty text has no
     tokens. Other columns stay, except ones named like the two new columns.
+    With ``offsets=None``, only the ids are returned.
     """
     with open(ranks_path, "rb") as file:
         rank_file = file.read()
@@ -206,11 +215,17 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids
             joined = "".join(texts)
             first = np.unique(np.append(0, ends[:-1]))
             starts = piece_starts(joined, first[first < len(joined)], classes) if joined else np.zeros(0, int)
-            cuts = [*starts.tolist(), len(joined)]
-            pieces = [merger[joined[a:b]] for a, b in itertools.pairwise(cuts)]
-            tokens = np.frombuffer(b"".join(pieces), np.int32)
-            by_piece = np.append(0, np.cumsum(np.fromiter(map(len, pieces), int, len(pieces)) // 4))
+            coded = cut_pieces(joined, starts).dictionary_encode()
+            codes = coded.indices.to_numpy()
+            distinct = [merger[piece] for piece in coded.dictionary.to_pylist()]
+            n_ids = np.fromiter(map(len, distinct), np.int64, len(distinct)) // 4
+            lists = pa.LargeListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_ids))), pa.array(np.frombuffer(b"".join(distinct), np.int32)))
+            tokens = lists.take(coded.indices).flatten().to_numpy()
+            by_piece = np.append(0, np.cumsum(n_ids[codes]))
             bounds = np.append(0, by_piece[np.searchsorted(starts, ends)])
+            if offsets is None:
+                yield _replaced(batch, [text], **{ids: pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(tokens))})
+                continue
             sizes = token_bytes[tokens]
             at = np.append(0, np.cumsum(sizes, dtype=np.int64))
             within = at[:-1] - np.repeat(at[bounds[:-1]], np.diff(bounds))
@@ -221,7 +236,8 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids
             )
 
     kept = [f for f in docs.schema.fields if f.name not in (text, ids, offsets)]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), f"`{ids}` array<int>", f"`{offsets}` array<int>"])
+    new = [f"`{name}` array<int>" for name in (ids, offsets) if name]
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), *new])
     return docs.select(*[F.col(f"`{f.name}`") for f in kept], F.col(text)).mapInArrow(run, schema)
 
 
@@ -235,15 +251,18 @@ def decode(tokens: DataFrame, ranks_path: str, ids: str = "ids", data: str = "da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = parse_ranks(rank_file)
-        token_of = np.full(max(ranks.values()) + 1, b"", object)
-        for token, rank in ranks.items():
-            token_of[rank] = token
+        by_rank = {rank: token for token, rank in ranks.items()}
+        token_of = pa.array([by_rank.get(i) for i in range(max(by_rank) + 1)], pa.large_binary())
         for batch in batches:
             lists = batch[ids]
-            values = lists.flatten().to_numpy(zero_copy_only=False)
+            tokens = token_of.take(lists.flatten())
+            if tokens.null_count:
+                raise ValueError("a token id that the rank file lacks")
             bounds = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0)))
-            texts = [b"".join(token_of[values[a:b]]) for a, b in itertools.pairwise(bounds.tolist())]
-            yield _replaced(batch, [], **{data: pa.array(texts, pa.binary())})
+            # The tokens lie one after another in memory, so a text is a slice of them.
+            at = np.frombuffer(tokens.buffers()[1], np.int64)[tokens.offset :][bounds]
+            texts = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(at), tokens.buffers()[2]])
+            yield _replaced(batch, [], **{data: texts.cast(pa.binary())})
 
     kept = [f for f in tokens.schema.fields if f.name != data]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), f"`{data}` binary"])

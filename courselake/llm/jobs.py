@@ -22,8 +22,8 @@ def rank_file(folder: str | None = None) -> str:
 def byte_bpe(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of every document, decoded again: token count and digests of the ids and of the decoded bytes."""
     ranks = rank_file()
-    tokens = bpe.encode(read_table(spark, root, "documents").select("doc_id", "text"), ranks)
-    return bpe.decode(tokens.drop("offsets"), ranks).select(
+    tokens = bpe.encode(read_table(spark, root, "documents").select("doc_id", "text"), ranks, offsets=None)
+    return bpe.decode(tokens, ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         bpe.ids_digest().alias("ids_sha256"),
