@@ -43,5 +43,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = stored(small_star(large_star(links)))
         # Done when every node has one link, and none that is linked to has a link of its own.
         twice = links.groupBy("a").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("a")
-        if twice.unionByName(links.select(F.col("b").alias("a")).join(links.select("a"), "a", "left_semi")).isEmpty():
+        if twice.unionByName(links.select(F.col("b").alias("a")).distinct().join(links.select("a"), "a", "left_semi")).isEmpty():
             return links.select(F.col("a").alias("id"), F.col("b").alias("component"))

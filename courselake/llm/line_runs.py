@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courselake.llm.columns import keeps_columns
 from courselake.llm.joins import parts_of, spread_join
 from courselake.session import checkpoint_root
 
@@ -67,6 +68,7 @@ def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, long_line: int =
     return deleted.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("deleted"))
 
 
+@keeps_columns("doc_id", "text", "n_chars", "n_deleted")
 def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, long_line: int = LONG_LINE) -> DataFrame:
     """``docs`` without later copies of repeated runs of lines, and ``n_deleted``, how many lines that were.
 

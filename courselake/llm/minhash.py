@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courselake.llm.columns import keeps_columns
 from courselake.llm.components import connected_components
 from courselake.llm.joins import parts_of, spread_join
 from courselake.llm.shingles import WordHasher, as_bytes, mixed, shingle_set, text_slices
@@ -208,6 +209,7 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
     return grouped.unionByName(alone).withColumnRenamed("id", "doc_id")
 
 
+@keeps_columns("doc_id", "text")
 def drop_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates: the one with the smallest id. Columns stay as they are."""
     found = near_duplicates(docs, n_words, percent).filter("doc_id <> component_id").select(F.col("doc_id").alias("_id"))

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from courselake.llm.columns import keeps_columns
 from courselake.llm.text import word_count
 from courselake.session import checkpoint_root
 
@@ -96,6 +97,7 @@ def mix_plan(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0, m
     )
 
 
+@keeps_columns("doc_id", "text", "source")
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0, max_epochs: int = MAX_EPOCHS) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as ``mix_plan`` takes it, whole, with the same columns.
 

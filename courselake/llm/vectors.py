@@ -12,13 +12,15 @@ and one link per vector, never pairs.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselake.llm.components import connected_components
+from courselake.llm.text import let
 from courselake.session import checkpoint_root
 
 #: Pivots are about the square root of the rows, within these bounds.
@@ -89,23 +91,40 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93) -> Da
     precision, is ``threshold`` or more. ``n_links`` counts a row's links and
     ``component_id`` is the smallest id that links lead to. Rows with a null
     label, and vectors that are null, empty, zero, hold a null or non-finite
-    component or have another length than most, are linked with nothing. Links are found through the
-    index, so a few can be missed; links below the threshold are never returned.
+    component, are linked with nothing, and so are vectors of different lengths.
+    Links are found through the index, so a few can be missed; links below the
+    threshold are never returned.
     """
     checkpoint_root(embeddings.sparkSession)
-    vector = F.col("embedding").cast("array<double>")
-    norm = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
-    finite = (norm > 0) & (norm < float("inf"))
-    usable = embeddings.filter(F.col("label").isNotNull() & finite).select(
-        F.col("vec_id").alias("id"), "label", vector.alias("vector"), norm.alias("norm")
-    )
-    usable = usable.select("id", "label", F.transform("vector", lambda x: x / F.col("norm")).alias("vector"))
-    lengths = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+
+    def unit(vector: Column) -> Column:
+        norm = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
+        return let(norm, lambda n: F.when((n > 0) & (n < float("inf")), F.transform(vector, lambda x: x / n)))
+
+    known = embeddings.filter("label IS NOT NULL").select(F.col("vec_id").alias("id"), "label", let(F.col("embedding").cast("array<double>"), unit).alias("vector"))
+    usable = known.filter("vector IS NOT NULL").checkpoint()
     everything = embeddings.select("vec_id")
-    if lengths is None:
+    # Embeddings of one model have one length, so there are few.
+    lengths = usable.groupBy(F.size("vector").alias("length")).count().filter("count > 1").collect()
+    found = [_links(usable.filter(F.size("vector") == r["length"]), r["count"], threshold) for r in lengths]
+    if not found:
         return everything.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    usable = usable.filter(F.size("vector") == lengths["length"])
-    count = min(max(PIVOTS[0], math.isqrt(lengths["count"])), PIVOTS[1])
+    found = reduce(DataFrame.unionByName, found)
+    components = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
+    counts = found.groupBy("id").agg(F.sum("n").alias("n_links"))
+    return (
+        everything.join(counts.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+        .join(components.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+    )
+
+
+def _links(usable: DataFrame, n_rows: int, threshold: float) -> DataFrame:
+    """``id, n, root`` per list of the index and block: a vector's links there and the smallest id it is tied to.
+
+    ``usable`` has ``id, label`` and a unit ``vector``; all have one length.
+    """
+    count = min(max(PIVOTS[0], math.isqrt(n_rows)), PIVOTS[1])
     candidates = usable.orderBy(F.xxhash64("id"), "id").limit(CANDIDATES * count).select("vector").toArrow()["vector"]
     pivots = spread_pivots(np.stack(candidates.to_numpy()), count, threshold)
     depth = min(NEAREST, len(pivots))
@@ -119,7 +138,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93) -> Da
                 columns = {name: batch[name] for name in ("id", "label", "vector")}
                 yield pa.RecordBatch.from_pydict(columns | {"nearest": pa.ListArray.from_arrays(bounds, pa.array(nearest.ravel()))})
 
-    label = embeddings.schema["label"].dataType.simpleString()
+    label = usable.schema["label"].dataType.simpleString()
     described = usable.mapInArrow(describe, f"id bigint, label {label}, vector array<double>, nearest array<int>").checkpoint()
     entries = described.withColumn("pivot", F.explode("nearest"))
     lists = entries.groupBy("label", "pivot").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
@@ -131,11 +150,4 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93) -> Da
         .withColumn("other", other)
         .select("label", "pivot", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "vector", "nearest")
     )
-    found = placed.groupBy("label", "pivot", "i", "j").applyInArrow(lambda t: _compare(t, threshold), "id bigint, n bigint, root bigint").checkpoint()
-    components = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    counts = found.groupBy("id").agg(F.sum("n").alias("n_links"))
-    return (
-        everything.join(counts.withColumnRenamed("id", "vec_id"), "vec_id", "left")
-        .join(components.withColumnRenamed("id", "vec_id"), "vec_id", "left")
-        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
-    )
+    return placed.groupBy("label", "pivot", "i", "j").applyInArrow(lambda t: _compare(t, threshold), "id bigint, n bigint, root bigint").checkpoint()
