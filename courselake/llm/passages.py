@@ -1,14 +1,19 @@
-"""Passages that repeat in a corpus, by sparse suffixes over words.
+"""Passages that repeat in a corpus, by a sparse suffix array over words.
 
-Only suffixes at minimiser positions are kept: of every 16 successive positions, the one
+Only suffixes at minimiser positions are kept: of every 26 successive positions, the one
 whose next eight words hash lowest. Equal text selects equal positions, so any shared passage
-of 50 words has a kept suffix within its first 16 words, followed by 35 more that are equal.
-Suffixes are grouped by the hash of those 35 words, which brings equal ones together; each is
-compared with the first of its group, and the match is extended word by word to both sides.
+of 50 words has a kept suffix within its first 26 words, followed by 24 more that are equal.
+The kept suffixes are sorted over the whole corpus by these 25 words, and neighbours compared:
+one that differs from both has no repeated passage around it and goes.
 
-Where three or more suffixes are neighbours, one may share 50 words with a later neighbour but
-fewer with the first. The 50-word windows around it that the first neighbour lacks are therefore
-brought together by their own hash, and each is matched with the first document that has it.
+Around the others, matches are extended to both sides. A passage of 50 words may begin at any
+of the 26 positions up to a kept suffix, so the suffixes from there on are sorted by their
+first 50 words, and neighbours that agree refer to the first of them. Successive positions that
+refer to successive positions of one document make one passage, however long.
+
+Both sorts compare 64-bit hashes of the words in place of the words, which keeps equal ones side
+by side. Rows are dealt out by hash, document and position, so a passage that very many documents
+share is spread over many tasks. No text is ever compared with another pair by pair.
 
 Of equal passages within one document only the first is compared with other documents. The
 later ones are found in the document itself and refer to that first one.
@@ -20,15 +25,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courselake.llm.joins import parts_of, spread_join
 from courselake.llm.shingles import FACTOR, INVERSE, WordHasher, as_bytes, mixed, text_slices
-from courselake.session import checkpoint_root
+from courselake.llm.stored import stored
 
 MIN_WORDS = 50
-WINDOW = 16
+WINDOW = 26
 GRAM = 8
 
 
@@ -89,37 +94,87 @@ def repeats_within(words: np.ndarray, min_words: int = MIN_WORDS) -> list[tuple[
     return spans
 
 
-def _compared(a: np.ndarray, b: np.ndarray | None, seeds: list[tuple[int, int, bool]], min_words: int) -> tuple[list, np.ndarray]:
-    """Passages of ``a`` that ``b`` has too, as (start, end, start in ``b``), and the windows around crowded seeds outside them.
+def passage_starts(words: np.ndarray, kept: np.ndarray, min_words: int = MIN_WORDS) -> list[tuple[int, np.ndarray]]:
+    """Runs of positions from which ``min_words`` words lead over one of the ``kept`` suffixes: start, and the words' hash at each.
+
+    Of positions with equal words only the first is among them.
+    """
+    if len(words) < min_words:
+        return []
+    hashes = run_hashes(words, min_words)
+    edges = np.zeros(len(hashes) + 1, np.int64)
+    np.add.at(edges, np.clip(kept - WINDOW + 1, 0, len(hashes)), 1)
+    np.add.at(edges, np.minimum(kept + 1, len(hashes)), -1)
+    at = np.flatnonzero(np.cumsum(edges[:-1]))
+    at = at[np.sort(np.unique(hashes[at], return_index=True)[1])]
+    return [(int(run[0]), hashes[run]) for run in np.split(at, np.flatnonzero(np.diff(at) > 1) + 1) if len(run)]
+
+
+def with_equal_neighbour(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows ``run, id, at`` sorted by ``run``, those whose ``run`` a neighbour has, too.
 
-    A seed is (shift, position in ``a``, crowded), in order. Without ``b`` nothing is compared.
+    The first and last row of a partition stay, as their neighbours may be in another one.
+    """
+    waiting, equal = None, True
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = batch if waiting is None else pa.Table.from_batches([waiting, batch]).combine_chunks().to_batches()[0]
+        run = rows["run"].to_numpy()
+        same = run[1:] == run[:-1]
+        before = np.append(equal, same)
+        yield rows.slice(0, len(run) - 1).filter(pa.array(before[:-1] | same)).select(["id", "at"])
+        waiting, equal = rows.slice(len(run) - 1), bool(before[-1])
+    if waiting is not None:
+        yield waiting.select(["id", "at"])
+
+
+def with_first_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows ``key, id, at`` in this order, those with the ``key`` of their predecessor, and the first row that has it.
+
+    Equal rows may begin in an earlier partition. So all rows with a partition's
+    first key are returned, with that key, and a last row without ``id`` tells its
+    last key and the first row that has it here.
     """
-    spans, missing, diagonal, start, end = [], [], None, 0, 0
-    for shift, at, crowded in seeds:
-        if b is not None and (shift != diagonal or at >= end):
-            diagonal = shift
-            start, end = at - _agreeing(a[:at][::-1], b[: at - shift][::-1]), at + _agreeing(a[at:], b[at - shift :])
-            if end - start >= min_words:
-                spans.append((start, end, start - shift))
-        if crowded:
-            windows = np.arange(max(0, at - WINDOW + 1), min(at, len(a) - min_words) + 1)
-            missing.append(windows[(windows < start) | (windows + min_words > end)])
-    return sorted(spans), np.unique(np.concatenate(missing)) if missing else np.zeros(0, np.int64)
+    head = key = first = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys, ids, at = (batch[name].to_numpy() for name in ("key", "id", "at"))
+        if head is None:
+            head = keys[0]
+        begins = np.append(keys[0] != key if key is not None else True, keys[1:] != keys[:-1])
+        place = np.maximum.accumulate(np.where(begins, np.arange(len(keys)), -1))
+        first_id, first_at = ids[place], at[place]
+        if first is not None:
+            first_id[place < 0], first_at[place < 0] = first
+        key, first = keys[-1], (first_id[-1], first_at[-1])
+        kept = ~begins | (keys == head)
+        columns = [ids[kept], at[kept], first_id[kept], first_at[kept], pa.array(keys[kept], mask=keys[kept] != head)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "at", "first_id", "first_at", "key"])
+    if first is not None:
+        columns = [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32()), pa.array([first[0]]), pa.array([first[1]]), pa.array([key])]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "at", "first_id", "first_at", "key"])
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id, start, end, first_doc_id, first_start``: passages that stand earlier in the corpus, too.
 
     A passage is ``min_words`` or more successive words, equal but for the case
-    of A-Z and for white space, and as long as the two documents agree.
-    ``start`` and ``end`` count words from 0. ``first_doc_id`` is the smallest id
-    with that text. Documents with equal words throughout are one class: the
-    others refer to the first as a whole, and only the first is compared with
-    the rest of the corpus. Of a passage that one document holds several times, the
-    later copies refer to the first in the same document.
-    Null texts and shorter ones have no passages. Rows with a null id are left out.
+    of A-Z and for white space. ``start`` and ``end`` count words from 0.
+    ``first_doc_id`` is the smallest id with that text. Where a smaller id has only
+    a part of a passage, that part is a passage of its own, which may overlap the
+    rest. Documents with equal words throughout are one class: the others refer to
+    the first as a whole, and only the first is compared with the rest of the
+    corpus. Of a passage that one document holds several times, the later copies
+    refer to the first in the same document.
+
+    ``min_words`` is 34 or more. Null texts and shorter ones have no passages, an
+    empty table has none. Rows with a null id are left out. Rows that share an id
+    count as one document: passages are not sought between them.
     """
-    checkpoint_root(docs.sparkSession)
+    if min_words < WINDOW + GRAM:
+        raise ValueError(f"min_words must be at least {WINDOW + GRAM}")
     docs = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").filter("id IS NOT NULL")
 
     inner = pa.list_(pa.struct([(name, pa.int32()) for name in ("start", "end", "first")]))
@@ -142,60 +197,44 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 }
             )
 
-    selected = docs.mapInArrow(select, "id bigint, n_words int, whole bigint, at array<int>, within array<struct<start: int, end: int, first: int>>, run array<bigint>").checkpoint()
+    selected = stored(docs.mapInArrow(select, "id bigint, n_words int, whole bigint, at array<int>, within array<struct<start: int, end: int, first: int>>, run array<bigint>"))
     long = selected.filter(F.col("n_words") >= min_words).select("id", "n_words", "whole")
     firsts = long.groupBy("whole", "n_words").agg(F.min("id").alias("first"), parts_of(long))
-    copies = spread_join(long, firsts, ["whole", "n_words"]).filter("id <> first").checkpoint()
+    copies = stored(spread_join(long, firsts, ["whole", "n_words"]).filter("id <> first"))
 
     compared_once = selected.join(copies.select("id"), "id", "left_anti")
     within = compared_once.select("id", F.explode("within").alias("s")).select(F.col("id").alias("doc_id"), "s.start", "s.end", F.col("id").alias("first_doc_id"), F.col("s.first").alias("first_start"))
-    suffixes = compared_once.select("id", F.explode(F.arrays_zip("at", "run")).alias("s")).select("id", "s.at", "s.run")
-    neighbours = suffixes.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "at")).alias("first"), parts_of(suffixes)).filter("n > 1")
-    matches = spread_join(suffixes, neighbours, ["run"]).withColumn("crowded", F.col("n") > 2)
-    compared = _compare(docs, matches.filter("id <> first.id OR (crowded AND at <> first.at)"), min_words).checkpoint()
-
-    windows = compared.filter("window IS NOT NULL").select(F.col("doc_id").alias("id"), F.col("start").alias("at"), "window")
-    holders = windows.groupBy("window").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last"), parts_of(windows)).filter("last > first.id")
-    later = spread_join(windows, holders.drop("last"), ["window"]).filter("id <> first.id").withColumn("crowded", F.lit(False))
-    found = compared.unionByName(_compare(docs, later, min_words)).filter("window IS NULL").drop("window").distinct()
     whole = copies.select(F.col("id").alias("doc_id"), F.lit(0).alias("start"), F.col("n_words").alias("end"), F.col("first").alias("first_doc_id"), F.lit(0).alias("first_start"))
-    return found.unionByName(within).unionByName(whole)
+    suffixes = compared_once.select("id", F.explode(F.arrays_zip("at", "run")).alias("s")).select("s.run", "id", "s.at")
+    return _shared(docs, suffixes, min_words).unionByName(within).unionByName(whole)
 
 
-def _compare(docs: DataFrame, matches: DataFrame, min_words: int) -> DataFrame:
-    """Extends ``matches`` (``id, at, first, crowded``) in the texts.
-
-    Returns the passages found and, with their hash in ``window``, the windows
-    around crowded matches that ``first`` lacks.
-    """
-    seed = F.struct((F.col("at") - F.col("first.at")).alias("shift"), "at", "crowded")
-    pairs = matches.groupBy("id", F.col("first.id").alias("other")).agg(F.sort_array(F.collect_list(seed)).alias("seeds")).checkpoint()
+def _shared(docs: DataFrame, suffixes: DataFrame, min_words: int) -> DataFrame:
+    """The passages around ``suffixes`` (``run, id, at``) that a document with a smaller id has, too."""
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in text_slices(batches):
-            words = [(w >> np.uint64(32)).astype(np.uint32).view(np.int32) for w in hasher(as_bytes(batch["text"]))]
-            yield pa.RecordBatch.from_pydict({"id": batch["id"], "words": pa.array(words, pa.list_(pa.int32()))})
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for row in range(batch.num_rows):
-                a, b = (batch[name][row].values.to_numpy() for name in ("words", "other_words"))
-                doc, other = batch["id"][row].as_py(), batch["other"][row].as_py()
-                seeds = [tuple(seed.values()) for seed in batch["seeds"][row].as_py()]
-                spans, missing = _compared(a, None if doc == other else b, seeds, min_words)
-                found += [(doc, start, end, other, first, None) for start, end, first in spans]
-                if len(missing):
-                    hashes = run_hashes(a.view(np.uint32).astype(np.uint64), min_words)[missing].view(np.int64)
-                    found += [(doc, start, None, None, None, window) for start, window in zip(missing.tolist(), hashes.tolist())]
-            columns = zip(*found) if found else [()] * 6
-            names = ("doc_id", "start", "end", "first_doc_id", "first_start", "window")
-            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int64())
-            yield pa.RecordBatch.from_pydict({n: pa.array(c, k) for n, c, k in zip(names, columns, kinds)})
-
-    needed = pairs.select("id").unionByName(pairs.select(F.col("other").alias("id"))).distinct()
-    words = docs.join(needed, "id", "left_semi").mapInArrow(hashed, "id bigint, words array<int>")
-    both = pairs.join(words, "id").join(words.select(F.col("id").alias("other"), F.col("words").alias("other_words")), "other")
-    schema = "doc_id bigint, start int, end int, first_doc_id bigint, first_start int, window bigint"
-    return both.select("id", "other", "seeds", "words", "other_words").mapInArrow(extend, schema)
+            kept = [np.array(at, np.int64) for at in batch["kept"].to_pylist()]
+            found = [(i, *run) for i, at, w in zip(batch["id"].to_pylist(), kept, hasher(as_bytes(batch["text"]))) for run in passage_starts(w, at, min_words)]
+            bounds = np.append(0, np.cumsum([len(keys) for _, _, keys in found])).astype(np.int32)
+            keys = np.concatenate([np.zeros(0, np.uint64), *[keys for _, _, keys in found]]).view(np.int64)
+            columns = [pa.array([i for i, _, _ in found], pa.int64()), pa.array([s for _, s, _ in found], pa.int32()), pa.ListArray.from_arrays(bounds, keys)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "start", "keys"])
+
+    ordered = suffixes.repartitionByRange("run", "id", "at").sortWithinPartitions("run")
+    kept = ordered.mapInArrow(with_equal_neighbour, "id bigint, at int").groupBy("id").agg(F.collect_list("at").alias("kept"))
+    positions = stored(docs.join(kept, "id").select("id", "text", "kept").mapInArrow(starts, "id bigint, start int, keys array<bigint>"))
+
+    rows = positions.select("id", "start", F.posexplode("keys").alias("n", "key")).select("key", "id", (F.col("start") + F.col("n")).alias("at"))
+    ordered = rows.repartitionByRange("key", "id", "at").sortWithinPartitions("key", "id", "at")
+    matches = stored(ordered.mapInArrow(with_first_equal, "id bigint, at int, first_id bigint, first_at int, key bigint"))
+    # One row per partition at most, whatever the size of the corpus.
+    begun = matches.filter("id IS NULL").groupBy("key").agg(F.min(F.struct("first_id", "first_at")).alias("begun"))
+    first = F.least(F.struct("first_id", "first_at"), "begun")
+    matches = matches.filter("id IS NOT NULL").join(F.broadcast(begun), "key", "left").select("id", "at", first.alias("first"))
+    matches = matches.filter("id <> first.first_id").select("id", "at", "first.first_id", (F.col("at") - F.col("first.first_at")).alias("shift"))
+
+    place = F.row_number().over(Window.partitionBy("id", "first_id", "shift").orderBy("at"))
+    spans = matches.withColumn("run", F.col("at") - place).groupBy("id", "first_id", "shift", "run").agg(F.min("at").alias("start"), (F.max("at") + min_words).alias("end"))
+    return spans.select(F.col("id").alias("doc_id"), "start", "end", F.col("first_id").alias("first_doc_id"), (F.col("start") - F.col("shift")).alias("first_start"))
