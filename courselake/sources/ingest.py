@@ -184,7 +184,9 @@ def ingest_new_files(routed: DataFrame, listing: DataFrame, num_tasks: int | Non
     todo = routed.join(listing.select(F.col("path").alias("target")), "target", "left_anti")
     spark = routed.sparkSession
     n = num_tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return todo.repartition(n, "target").select("url", "filename", "table", "target").mapInPandas(_copy_partition, LANDING_SCHEMA)
+    # Dealt out without a key: the join has already shuffled by target, so a second shuffle by it would be
+    # left out of the plan, and the join's small partitions merged into a single task that copies every file.
+    return todo.select("url", "filename", "table", "target").repartition(n).mapInPandas(_copy_partition, LANDING_SCHEMA)
 
 
 def prune_obsolete(listing: DataFrame, selected: DataFrame, term_root: str) -> DataFrame:

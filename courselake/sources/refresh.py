@@ -102,7 +102,8 @@ def convert_requests(spark: SparkSession, lake: str, routed: DataFrame) -> None:
     if not new:
         return
     paths = [r.target for r in new]
-    lines = spread_lines(spark, paths, spark.read.text(paths).select("value", decoded_path(F.col("_metadata.file_name")).alias(FILE_COLUMN)))
+    read = spark.read.text(paths).withColumn(FILE_COLUMN, decoded_path(F.col("_metadata.file_name")))
+    lines = spread_lines(spark, paths, read, FILE_COLUMN)
     rows = typed_fields(lines, REQUEST_TABLE, decode_escapes=True, keep=[FILE_COLUMN])
     # A repeated run replaces what a failed one left of the same files.
     stored = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(FILE_COLUMN)

@@ -17,19 +17,22 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StructType, TimestampNTZType, TimestampType
 
 from courselake.schemas import columns
 
 LMS_NULL = "\\N"
 APP_NULL = ""
 
+#: Types whose text never holds a character that needs escaping.
+UNESCAPED_TYPES = (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
+
 
 def escape_field(value: Column) -> Column:
     r"""Text of a value with backslash, tab, LF and CR written as ``\\``, ``\t``, ``\n``, ``\r``."""
-    text = F.regexp_replace(value.cast("string"), r"\\", r"\\\\")
-    for char, letter in (("\t", "t"), ("\n", "n"), ("\r", "r")):
-        text = F.regexp_replace(text, char, "\\\\" + letter)
+    text = value.cast("string")
+    for char, letter in (("\\", "\\"), ("\t", "t"), ("\n", "n"), ("\r", "r")):
+        text = F.replace(text, F.lit(char), F.lit("\\" + letter))
     return text
 
 
@@ -56,7 +59,11 @@ def dump_lines(df: DataFrame, null_token: str = LMS_NULL) -> DataFrame:
     ``escape_field``; timestamps are written as ``yyyy-MM-dd HH:mm:ss`` with a
     fraction when it is nonzero, and booleans as ``true``/``false``.
     """
-    fields = [F.coalesce(escape_field(F.col(f"`{c}`")), F.lit(null_token)) for c in df.columns]
+    fields = []
+    for field in df.schema.fields:
+        value = F.col(f"`{field.name}`")
+        text = value.cast("string") if isinstance(field.dataType, UNESCAPED_TYPES) else escape_field(value)
+        fields.append(F.coalesce(text, F.lit(null_token)))
     return df.select(F.concat_ws("\t", *fields).alias("value"))
 
 
@@ -119,13 +126,18 @@ def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
 GZIP_RATIO = 4
 
 
-def spread_lines(spark: SparkSession, path: str | list[str], lines: DataFrame) -> DataFrame:
+def spread_lines(spark: SparkSession, path: str | list[str], lines: DataFrame, file_col: str | None = None) -> DataFrame:
     """``lines`` read from ``path``, spread over many tasks when one file is large.
 
     A gzip file cannot be split, so each file is read by one task. When a
     file is larger than one target partition, the lines are redistributed
     round-robin, so typing and writing a very large file run in parallel;
     otherwise the one-task-per-file reading is kept, with no extra shuffle.
+
+    Name the file's column as ``file_col`` where the lines are written to a
+    folder per file. Then each file's lines go to as many tasks as its size
+    needs, not to all, so the number of written files grows with the data only.
+    ``lines`` must come straight from the text reader.
     """
     from courselake.session import TARGET_PARTITION_BYTES
 
@@ -137,7 +149,11 @@ def spread_lines(spark: SparkSession, path: str | list[str], lines: DataFrame) -
     if stats is None or stats["largest"] is None or stats["largest"] <= TARGET_PARTITION_BYTES:
         return lines
     parts = max(2, -(-int(stats["total"]) * GZIP_RATIO // TARGET_PARTITION_BYTES))
-    return lines.repartition(parts)
+    if file_col is None:
+        return lines.repartition(parts)
+    pieces = F.ceil(F.col("_metadata.file_size") * GZIP_RATIO / TARGET_PARTITION_BYTES)
+    dealt = lines.withColumn("_piece", F.pmod(F.monotonically_increasing_id(), pieces))
+    return dealt.repartition(parts, file_col, "_piece").drop("_piece")
 
 
 def convert_snapshot(

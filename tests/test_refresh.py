@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from courselake.schemas import schema
-from courselake.sources.refresh import newest_snapshot, refresh_lake, retired_files
+from courselake.sources.ingest import REQUEST_TABLE, ingest_new_files
+from courselake.sources.refresh import convert_requests, newest_snapshot, refresh_lake, retired_files
 from courselake.sources.text import write_tsv
 
 ODD = ["tab\there", "line\nbreak\r", "back\\slash \\t \\\\n", "", None, "nul\x00", "\\N"]
@@ -68,3 +69,27 @@ def test_two_nights(spark, tmp_path):
     with pytest.raises(RuntimeError, match="gone-"):
         refresh_lake(spark, missing, "2026-03-03", lake, "/requests/", "nights")
     assert spark.table("nights.user_dim").count() == 7
+
+
+def test_files_are_landed_by_many_tasks(spark, tmp_path):
+    for i in range(16):
+        (tmp_path / f"{i}.gz").write_bytes(b"made up")
+    routed = spark.createDataFrame(
+        [(str(tmp_path / f"{i}.gz"), "user_dim", f"{i}.gz", str(tmp_path / "lake" / f"{i}.gz")) for i in range(16)],
+        "url string, `table` string, filename string, target string",
+    )
+    landed = ingest_new_files(routed, spark.createDataFrame([], "path string")).withColumn("task", F.spark_partition_id()).collect()
+    assert [r.status for r in landed] == ["landed"] * 16 and len(os.listdir(tmp_path / "lake")) == 16
+    assert len({r.task for r in landed}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_large_request_files_are_stored_in_as_many_pieces_as_their_size_needs(spark, tmp_path, monkeypatch):
+    rows = _table(spark, "requests", [{"id": f"{i}", "url": ODD[i % len(ODD)]} for i in range(4000)])
+    write_tsv(rows.repartition(8), str(tmp_path / "dumps"))
+    paths = [str(tmp_path / "dumps" / f) for f in os.listdir(tmp_path / "dumps") if f.endswith(".gz")]
+    monkeypatch.setattr("courselake.session.TARGET_PARTITION_BYTES", max(map(os.path.getsize, paths)) - 1)
+    routed = spark.createDataFrame([(REQUEST_TABLE, os.path.basename(p), p) for p in paths], "`table` string, filename string, target string")
+    convert_requests(spark, str(tmp_path / "lake"), routed)
+    stored = str(tmp_path / "lake" / "tables" / "requests")
+    assert sorted((r.id, r.url) for r in spark.read.parquet(stored).collect()) == sorted((r.id, r.url) for r in rows.collect())
+    assert len(paths) == 8 and len(_stored_files(stored)) <= 5 * len(paths)
